@@ -1,0 +1,74 @@
+"""Result tables kept current by a streaming aggregation.
+
+A running total (lectures per slot, sums per course, ...) is a streaming
+``groupBy`` whose state lives in Spark's checkpointed state store. After each
+micro-batch the whole current result is written as a new snapshot folder,
+``version=<batch id>``, inside the result folder. Writing the same batch id
+again replaces that snapshot, so a batch replayed after a failure leaves the
+table exactly as one run would, and readers always take the newest snapshot.
+
+The result tables here are keyed by catalog values (semesters, weekdays, hour
+bands, courses, buildings), so a snapshot grows with the catalog, not with the
+number of lines read.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+VERSION_COLUMN = "version"
+_VERSION_IN_PATH = re.compile(r"/" + VERSION_COLUMN + r"=(\d+)/")
+
+
+def snapshot_path(result_dir: str, version: int) -> str:
+    """Folder of one snapshot of a result table."""
+    return f"{result_dir.rstrip('/')}/{VERSION_COLUMN}={version}"
+
+
+def start_snapshot_stream(aggregated: DataFrame, result_dir: str, checkpoint_dir: str,
+                          finish: Callable[[DataFrame], DataFrame] | None = None,
+                          available_now: bool = True,
+                          processing_time: str | None = None,
+                          query_name: str | None = None) -> StreamingQuery:
+    """Start writing the current state of a streaming aggregation as snapshots.
+
+    ``finish`` turns the running totals into the published table (for example
+    averages and labels from sums and counts). With ``available_now`` the query
+    reads everything that has landed, in bounded micro-batches, and stops;
+    otherwise it runs on ``processing_time`` triggers.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table = finish(batch) if finish is not None else batch
+        table.write.mode("overwrite").parquet(snapshot_path(result_dir, batch_id))
+
+    writer = (aggregated.writeStream
+              .outputMode("complete")
+              .option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(publish))
+    if query_name:
+        writer = writer.queryName(query_name)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def current_snapshot(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The newest snapshot of a result table.
+
+    The snapshot folders are found from the table's file listing; only the
+    newest one is read (partition pruning on ``version``).
+    """
+    table = spark.read.parquet(result_dir)
+    versions = [int(m.group(1)) for path in table.inputFiles()
+                if (m := _VERSION_IN_PATH.search(path))]
+    if not versions:
+        raise FileNotFoundError(f"no snapshot in {result_dir}")
+    latest = max(versions)
+    return table.where(F.col(VERSION_COLUMN) == F.lit(latest)).drop(VERSION_COLUMN)
