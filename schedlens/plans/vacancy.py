@@ -92,13 +92,18 @@ def building_vacancy_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
         accepted_extract_room_usage(section_rows(spark, tables_dir))))
 
 
+def vacancy_report_lines_by_building(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vacancy report lines with their building, for export in building order."""
+    return build_vacancy_report_lines(building_vacancy(spark, tables_dir))
+
+
 def vacancy_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The building vacancy report as the dashboard's text lines.
 
-    Write it with ``write_lines(df, path, order_by=("building",))`` on
-    ``build_vacancy_report_lines`` to keep the building order.
+    Export with ``write_lines(vacancy_report_lines_by_building(...), path,
+    order_by=("building",))`` to keep the lines in building order.
     """
-    return build_vacancy_report_lines(building_vacancy(spark, tables_dir)).select("line")
+    return vacancy_report_lines_by_building(spark, tables_dir).select("line")
 
 
 _USAGE = """
