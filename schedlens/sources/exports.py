@@ -58,7 +58,12 @@ def parse_export(lines: DataFrame, layout: ExportLayout,
     integer, else null. ``keep`` names line-table columns to carry along.
     """
     fields = split_fields(F.col("line"), layout.delimiter)
-    staged = lines.select(*keep, fields.alias("_fields"))
+    # The field array comes out of a one-element explode, which the optimizer
+    # does not see through: otherwise it pushes each report's filter below
+    # this projection, substituting the split into every condition, and the
+    # line would be split once per condition instead of once per row. The
+    # generator stays inside the scan's code-generated stage.
+    staged = lines.select(*keep, F.explode(F.array(fields)).alias("_fields"))
     columns = [F.col(k) for k in keep]
     columns.append(field_count(F.col("_fields")).alias("n_fields"))
     positions = {**layout.text_fields, **layout.count_fields}
