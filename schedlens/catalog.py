@@ -103,5 +103,6 @@ REPORTS: dict[str, Report] = {
                                   planning.ROOMS_OVER_CAPACITY_SQL),
     "building_semester_growth": Report(planning.building_semester_growth, ("building", "semester"),
                                        planning.BUILDING_SEMESTER_GROWTH_SQL),
-    "rooms_free_on_date": Report(planning.rooms_free_on_date, ("room",)),
+    "rooms_free_on_date": Report(planning.rooms_free_on_date, ("room",),
+                                 planning.ROOMS_FREE_ON_DATE_SQL),
 }

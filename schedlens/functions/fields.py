@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A count is plain ASCII digits with an optional sign and nothing around them.
-# \z rather than $: Java's $ also matches before a final line break, which
-# would let "40\r" through.
+# \z rather than $: in Spark's regular expressions $ also matches before a
+# final line break, which would let "40\r" through.
 COUNT_PATTERN = r"^[+-]?[0-9]+\z"
 
 

@@ -20,14 +20,14 @@ UNASSIGNED_HALL = "Arr Arr"
 # Marker that a room has not been assigned, looked for anywhere in the room.
 UNASSIGNED_ROOM_MARK = "Arr"
 
-# Characters U+0000 to U+0020, the set Java's String.trim strips.
+# Characters U+0000 to U+0020: the ASCII control characters and the space.
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
 
 def is_inside_placeholder(value: Column, placeholders: Iterable[str]) -> Column:
     """True when the value occurs inside one of the placeholders.
 
-    This is the test the original reports apply: it asks whether the value is
+    This is the reports' default test: it asks whether the value is
     a substring of a placeholder, so the empty value, ``K`` (inside
     ``UNKWN``) and, for day strings, ``W`` and ``R`` alone all match. Null
     stays null, so a filter on the negation drops it too.

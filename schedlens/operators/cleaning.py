@@ -49,9 +49,10 @@ def keep_valid_counts(df: DataFrame, columns: Iterable[str] = ("enrolled", "capa
 def placeholder_test(value: Column, placeholders: Iterable[str], match: str) -> Column:
     """Whether a value counts as a placeholder under the chosen matching.
 
-    ``substring`` (the original reports' rule) treats any value found inside a
-    placeholder as one, including the empty value and single letters such as
-    ``W`` or ``R``; ``exact`` only the empty value and whole placeholders.
+    ``substring`` (the default, kept so the published reports stay
+    comparable over the years) treats any value found inside a placeholder as
+    one, including the empty value and single letters such as ``W`` or ``R``;
+    ``exact`` only the empty value and whole placeholders.
     """
     if match == SUBSTRING:
         return is_inside_placeholder(value, placeholders)
@@ -70,7 +71,7 @@ def drop_unscheduled_classes(df: DataFrame, match: str = SUBSTRING) -> DataFrame
     """Drop classes whose days or time slot is a placeholder.
 
     With the default substring matching, single-day Wednesday (``W``) and
-    Thursday (``R``) classes are dropped too, as in the original reports.
+    Thursday (``R``) classes are dropped too; ``exact`` keeps them.
     """
     unscheduled = (placeholder_test(F.col("days"), SCHEDULE_PLACEHOLDERS, match)
                    | placeholder_test(F.col("time_slot"), SCHEDULE_PLACEHOLDERS, match))

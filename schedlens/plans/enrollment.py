@@ -42,7 +42,7 @@ def building_semester_enrollment(spark: SparkSession, tables_dir: str) -> DataFr
     """Students enrolled per building and semester from the legacy export.
 
     A building found inside a placeholder (``Unknown``, ``UNKWN``, ``Arr``) is
-    dropped, as the original report did: that includes the empty building and
+    dropped (the default substring rule): that includes the empty building and
     single letters such as ``K``, but not ``ARR``.
     """
     return building_semester_totals(accepted_legacy_enrollment(legacy_rows(spark, tables_dir)))

@@ -28,7 +28,7 @@ from schedlens.plans.sql_parsing import CLASS_ROWS_CTE, INSIDE_SCHEDULE_PLACEHOL
 def lectures(df: DataFrame, match: str = SUBSTRING) -> DataFrame:
     """One row per lecture: scheduled classes exploded by meeting-day letter.
 
-    With ``match="substring"`` (the original reports' rule) a day string or
+    With ``match="substring"`` (the default) a day string or
     slot found inside a placeholder is dropped, which drops single-day ``W``
     and ``R`` classes; ``match="exact"`` drops only empty values and whole
     placeholders.

@@ -190,3 +190,34 @@ SELECT building, semester, total_capacity, total_enrolled,
        total_enrolled - lag(total_enrolled) OVER w AS enrollment_change
 FROM totals
 WINDOW w AS (PARTITION BY building ORDER BY yr, term)"""
+
+# Hour band parts of a time slot, for the free-room lookup's reference SQL.
+_SLOT_PARTS = (r"regexp_extract(time_slot, '^\s*(\d{1,2}):(\d{2})\s*([AaPp][Mm])\s*-\s*"
+               r"(\d{1,2}):(\d{2})\s*([AaPp][Mm])\s*$', ['h1', 'm1', 'p1', 'h2', 'm2', 'p2'])")
+
+ROOMS_FREE_ON_DATE_SQL = f"""
+WITH in_semester AS (
+  SELECT * FROM sections
+  WHERE semester = 'Fall 2026' AND room IS NOT NULL AND capacity IS NOT NULL
+    AND NOT contains(room, 'Arr') AND len(string_split(rtrim(room, ' '), ' ')) = 2
+), rooms AS (
+  SELECT room, max(capacity) AS seats FROM in_semester GROUP BY room
+  HAVING max(capacity) >= {DEFAULT_MIN_CAPACITY}
+), parts AS (
+  SELECT room, {_SLOT_PARTS} AS p FROM in_semester WHERE contains(days, 'T')
+), spans AS (
+  SELECT room,
+         (TRY_CAST(p.h1 AS INTEGER) % 12 + CASE WHEN upper(p.p1) = 'PM' THEN 12 ELSE 0 END) * 60
+           + TRY_CAST(p.m1 AS INTEGER) AS start_minute,
+         (TRY_CAST(p.h2 AS INTEGER) % 12 + CASE WHEN upper(p.p2) = 'PM' THEN 12 ELSE 0 END) * 60
+           + TRY_CAST(p.m2 AS INTEGER) AS end_minute
+  FROM parts
+  WHERE TRY_CAST(p.h1 AS INTEGER) BETWEEN 1 AND 12 AND TRY_CAST(p.m1 AS INTEGER) BETWEEN 0 AND 59
+    AND TRY_CAST(p.h2 AS INTEGER) BETWEEN 1 AND 12 AND TRY_CAST(p.m2 AS INTEGER) BETWEEN 0 AND 59
+), busy AS (
+  SELECT DISTINCT room FROM spans
+  WHERE start_minute <= {DEFAULT_FREE_HOUR * 60 + 59} AND end_minute >= {DEFAULT_FREE_HOUR * 60}
+)
+SELECT room, split_part(room, ' ', 1) AS building, seats, 'Fall 2026' AS semester,
+       DATE '{DEFAULT_FREE_DATE}' AS on_date, {DEFAULT_FREE_HOUR} AS hour
+FROM rooms WHERE room NOT IN (SELECT room FROM busy)"""
