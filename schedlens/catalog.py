@@ -105,4 +105,17 @@ REPORTS: dict[str, Report] = {
                                        planning.BUILDING_SEMESTER_GROWTH_SQL),
     "rooms_free_on_date": Report(planning.rooms_free_on_date, ("room",),
                                  planning.ROOMS_FREE_ON_DATE_SQL),
+    "room_double_bookings": Report(planning.room_double_bookings,
+                                   ("semester", "room", "weekday", "time_slot"),
+                                   planning.ROOM_DOUBLE_BOOKINGS_SQL),
+    "reexported_class_lines": Report(audits.reexported_class_lines, ("line",),
+                                     audits.REEXPORTED_CLASS_LINES_SQL),
+    "quarantined_class_lines": Report(audits.quarantine_class_lines, ("file_name", "line_no"),
+                                      audits.QUARANTINED_CLASS_LINES_SQL),
+    "quarantined_legacy_lines": Report(audits.quarantine_legacy_lines, ("file_name", "line_no"),
+                                       audits.QUARANTINED_LEGACY_LINES_SQL),
+    "quarantined_exam_lines": Report(audits.quarantine_exam_lines, ("file_name", "line_no"),
+                                     audits.QUARANTINED_EXAM_LINES_SQL),
+    "quarantined_extract_rows": Report(audits.quarantine_extract_rows, ("section_id",),
+                                       audits.QUARANTINED_EXTRACT_ROWS_SQL),
 }

@@ -11,6 +11,7 @@ from schedlens.plans.audits import (
     quarantine_exam_lines,
     quarantine_extract_rows,
     quarantine_legacy_lines,
+    reexported_class_lines,
     rejected_class_rows,
     rejected_exam_rows,
     rejected_extract_rows,
@@ -43,7 +44,12 @@ from schedlens.plans.lectures import (
     quietest_lecture_slot,
 )
 from schedlens.plans.loads import load_class_schedule, load_class_schedule_v1, load_exam_schedule
-from schedlens.plans.planning import building_semester_growth, rooms_free_on_date, rooms_over_capacity
+from schedlens.plans.planning import (
+    building_semester_growth,
+    room_double_bookings,
+    rooms_free_on_date,
+    rooms_over_capacity,
+)
 from schedlens.plans.vacancy import (
     building_totals,
     building_vacancy,
@@ -62,8 +68,8 @@ __all__ = [
     "export_file_audit", "hall_slot_counts", "lecture_slot_counts", "load_class_schedule",
     "load_class_schedule_v1", "load_exam_schedule", "quarantine_class_lines",
     "quarantine_exam_lines", "quarantine_extract_rows", "quarantine_legacy_lines",
-    "quietest_lecture_slot", "rejected_class_rows", "rejected_exam_rows",
-    "rejected_extract_rows", "rejected_legacy_rows", "room_totals", "rooms_free_on_date",
+    "quietest_lecture_slot", "reexported_class_lines", "rejected_class_rows", "rejected_exam_rows",
+    "rejected_extract_rows", "rejected_legacy_rows", "room_double_bookings", "room_totals", "rooms_free_on_date",
     "rooms_over_capacity", "top_department_by_year", "top_department_by_year_extract",
     "top_department_dated", "top_exam_slot_per_building", "vacancy_report_lines",
 ]

@@ -187,3 +187,72 @@ FROM (SELECT file_name, landed_at,
              CASE WHEN ({_CLASS_REASON}) = 'kept' THEN 1 ELSE 0 END AS kept
       FROM class_rows)
 GROUP BY file_name"""
+
+
+def build_reexported_lines(tagged: DataFrame) -> DataFrame:
+    """Accepted lines whose exact text occurs more than once, with the number
+    of copies and of distinct files and when the copies landed.
+
+    A re-exported file repeats lines that every report then counts again.
+    Counting distinct files is a two-step aggregation (per line and file, then
+    per line), both with partial aggregation, so a line repeated across many
+    files is never gathered into one task.
+    """
+    kept = tagged.where(F.col("reason") == F.lit(KEPT))
+    per_file = kept.groupBy("line", "file_name").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"))
+    per_line = per_file.groupBy("line").agg(
+        F.sum("copies").alias("n_copies"),
+        F.count(F.lit(1)).alias("n_files"),
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.max("last_landed_at").alias("last_landed_at"))
+    return per_line.where(F.col("n_copies") > 1)
+
+
+def reexported_class_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class lines accepted by the demand and vacancy reports that occur more
+    than once: sections those reports count once per copy."""
+    return build_reexported_lines(tag_class_lines(class_lines(spark, tables_dir)))
+
+
+REEXPORTED_CLASS_LINES_SQL = f"""WITH {CLASS_ROWS_CTE}
+SELECT line, CAST(count(*) AS BIGINT) AS n_copies, CAST(count(DISTINCT file_name) AS BIGINT) AS n_files,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM class_rows
+WHERE ({_CLASS_REASON}) = 'kept'
+GROUP BY line
+HAVING count(*) > 1"""
+
+_QUARANTINE_SQL = """WITH {cte}
+SELECT file_name, line_no, line, reason
+FROM (SELECT file_name, line_no, line, {reason} AS reason FROM {source})
+WHERE reason <> 'kept'"""
+
+QUARANTINED_CLASS_LINES_SQL = _QUARANTINE_SQL.format(
+    cte=CLASS_ROWS_CTE, reason=_CLASS_REASON, source="class_rows")
+
+QUARANTINED_LEGACY_LINES_SQL = _QUARANTINE_SQL.format(
+    cte=LEGACY_ROWS_CTE, source="legacy_rows", reason="""CASE
+     WHEN NOT coalesce(n_fields BETWEEN 8 AND 9, false) THEN 'field_count'
+     WHEN enrolled IS NULL THEN 'enrolled' ELSE 'kept' END""")
+
+QUARANTINED_EXAM_LINES_SQL = _QUARANTINE_SQL.format(
+    cte=EXAM_ROWS_CTE, source="exam_rows", reason=f"""CASE
+     WHEN NOT coalesce(n_fields BETWEEN 8 AND 13, false) THEN 'field_count'
+     WHEN term = '' OR contains(term, 'TERM') OR contains(term, '----') THEN 'header'
+     WHEN contains('Arr Arr', {TRIM_CONTROL.format('hall')}) THEN 'unassigned_hall'
+     WHEN {TRIM_CONTROL.format('start_time')} = '' THEN 'no_start_time'
+     ELSE 'kept' END""")
+
+QUARANTINED_EXTRACT_ROWS_SQL = """
+SELECT section_id, reason FROM (
+  SELECT section_id, CASE
+    WHEN room IS NULL OR enrolled IS NULL OR capacity IS NULL THEN 'null_value'
+    WHEN capacity = 0 THEN 'zero_capacity'
+    WHEN enrolled < 0 OR capacity < 0 THEN 'negative_count'
+    WHEN contains(room, 'Arr') OR len(string_split(rtrim(room, ' '), ' ')) <> 2 THEN 'unassigned_room'
+    ELSE 'kept' END AS reason
+  FROM sections)
+WHERE reason <> 'kept'"""

@@ -6,6 +6,8 @@
   semester, with the change from the building's previous semester.
 - ``rooms_free_on_date``: rooms with enough seats that no class occupies at a
   given hour of a given calendar date.
+- ``room_double_bookings``: rooms holding two or more sections at the same
+  semester, weekday and hour band.
 
 All work on aggregated rows keyed by room or building; the only window is per
 building over its semesters (bounded by the number of semesters, not rows),
@@ -20,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from schedlens.functions.calendar import TERM_ORDER, WEEKDAY_LETTERS, term_rank
+from schedlens.functions.calendar import TERM_ORDER, WEEKDAY_LETTERS, explode_weekdays, term_rank
 from schedlens.functions.text import first_word, is_assigned_room
 from schedlens.operators.aggregates import seat_totals
 from schedlens.operators.cleaning import drop_negative_counts, drop_zero_capacity, keep_non_null
@@ -221,3 +223,52 @@ WITH in_semester AS (
 SELECT room, split_part(room, ' ', 1) AS building, seats, 'Fall 2026' AS semester,
        DATE '{DEFAULT_FREE_DATE}' AS on_date, {DEFAULT_FREE_HOUR} AS hour
 FROM rooms WHERE room NOT IN (SELECT room FROM busy)"""
+
+
+# Time slots that say a class has no fixed hour.
+UNTIMED_SLOTS = ("Unknown", "UNKWN", "Arr", "ARR", "TBA")
+
+
+def build_room_double_bookings(sections: DataFrame) -> DataFrame:
+    """Rooms holding more than one section at the same semester, weekday and
+    hour band.
+
+    Sections count once each (exact repeats of an extract row share their
+    ``section_id``). Rows need a real two-part room, a semester and days, and
+    an hour band that is not empty or a placeholder; day strings are read
+    letter by letter. The distinct count is planned as two aggregations, each
+    with a partial step, keyed by room, so no hot building is gathered whole.
+    """
+    usable = (sections
+              .where(F.col("semester").isNotNull() & F.col("days").isNotNull()
+                     & F.col("time_slot").isNotNull() & (F.col("time_slot") != F.lit(""))
+                     & ~F.col("time_slot").isin(list(UNTIMED_SLOTS)))
+              .where(is_assigned_room(F.col("room")))
+              .select("semester", "room", "days", "time_slot", "section_id"))
+    meetings = explode_weekdays(usable).drop("days")
+    per_slot = meetings.groupBy("semester", "room", "weekday", "time_slot").agg(
+        F.countDistinct("section_id").alias("n_sections"),
+        F.min("section_id").alias("first_section_id"),
+        F.max("section_id").alias("last_section_id"))
+    return per_slot.where(F.col("n_sections") > 1)
+
+
+def room_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rooms booked by two or more sections at the same weekly hour."""
+    return build_room_double_bookings(section_rows(spark, tables_dir))
+
+
+ROOM_DOUBLE_BOOKINGS_SQL = """
+SELECT semester, room, weekday, time_slot, CAST(count(DISTINCT section_id) AS BIGINT) AS n_sections,
+       min(section_id) AS first_section_id, max(section_id) AS last_section_id
+FROM (
+  SELECT semester, room, time_slot, section_id,
+         CASE letter WHEN 'M' THEN 'Monday' WHEN 'T' THEN 'Tuesday' WHEN 'W' THEN 'Wednesday'
+                     WHEN 'R' THEN 'Thursday' ELSE 'Friday' END AS weekday
+  FROM (SELECT *, unnest(regexp_extract_all(days, '[MTWRF]')) AS letter FROM sections
+        WHERE semester IS NOT NULL AND days IS NOT NULL AND time_slot IS NOT NULL
+          AND time_slot NOT IN ('', 'Unknown', 'UNKWN', 'Arr', 'ARR', 'TBA')
+          AND room IS NOT NULL AND NOT contains(room, 'Arr')
+          AND len(string_split(rtrim(room, ' '), ' ')) = 2))
+GROUP BY semester, room, weekday, time_slot
+HAVING count(DISTINCT section_id) > 1"""

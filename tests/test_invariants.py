@@ -84,3 +84,16 @@ def test_file_audit_adds_up(spark, small_tables):
     assert totals[1] == summary["kept"]
     assert totals[0] == totals[1] + totals[2]
     assert audit.where(F.col("first_landed_at") > F.col("last_landed_at")).count() == 0
+
+
+def test_reexported_lines_brute_force(spark, small_tables):
+    import collections
+    got = {r.line: (r.n_copies, r.n_files) for r in audits.reexported_class_lines(spark, small_tables).collect()}
+    kept = audits.tag_class_lines(class_lines(spark, small_tables)).where(F.col("reason") == "kept") \
+        .select("line", "file_name").collect()
+    copies = collections.Counter(r.line for r in kept)
+    files = collections.defaultdict(set)
+    for r in kept:
+        files[r.line].add(r.file_name)
+    expected = {line: (n, len(files[line])) for line, n in copies.items() if n > 1}
+    assert got == expected and got

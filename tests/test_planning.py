@@ -122,3 +122,36 @@ def test_rooms_free_on_date_brute_force(spark):
         assert sorted(r.room for r in got.collect()) == _free_rooms(on_date, hour, seats), on_date
     tuesday = sorted(r.room for r in build_rooms_free_on_date(_sections(spark), "2026-10-06", 10, 50).collect())
     assert "Oak 101" not in tuesday and "Oak 103" in tuesday and "Elm 4" in tuesday
+
+
+def test_room_double_bookings_brute_force(spark):
+    from schedlens.plans.planning import build_room_double_bookings
+    # Made-up sections: a real clash, an exact repeat that is not a clash, a
+    # TBA slot, a placeholder room and a shared weekday through 'MWF' / 'W'.
+    rows = [
+        (1, "Fall 2026", "Oak 1", "MWF", "8:00AM - 8:59AM", 1, 1),
+        (2, "Fall 2026", "Oak 1", "W", "8:00AM - 8:59AM", 1, 1),
+        (3, "Fall 2026", "Oak 2", "TR", "9:00AM - 9:59AM", 1, 1),
+        (3, "Fall 2026", "Oak 2", "TR", "9:00AM - 9:59AM", 1, 1),
+        (4, "Fall 2026", "Oak 3", "T", "TBA", 1, 1),
+        (5, "Fall 2026", "Oak 3", "T", "TBA", 1, 1),
+        (6, "Fall 2026", "Arr Arr", "M", "8:00AM - 8:59AM", 1, 1),
+        (7, "Fall 2026", "Arr Arr", "M", "8:00AM - 8:59AM", 1, 1),
+        (8, "Spring 2026", "Oak 1", "M", "8:00AM - 8:59AM", 1, 1),
+        (9, "Fall 2026", "Oak 1", "m", "8:00AM - 8:59AM", 1, 1),
+        (10, None, "Oak 1", "M", "8:00AM - 8:59AM", 1, 1),
+    ]
+    df = spark.createDataFrame(rows, SCHEMA)
+    names = {"M": "Monday", "T": "Tuesday", "W": "Wednesday", "R": "Thursday", "F": "Friday"}
+    slots = {}
+    for sid, sem, room, days, slot, _, _ in rows:
+        if None in (sem, room, days, slot) or slot in ("", "Unknown", "UNKWN", "Arr", "ARR", "TBA") \
+                or not _two_parts(room):
+            continue
+        for letter in days:
+            if letter in names:
+                slots.setdefault((sem, room, names[letter], slot), set()).add(sid)
+    expected = sorted(((*k, len(v), min(v), max(v)) for k, v in slots.items() if len(v) > 1), key=repr)
+    assert rows_of(build_room_double_bookings(df)) == expected
+    # Lower-case 'm' is no Monday, so only Wednesday clashes.
+    assert expected == [("Fall 2026", "Oak 1", "Wednesday", "8:00AM - 8:59AM", 2, 1, 2)]
