@@ -75,19 +75,34 @@ def parse_export(lines: DataFrame, layout: ExportLayout,
     return staged.select(*columns)
 
 
-def read_class_schedule(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The 11-field class export as a typed table (nothing dropped)."""
-    return parse_export(_lines(spark, path, fmt), CLASS_SCHEDULE)
+def read_class_schedule(spark: SparkSession, path: str, fmt: str = "parquet",
+                        keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 11-field class export as a typed table (nothing dropped).
 
+    ``keep`` names line-table columns to carry along (``file_name``,
+    ``line_no``, ``line``, ``landed_at``).
+    """
+    return parse_export(_lines(spark, path, fmt), CLASS_SCHEDULE, keep=keep)
+
+
+def read_class_schedule_v1(spark: SparkSession, path: str, fmt: str = "parquet",
+                           keep: tuple[str, ...] = ()) -> DataFrame:
+    """The legacy 9-field class export as a typed table (nothing dropped).
+
+    ``keep`` names line-table columns to carry along (``file_name``,
+    ``line_no``, ``line``, ``landed_at``).
+    """
+    return parse_export(_lines(spark, path, fmt), CLASS_SCHEDULE_V1, keep=keep)
 
-def read_class_schedule_v1(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The legacy 9-field class export as a typed table (nothing dropped)."""
-    return parse_export(_lines(spark, path, fmt), CLASS_SCHEDULE_V1)
 
+def read_exam_schedule(spark: SparkSession, path: str, fmt: str = "parquet",
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """The tab-separated exam export as a typed table (nothing dropped).
 
-def read_exam_schedule(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The tab-separated exam export as a typed table (nothing dropped)."""
-    return parse_export(_lines(spark, path, fmt), EXAM_SCHEDULE)
+    ``keep`` names line-table columns to carry along (``file_name``,
+    ``line_no``, ``line``, ``landed_at``).
+    """
+    return parse_export(_lines(spark, path, fmt), EXAM_SCHEDULE, keep=keep)
 
 
 def _lines(spark: SparkSession, path: str, fmt: str) -> DataFrame:
