@@ -5,7 +5,9 @@
     python -m schedlens show busiest_lecture_slot --tables /data/registrar
 
 ``run`` writes headerless tab-separated text ordered by the report's key and
-refuses to replace an existing output folder. Submit it with ``spark-submit``
+refuses to replace an existing output folder. Row-level tables (parsed
+exports, quarantined rows) are written as Parquet instead, unsorted, since they
+are as large as the input. Submit it with ``spark-submit``
 to run on a cluster.
 """
 
@@ -43,7 +45,12 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     report = REPORTS[args.report]
     df = report.query(spark, args.tables)
-    if args.command == "run" and report.lines_export is not None:
+    if args.command == "run" and report.row_level:
+        writer = df.write.mode("errorifexists")
+        if report.partition_by:
+            writer = writer.partitionBy(*report.partition_by)
+        writer.parquet(args.out)
+    elif args.command == "run" and report.lines_export is not None:
         write_lines(report.lines_export(spark, args.tables), args.out, report.order_by)
     elif args.command == "run":
         write_report(df, args.out, report.order_by)

@@ -25,6 +25,10 @@ class Report:
     # For reports that are rendered text lines: the query to export, holding
     # the ``line`` column plus the order columns.
     lines_export: Callable[[SparkSession, str], DataFrame] | None = None
+    # Row-level tables (parsed exports, quarantines) grow with the input: they
+    # are stored as Parquet, unsorted, instead of as an ordered text report.
+    row_level: bool = False
+    partition_by: tuple[str, ...] = ()
 
 
 REPORTS: dict[str, Report] = {
@@ -84,11 +88,11 @@ REPORTS: dict[str, Report] = {
     "top_exam_slot_per_building": Report(exams.top_exam_slot_per_building, ("building",),
                                          exams.TOP_EXAM_SLOT_PER_BUILDING_SQL),
     "load_class_schedule": Report(loads.load_class_schedule, ("file_name", "line_no"),
-                                  loads.LOAD_CLASS_SCHEDULE_SQL),
+                                  loads.LOAD_CLASS_SCHEDULE_SQL, row_level=True),
     "load_class_schedule_v1": Report(loads.load_class_schedule_v1, ("file_name", "line_no"),
-                                     loads.LOAD_CLASS_SCHEDULE_V1_SQL),
+                                     loads.LOAD_CLASS_SCHEDULE_V1_SQL, row_level=True),
     "load_exam_schedule": Report(loads.load_exam_schedule, ("file_name", "line_no"),
-                                 loads.LOAD_EXAM_SCHEDULE_SQL),
+                                 loads.LOAD_EXAM_SCHEDULE_SQL, row_level=True),
     "rejected_class_rows": Report(audits.rejected_class_rows, ("reason",),
                                   audits.REJECTED_CLASS_ROWS_SQL),
     "rejected_legacy_rows": Report(audits.rejected_legacy_rows, ("reason",),
@@ -111,11 +115,15 @@ REPORTS: dict[str, Report] = {
     "reexported_class_lines": Report(audits.reexported_class_lines, ("line",),
                                      audits.REEXPORTED_CLASS_LINES_SQL),
     "quarantined_class_lines": Report(audits.quarantine_class_lines, ("file_name", "line_no"),
-                                      audits.QUARANTINED_CLASS_LINES_SQL),
+                                      audits.QUARANTINED_CLASS_LINES_SQL,
+        row_level=True, partition_by=("reason",)),
     "quarantined_legacy_lines": Report(audits.quarantine_legacy_lines, ("file_name", "line_no"),
-                                       audits.QUARANTINED_LEGACY_LINES_SQL),
+                                       audits.QUARANTINED_LEGACY_LINES_SQL,
+        row_level=True, partition_by=("reason",)),
     "quarantined_exam_lines": Report(audits.quarantine_exam_lines, ("file_name", "line_no"),
-                                     audits.QUARANTINED_EXAM_LINES_SQL),
+                                     audits.QUARANTINED_EXAM_LINES_SQL,
+        row_level=True, partition_by=("reason",)),
     "quarantined_extract_rows": Report(audits.quarantine_extract_rows, ("section_id",),
-                                       audits.QUARANTINED_EXTRACT_ROWS_SQL),
+                                       audits.QUARANTINED_EXTRACT_ROWS_SQL,
+        row_level=True, partition_by=("reason",)),
 }

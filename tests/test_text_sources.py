@@ -66,3 +66,13 @@ def test_command_line_exports_a_report(spark, small_tables, tmp_path, capsys):
     assert keys == sorted(keys, key=lambda k: (k[0].encode(), k[1].encode()))
     assert main(["list"]) == 0
     assert "course_demand" in capsys.readouterr().out
+
+
+def test_command_line_stores_row_level_tables_as_parquet(spark, small_tables, tmp_path):
+    from schedlens.plans import audits
+    out = str(tmp_path / "quarantine")
+    assert main(["run", "quarantined_extract_rows", "--tables", small_tables, "--out", out]) == 0
+    stored = spark.read.parquet(out)
+    assert any(n.startswith("reason=") for n in os.listdir(out))
+    assert rows_of(stored, ["section_id", "reason"]) == \
+        rows_of(audits.quarantine_extract_rows(spark, small_tables))
