@@ -85,6 +85,8 @@ REPORTS: dict[str, Report] = {
     "exam_slots_by_building_exact": Report(
         exams.exam_slots_by_building_exact, ("building", "start_time"),
         exams.EXAM_SLOTS_BY_BUILDING_EXACT_SQL),
+    "exam_hall_conflicts": Report(exams.exam_hall_conflicts, ("hall", "exam_date", "start_time"),
+                                  exams.EXAM_HALL_CONFLICTS_SQL),
     "top_exam_slot_per_building": Report(exams.top_exam_slot_per_building, ("building",),
                                          exams.TOP_EXAM_SLOT_PER_BUILDING_SQL),
     "load_class_schedule": Report(loads.load_class_schedule, ("file_name", "line_no"),

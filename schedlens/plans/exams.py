@@ -22,8 +22,10 @@ from schedlens.operators.cleaning import (
     keep_field_count,
 )
 from schedlens.operators.ranking import argmax_per_group
-from schedlens.plans.inputs import exam_rows
-from schedlens.plans.sql_parsing import ACCEPTED_EXAMS_CTE, EXAM_ROWS_CTE
+from schedlens.plans.inputs import exam_lines, exam_rows
+from schedlens.plans.sql_parsing import ACCEPTED_EXAMS_CTE, EXAM_ROWS_CTE, EXAM_SPLIT, TRIM_CONTROL
+from schedlens.sources.exports import parse_export
+from schedlens.sources.layouts import EXAM_SESSIONS
 
 
 def trim_exam_fields(df: DataFrame) -> DataFrame:
@@ -32,12 +34,14 @@ def trim_exam_fields(df: DataFrame) -> DataFrame:
               .withColumn("start_time", trim_control(F.col("start_time"))))
 
 
-def accepted_exams(exams: DataFrame, match: str = SUBSTRING) -> DataFrame:
+def accepted_exams(exams: DataFrame, match: str = SUBSTRING,
+                   extra: tuple[str, ...] = ()) -> DataFrame:
     """Exam lines with 8 to 13 fields, a real term, an assigned hall and a
-    start time; hall and start time trimmed, building added."""
+    start time; hall and start time trimmed, building added. ``extra`` names
+    further parsed columns to keep."""
     return (exams.transform(keep_field_count, 8, 13)
                  .transform(drop_exam_headers)
-                 .select("hall", "start_time")
+                 .select("hall", "start_time", *extra)
                  .transform(trim_exam_fields)
                  .transform(drop_unassigned_halls, match)
                  .transform(drop_untimed_exams)
@@ -70,6 +74,30 @@ def top_exam_slot_per_building(spark: SparkSession, tables_dir: str) -> DataFram
     return build_top_exam_slot(exam_slots_by_building(spark, tables_dir))
 
 
+def build_exam_hall_conflicts(sessions: DataFrame) -> DataFrame:
+    """Halls holding exams of two or more courses on the same date and start time.
+
+    ``sessions`` is the exam export parsed with course, section and date.
+    Accepted exam lines are those of the exam slot report; hall, date and
+    start time are trimmed of characters U+0000 to U+0020. Sections of one
+    course sharing a hall are a combined exam, not a conflict, and repeated
+    lines are copies, so courses and sessions are counted distinctly.
+    """
+    kept = accepted_exams(sessions, extra=("course", "section", "exam_date")) \
+        .withColumn("exam_date", trim_control(F.col("exam_date")))
+    per_hall = kept.groupBy("hall", "exam_date", "start_time").agg(
+        F.countDistinct("course").alias("n_courses"),
+        F.countDistinct("course", "section").alias("n_sections"),
+        F.min("course").alias("first_course"),
+        F.max("course").alias("last_course"))
+    return per_hall.where(F.col("n_courses") > 1)
+
+
+def exam_hall_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exam halls double-booked: two or more courses at one date and start time."""
+    return build_exam_hall_conflicts(parse_export(exam_lines(spark, tables_dir), EXAM_SESSIONS))
+
+
 def _accepted(hall_test: str) -> str:
     return f"""WITH {EXAM_ROWS_CTE},
 {ACCEPTED_EXAMS_CTE},
@@ -101,3 +129,21 @@ SELECT building, start_time, exam_count FROM (
   SELECT *, row_number() OVER (PARTITION BY building ORDER BY exam_count DESC, start_time) AS rn
   FROM ({EXAM_SLOTS_BY_BUILDING_SQL}))
 WHERE rn = 1"""
+
+EXAM_HALL_CONFLICTS_SQL = f"""
+WITH sessions AS (
+  SELECT f[1] AS term, f[2] AS course, f[3] AS section,
+         {TRIM_CONTROL.format('f[5]')} AS hall, {TRIM_CONTROL.format('f[6]')} AS exam_date,
+         {TRIM_CONTROL.format('f[8]')} AS start_time, len(f) AS n_fields
+  FROM (SELECT {EXAM_SPLIT} AS f FROM exam_lines)
+)
+SELECT hall, exam_date, start_time,
+       CAST(count(DISTINCT course) AS BIGINT) AS n_courses,
+       CAST(count(DISTINCT (course, section)) AS BIGINT) AS n_sections,
+       min(course) AS first_course, max(course) AS last_course
+FROM sessions
+WHERE n_fields BETWEEN 8 AND 13
+  AND NOT (term = '' OR contains(term, 'TERM') OR contains(term, '----'))
+  AND NOT contains('Arr Arr', hall) AND start_time <> ''
+GROUP BY hall, exam_date, start_time
+HAVING count(DISTINCT course) > 1"""

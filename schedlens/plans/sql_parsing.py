@@ -40,6 +40,9 @@ legacy_rows AS (
   FROM (SELECT *, {_split("','")} AS f FROM legacy_section_lines)
 )"""
 
+# Field list of an exam export line.
+EXAM_SPLIT = _split('chr(9)')
+
 # Exam export, parsed: one row per line.
 EXAM_ROWS_CTE = f"""
 exam_rows AS (

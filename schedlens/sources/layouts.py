@@ -54,3 +54,13 @@ EXAM_SCHEDULE = ExportLayout(
     width=13,
     text_fields={"term": 0, "hall": 4, "start_time": 7},
 )
+
+# The exam export with the fields that identify an exam session: term, course,
+# section, hall, date (MM/DD/YYYY) and start time.
+EXAM_SESSIONS = ExportLayout(
+    name="exam_sessions",
+    delimiter="\t",
+    width=13,
+    text_fields={"term": 0, "course": 1, "section": 2, "hall": 4, "exam_date": 5,
+                 "start_time": 7},
+)

@@ -171,3 +171,25 @@ def test_exam_slots_by_building(spark):
     parsed = parse_export(lines_df(spark, lines), EXAM_SCHEDULE)
     got = rows_of(building_slot_counts(accepted_exams(parsed)))
     assert got == [("Elm", "14:15", 1), ("Oak", "07:30", 3), ("Oak", "14:15", 1)]
+
+
+def test_exam_hall_conflicts(spark):
+    from schedlens.plans.exams import build_exam_hall_conflicts
+    from schedlens.sources.layouts import EXAM_SESSIONS
+    rows = [
+        "TERM|COURSE|SECTION|TITLE|HALL|DATE|DAY|START",
+        "20309|BIO 1|1|t|Oak 1|12/01/2030|Mon|09:00|x",
+        "20309|GEO 2|1|t| Oak 1 |12/01/2030 |Mon|09:00|x",
+        "20309|GEO 2|1|t|Oak 1|12/01/2030|Mon|09:00|x",
+        "20309|CHM 3|1|t|Elm 1|12/01/2030|Mon|09:00|x",
+        "20309|CHM 3|2|t|Elm 1|12/01/2030|Mon|09:00|x",
+        "20309|PHY 4|1|t|Arr Arr|12/01/2030|Mon|09:00|x",
+        "20309|MAT 5|1|t|Arr Arr|12/01/2030|Mon|09:00|x",
+        "20309|ART 6|1|t|Oak 1|12/02/2030|Tue|09:00|x",
+        "20309|LAW 7|1|t|Oak 1|12/02/2030|Tue| |x",
+    ]
+    # Made-up exam export: one clash (BIO 1 and GEO 2, with a padded copy),
+    # one combined exam (two CHM 3 sections), unassigned halls, a blank time.
+    parsed = parse_export(lines_df(spark, [r.replace("|", "\t") for r in rows]), EXAM_SESSIONS)
+    got = rows_of(build_exam_hall_conflicts(parsed))
+    assert got == [("Oak 1", "12/01/2030", "09:00", 2, 2, "BIO 1", "GEO 2")]
