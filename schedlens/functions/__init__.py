@@ -5,7 +5,7 @@ from schedlens.functions.calendar import (
     WEEKDAY_LETTERS,
     explode_weekdays,
     meeting_letters,
-    term_of_date,
+    semester_of_date,
     term_rank,
     weekday_letter_of_date,
     weekday_name,
@@ -37,7 +37,7 @@ __all__ = [
     "TERM_ORDER", "UNASSIGNED_HALL", "WEEKDAY_LETTERS", "demand_label",
     "explode_weekdays", "field_at", "field_count", "first_word", "is_assigned_room",
     "is_inside_placeholder", "is_placeholder", "meeting_letters", "parse_count",
-    "percent_vacant", "space_parts", "split_fields", "term_of_date", "term_rank",
+    "percent_vacant", "space_parts", "semester_of_date", "split_fields", "term_rank",
     "trim_control", "truncated_div", "weekday_letter_of_date", "weekday_name",
     "year_of_semester", "year_start",
 ]

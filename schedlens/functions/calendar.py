@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from itertools import chain
 
 from pyspark.sql import Column
@@ -57,18 +58,18 @@ def term_rank(term: Column) -> Column:
     return rank
 
 
-def term_of_date(day: Column) -> Column:
-    """Term a calendar date falls in: January is Winter, February to May
-    Spring, June to August Summer, September to December Fall."""
-    month = F.month(day)
-    return (F.when(month == 1, F.lit("Winter"))
-            .when(month <= 5, F.lit("Spring"))
-            .when(month <= 8, F.lit("Summer"))
-            .otherwise(F.lit("Fall")))
+def semester_of_date(day: dt.date) -> str:
+    """Semester label a calendar date falls in, e.g. ``Fall 2026``.
+
+    January is Winter, February to May Spring, June to August Summer and
+    September to December Fall.
+    """
+    term = ("Winter" if day.month == 1 else "Spring" if day.month <= 5
+            else "Summer" if day.month <= 8 else "Fall")
+    return f"{term} {day.year}"
 
 
-def weekday_letter_of_date(day: Column) -> Column:
-    """Meeting-day letter of a date, null on a weekend."""
-    dow = F.dayofweek(day)  # 1 = Sunday ... 7 = Saturday
-    letters = F.array(*[F.lit(x) for x in WEEKDAY_LETTERS])
-    return F.when(dow.between(2, 6), F.get(letters, dow - 2))
+def weekday_letter_of_date(day: dt.date) -> str | None:
+    """Meeting-day letter of a calendar date, None on a weekend."""
+    weekday = day.weekday()
+    return list(WEEKDAY_LETTERS)[weekday] if weekday < 5 else None

@@ -22,7 +22,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from schedlens.functions.calendar import TERM_ORDER, WEEKDAY_LETTERS, explode_weekdays, term_rank
+from schedlens.functions.calendar import (
+    TERM_ORDER,
+    WEEKDAY_LETTERS,
+    explode_weekdays,
+    semester_of_date,
+    term_rank,
+    weekday_letter_of_date,
+)
 from schedlens.functions.text import first_word, is_assigned_room
 from schedlens.operators.aggregates import seat_totals
 from schedlens.operators.cleaning import drop_negative_counts, drop_zero_capacity, keep_non_null
@@ -129,11 +136,8 @@ def build_rooms_free_on_date(sections: DataFrame, on_date: str, hour: int, min_s
     day = dt.date.fromisoformat(on_date)
     if not 0 <= hour <= 23:
         raise ValueError("hour must be 0 to 23")
-    term = ("Winter" if day.month == 1 else "Spring" if day.month <= 5
-            else "Summer" if day.month <= 8 else "Fall")
-    semester = f"{term} {day.year}"
-    weekday = day.weekday()
-    letter = list(WEEKDAY_LETTERS)[weekday] if weekday < 5 else None
+    semester = semester_of_date(day)
+    letter = weekday_letter_of_date(day)
 
     in_semester = (sections
                    .where((F.col("semester") == F.lit(semester)) & F.col("room").isNotNull()
@@ -155,7 +159,7 @@ def build_rooms_free_on_date(sections: DataFrame, on_date: str, hour: int, min_s
     free = rooms.join(busy, "room", "left_anti")
     return free.select("room", first_word(F.col("room")).alias("building"), "seats",
                        F.lit(semester).alias("semester"),
-                       F.lit(dt.date.fromisoformat(on_date)).alias("on_date"),
+                       F.lit(day).alias("on_date"),
                        F.lit(hour).alias("hour"))
 
 
