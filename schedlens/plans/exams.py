@@ -81,13 +81,20 @@ def build_exam_hall_conflicts(sessions: DataFrame) -> DataFrame:
     Accepted exam lines are those of the exam slot report; hall, date and
     start time are trimmed of characters U+0000 to U+0020. Sections of one
     course sharing a hall are a combined exam, not a conflict, and repeated
-    lines are copies, so courses and sessions are counted distinctly.
+    lines are copies, so courses and sections are counted distinctly.
     """
     kept = accepted_exams(sessions, extra=("course", "section", "exam_date")) \
         .withColumn("exam_date", trim_control(F.col("exam_date")))
-    per_hall = kept.groupBy("hall", "exam_date", "start_time").agg(
-        F.countDistinct("course").alias("n_courses"),
-        F.countDistinct("course", "section").alias("n_sections"),
+    slot = ["hall", "exam_date", "start_time"]
+    # Three hash aggregations, each with a partial step before its shuffle:
+    # distinct sessions, then sections per course, then courses per slot.
+    # Only the last one, over one row per slot and course, takes the first
+    # and last course name (a sort-based aggregate for strings).
+    sessions_per_slot = kept.select(*slot, "course", "section").distinct()
+    courses = sessions_per_slot.groupBy(*slot, "course").agg(F.count(F.lit(1)).alias("n_sections"))
+    per_hall = courses.groupBy(*slot).agg(
+        F.count(F.lit(1)).alias("n_courses"),
+        F.sum("n_sections").alias("n_sections"),
         F.min("course").alias("first_course"),
         F.max("course").alias("last_course"))
     return per_hall.where(F.col("n_courses") > 1)

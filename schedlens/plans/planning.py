@@ -9,10 +9,9 @@
 - ``room_double_bookings``: rooms holding two or more sections at the same
   semester, weekday and hour band.
 
-All work on aggregated rows keyed by room or building; the only window is per
-building over its semesters (bounded by the number of semesters, not rows),
-and the one join is an anti-join of two room-level aggregates that are both
-already hash-partitioned by room, so it adds no exchange of its own.
+All work on aggregated rows keyed by room or building, with one shuffle per
+aggregation and no joins; the only window is per building over its semesters
+(bounded by the number of semesters, not rows).
 """
 
 from __future__ import annotations
@@ -143,20 +142,20 @@ def build_rooms_free_on_date(sections: DataFrame, on_date: str, hour: int, min_s
                    .where((F.col("semester") == F.lit(semester)) & F.col("room").isNotNull()
                           & F.col("capacity").isNotNull())
                    .where(is_assigned_room(F.col("room"))))
-    rooms = (in_semester.groupBy("room").agg(F.max("capacity").alias("seats"))
-                        .where(F.col("seats") >= F.lit(min_seats)))
     if letter is None:
-        busy = in_semester.where(F.lit(False)).select("room")
+        meets = F.lit(False)
     else:
         window_start, window_end = hour * 60, hour * 60 + 59
-        minutes = slot_minutes(F.col("time_slot"))
-        busy = (in_semester
-                .where(F.col("days").contains(letter))
-                .withColumn("_slot", minutes)
-                .where((F.col("_slot.start") <= F.lit(window_end))
-                       & (F.col("_slot.end") >= F.lit(window_start)))
-                .select("room").distinct())
-    free = rooms.join(busy, "room", "left_anti")
+        slot = slot_minutes(F.col("time_slot"))
+        meets = F.coalesce(F.col("days").contains(letter)
+                           & (slot["start"] <= F.lit(window_end))
+                           & (slot["end"] >= F.lit(window_start)), F.lit(False))
+    # One aggregation per room gives both its seats and whether any class
+    # meets then, so the lookup needs a single shuffle and no join.
+    per_room = in_semester.groupBy("room").agg(
+        F.max("capacity").alias("seats"),
+        F.max(meets.cast("int")).alias("_busy"))
+    free = per_room.where((F.col("seats") >= F.lit(min_seats)) & (F.col("_busy") == 0))
     return free.select("room", first_word(F.col("room")).alias("building"), "seats",
                        F.lit(semester).alias("semester"),
                        F.lit(day).alias("on_date"),

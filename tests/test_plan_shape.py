@@ -32,6 +32,12 @@ EXCHANGES = {
     "rejected_class_rows": 1,
     "export_file_audit": 1,
     "top_exam_slot_per_building": 2,
+    "rooms_free_on_date": 1,
+    "room_double_bookings": 2,
+    "reexported_class_lines": 2,
+    "exam_hall_conflicts": 3,
+    "load_class_schedule": 0,
+    "quarantined_class_lines": 0,
 }
 
 
@@ -42,9 +48,13 @@ def test_shuffle_budget(spark, small_tables, name):
 
 
 @pytest.mark.parametrize("name", sorted(REPORTS))
-def test_no_python_in_plans(spark, small_tables, name):
+def test_no_python_joins_or_row_sorts_in_plans(spark, small_tables, name):
     plan = _plan(REPORTS[name].query(spark, small_tables))
     assert not re.search(r"PythonUDF|BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", plan)
+    assert not re.search(r"Join|Expand|CartesianProduct", plan), plan
+    # Sort-based aggregation only where strings are compared over aggregated rows.
+    if name != "exam_hall_conflicts":
+        assert "SortAggregate" not in plan, plan
 
 
 @pytest.mark.parametrize("name", ["course_demand", "building_vacancy", "busiest_lecture_slot",
