@@ -1,4 +1,4 @@
-"""Table operators: acceptance filters, aggregations and top-1 per group."""
+"""Table operators: acceptance filters, derived columns, aggregations and top-1 per group."""
 
 from schedlens.operators.aggregates import (
     building_semester_totals,
@@ -31,6 +31,19 @@ from schedlens.operators.cleaning import (
     placeholder_test,
     rejected_row_summary,
 )
+from schedlens.operators.projections import (
+    clamp_enrollment,
+    explode_weekdays,
+    trim_exam_fields,
+    with_building,
+    with_building_semester_label,
+    with_course_averages,
+    with_demand,
+    with_percent_vacant,
+    with_vacancy_label,
+    with_year,
+    with_year_start,
+)
 from schedlens.operators.ranking import argmax_per_group, argmin_per_group, top_per_group
 
 __all__ = [
@@ -43,5 +56,7 @@ __all__ = [
     "keep_active_departments", "keep_assigned_rooms", "keep_field_count",
     "keep_non_null", "keep_valid_counts", "lecture_slot_counts",
     "placeholder_test", "rejected_row_summary", "room_totals", "seat_totals",
-    "top_per_group",
+    "top_per_group", "clamp_enrollment", "explode_weekdays", "trim_exam_fields",
+    "with_building", "with_building_semester_label", "with_course_averages", "with_demand",
+    "with_percent_vacant", "with_vacancy_label", "with_year", "with_year_start",
 ]

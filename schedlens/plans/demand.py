@@ -9,9 +9,7 @@ truncated toward zero; the label compares the truncated averages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from schedlens.functions.measures import demand_label, truncated_div
 from schedlens.operators.aggregates import course_totals as aggregate_course_totals
 from schedlens.operators.cleaning import (
     drop_zero_capacity,
@@ -19,6 +17,7 @@ from schedlens.operators.cleaning import (
     keep_non_null,
     keep_valid_counts,
 )
+from schedlens.operators.projections import with_course_averages, with_demand
 from schedlens.plans.inputs import class_rows, section_rows
 from schedlens.plans.sql_parsing import CLASS_ROWS_CTE, DEMAND_CASE
 
@@ -34,12 +33,7 @@ def accepted_course_sections(classes: DataFrame) -> DataFrame:
 
 def build_course_demand(totals: DataFrame) -> DataFrame:
     """Truncated averages and the demand label from per-course totals."""
-    with_avgs = totals.select(
-        "course_name", "department",
-        truncated_div(F.col("total_enrolled"), F.col("n_sections")).alias("avg_enrolled"),
-        truncated_div(F.col("total_capacity"), F.col("n_sections")).alias("avg_capacity"),
-    )
-    return with_avgs.withColumn("demand", demand_label(F.col("avg_enrolled"), F.col("avg_capacity")))
+    return totals.transform(with_course_averages).transform(with_demand).select(*DEMAND_COLUMNS)
 
 
 def course_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

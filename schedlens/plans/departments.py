@@ -8,22 +8,15 @@ only carries aggregated rows (one per year and department).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from schedlens.functions.calendar import year_start
-from schedlens.functions.text import year_of_semester
 from schedlens.operators.aggregates import department_year_totals as aggregate_department_years
 from schedlens.operators.cleaning import keep_active_departments, keep_field_count, keep_non_null, keep_valid_counts
+from schedlens.operators.projections import with_year, with_year_start
 from schedlens.operators.ranking import argmax_per_group
 from schedlens.plans.inputs import class_rows, section_rows
 from schedlens.plans.sql_parsing import CLASS_ROWS_CTE
 
 
-def with_year(df: DataFrame) -> DataFrame:
-    """Add ``year``, the semester's second word, dropping rows without one."""
-    return df.withColumn("year", year_of_semester(F.col("semester"))).where(F.col("year").isNotNull())
-
-
 def accepted_department_enrollment(classes: DataFrame) -> DataFrame:
     """Class lines with 10 or 11 fields, a valid enrollment and a year."""
     return (classes.transform(keep_field_count, 10, 11)
@@ -44,8 +37,7 @@ def build_top_department(totals: DataFrame) -> DataFrame:
 
 def build_top_department_dated(top: DataFrame) -> DataFrame:
     """The yearly winners with the year also given as its first day."""
-    return top.select("year", year_start(F.col("year")).alias("year_start"),
-                      "department", "total_enrolled")
+    return with_year_start(top).select("year", "year_start", "department", "total_enrolled")
 
 
 def department_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schedlens.functions.text import first_word
 from schedlens.operators.aggregates import building_semester_totals
 from schedlens.operators.cleaning import (
     EXACT,
@@ -19,6 +18,7 @@ from schedlens.operators.cleaning import (
     keep_non_null,
     keep_valid_counts,
 )
+from schedlens.operators.projections import with_building, with_building_semester_label
 from schedlens.plans.inputs import legacy_rows, section_rows
 from schedlens.plans.sql_parsing import INSIDE_BUILDING_PLACEHOLDER, LEGACY_ROWS_CTE
 
@@ -27,15 +27,15 @@ def accepted_legacy_enrollment(legacy: DataFrame, match: str = SUBSTRING) -> Dat
     """Legacy lines with 8 or 9 fields, a valid enrollment and a real building."""
     return (legacy.transform(keep_field_count, 8, 9)
                   .transform(keep_valid_counts, ("enrolled",))
-                  .withColumn("building", first_word(F.col("room")))
+                  .transform(with_building)
                   .transform(drop_unknown_buildings, match))
 
 
 def build_enrollment_report_lines(totals: DataFrame) -> DataFrame:
     """Dashboard lines ``<building>_<semester><TAB><total>``."""
-    return totals.select(
-        F.concat(F.col("building"), F.lit("_"), F.col("semester"), F.lit("\t"),
-                 F.col("total_enrolled").cast("string")).alias("line"))
+    labelled = with_building_semester_label(totals)
+    return labelled.select(
+        F.concat(F.col("label"), F.lit("\t"), F.col("total_enrolled").cast("string")).alias("line"))
 
 
 def building_semester_enrollment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def building_semester_enrollment_extract(spark: SparkSession, tables_dir: str) -
     """Students enrolled per building and semester from the typed extract."""
     rows = (section_rows(spark, tables_dir)
             .transform(keep_non_null, ("semester", "room", "enrolled"))
-            .withColumn("building", first_word(F.col("room")))
+            .transform(with_building)
             .transform(drop_unknown_buildings, SUBSTRING))
     return building_semester_totals(rows)
 

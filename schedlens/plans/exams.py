@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schedlens.functions.text import first_word, trim_control
+from schedlens.functions.text import trim_control
 from schedlens.operators.aggregates import building_slot_counts, hall_slot_counts as aggregate_halls
 from schedlens.operators.cleaning import (
     EXACT,
@@ -21,6 +21,7 @@ from schedlens.operators.cleaning import (
     drop_untimed_exams,
     keep_field_count,
 )
+from schedlens.operators.projections import trim_exam_fields, with_building
 from schedlens.operators.ranking import argmax_per_group
 from schedlens.plans.inputs import exam_lines, exam_rows
 from schedlens.plans.sql_parsing import ACCEPTED_EXAMS_CTE, EXAM_ROWS_CTE, EXAM_SPLIT, TRIM_CONTROL
@@ -28,12 +29,6 @@ from schedlens.sources.exports import parse_export
 from schedlens.sources.layouts import EXAM_SESSIONS
 
 
-def trim_exam_fields(df: DataFrame) -> DataFrame:
-    """Strip control characters and spaces around hall and start time."""
-    return (df.withColumn("hall", trim_control(F.col("hall")))
-              .withColumn("start_time", trim_control(F.col("start_time"))))
-
-
 def accepted_exams(exams: DataFrame, match: str = SUBSTRING,
                    extra: tuple[str, ...] = ()) -> DataFrame:
     """Exam lines with 8 to 13 fields, a real term, an assigned hall and a
@@ -45,7 +40,7 @@ def accepted_exams(exams: DataFrame, match: str = SUBSTRING,
                  .transform(trim_exam_fields)
                  .transform(drop_unassigned_halls, match)
                  .transform(drop_untimed_exams)
-                 .withColumn("building", first_word(F.col("hall"))))
+                 .transform(with_building, "hall"))
 
 
 def build_top_exam_slot(counts: DataFrame) -> DataFrame:

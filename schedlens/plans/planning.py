@@ -33,7 +33,7 @@ from schedlens.functions.text import first_word, is_assigned_room
 from schedlens.operators.aggregates import seat_totals
 from schedlens.operators.cleaning import drop_negative_counts, drop_zero_capacity, keep_non_null
 from schedlens.plans.inputs import section_rows
-from schedlens.plans.vacancy import clamp_enrollment
+from schedlens.operators.projections import clamp_enrollment, with_building
 
 # Defaults of the over-capacity lookup: Tuesday 10 AM in Fall 2026, 50 seats.
 DEFAULT_SEMESTER = "Fall 2026"
@@ -88,7 +88,7 @@ def build_building_semester_growth(sections: DataFrame) -> DataFrame:
                       .where(is_assigned_room(F.col("room")))
                       .where(F.col("semester").rlike(term_pattern))
                       .transform(clamp_enrollment)
-                      .withColumn("building", first_word(F.col("room"))))
+                      .transform(with_building))
     totals = seat_totals(usable, "building", "semester")
     ordered = totals.withColumn("_year", F.substring("semester", -4, 4).cast("int")) \
                     .withColumn("_term", term_rank(F.substring_index("semester", " ", 1)))

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schedlens.functions.measures import percent_vacant
-from schedlens.functions.text import first_word
 from schedlens.operators.aggregates import building_totals as aggregate_buildings
 from schedlens.operators.aggregates import room_totals as aggregate_rooms
 from schedlens.operators.cleaning import (
@@ -24,15 +22,16 @@ from schedlens.operators.cleaning import (
     keep_non_null,
     keep_valid_counts,
 )
+from schedlens.operators.projections import (
+    clamp_enrollment,
+    with_building,
+    with_percent_vacant,
+    with_vacancy_label,
+)
 from schedlens.plans.inputs import class_rows, section_rows
 from schedlens.plans.sql_parsing import ASSIGNED_ROOM, CLASS_ROWS_CTE
 
 
-def clamp_enrollment(df: DataFrame) -> DataFrame:
-    """Cap each section's enrollment at its capacity."""
-    return df.withColumn("enrolled", F.least(F.col("enrolled"), F.col("capacity")))
-
-
 def usable_room_sections(df: DataFrame) -> DataFrame:
     """Sections with seats offered, no negative count, in a real room; capped
     and tagged with their building."""
@@ -40,7 +39,7 @@ def usable_room_sections(df: DataFrame) -> DataFrame:
               .transform(drop_negative_counts)
               .transform(keep_assigned_rooms)
               .transform(clamp_enrollment)
-              .withColumn("building", first_word(F.col("room"))))
+              .transform(with_building))
 
 
 def accepted_room_usage(classes: DataFrame) -> DataFrame:
@@ -58,17 +57,14 @@ def accepted_extract_room_usage(sections: DataFrame) -> DataFrame:
 
 def build_building_vacancy(totals: DataFrame) -> DataFrame:
     """Share of offered seats left empty per building, 0 to 100."""
-    return totals.select("building",
-                         percent_vacant(F.col("total_enrolled"), F.col("total_capacity"))
-                         .alias("percent_vacant"))
+    return with_percent_vacant(totals).select("building", "percent_vacant")
 
 
 def build_vacancy_report_lines(vacancy: DataFrame) -> DataFrame:
     """Dashboard lines ``<building><TAB><percent>%``, keyed by building."""
-    return vacancy.select(
-        "building",
-        F.concat(F.col("building"), F.lit("\t"), F.col("percent_vacant").cast("string"),
-                 F.lit("%")).alias("line"))
+    labelled = with_vacancy_label(vacancy)
+    return labelled.select(
+        "building", F.concat(F.col("building"), F.lit("\t"), F.col("vacancy_label")).alias("line"))
 
 
 def room_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
