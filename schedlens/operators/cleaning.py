@@ -28,7 +28,8 @@ EXACT = "exact"
 
 def keep_field_count(df: DataFrame, lo: int, hi: int | None = None) -> DataFrame:
     """Lines with ``lo`` to ``hi`` fields (exactly ``lo`` when ``hi`` is None)."""
-    hi = lo if hi is None else hi
+    if hi is None or hi == lo:
+        return df.where(F.col("n_fields") == lo)
     return df.where(F.col("n_fields").between(lo, hi))
 
 

@@ -76,3 +76,25 @@ def test_command_line_stores_row_level_tables_as_parquet(spark, small_tables, tm
     assert any(n.startswith("reason=") for n in os.listdir(out))
     assert rows_of(stored, ["section_id", "reason"]) == \
         rows_of(audits.quarantine_extract_rows(spark, small_tables))
+
+
+def test_stored_parsed_export_feeds_the_reports(spark, small_tables, tmp_path):
+    import contextlib
+    import io
+
+    from schedlens.plans.loads import load_class_schedule, write_parsed_export
+    from schedlens.plans.vacancy import accepted_room_usage, build_building_vacancy
+    from schedlens.operators.aggregates import building_totals
+    from schedlens.plans import vacancy
+
+    path = str(tmp_path / "parsed_classes")
+    write_parsed_export(load_class_schedule(spark, small_tables), path)
+    parsed = spark.read.parquet(path)
+    report = build_building_vacancy(building_totals(accepted_room_usage(parsed)))
+    assert rows_of(report) == rows_of(vacancy.building_vacancy(spark, small_tables))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        report.explain("formatted")
+    text = plan.getvalue()
+    assert "EqualTo(n_fields,11)" in text
+    assert "ReadSchema: struct<n_fields:int,room:string,enrolled:int,capacity:int>" in text
