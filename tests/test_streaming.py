@@ -46,6 +46,7 @@ def _run(start, spark, landing, result, checkpoint):
     query = start(spark, landing, result, checkpoint, max_files_per_trigger=1, available_now=True)
     query.awaitTermination()
     assert query.exception() is None
+    return query
 
 
 def test_class_streams_match_batch_after_late_file(spark, tmp_path):
@@ -96,3 +97,26 @@ def test_exam_stream_reads_text_files(spark, tmp_path):
     batch = spark.read.text(str(landing)).withColumnRenamed("value", "line")
     assert got == rows_of(building_slot_counts(accepted_exams(parse_export(batch, EXAM_SCHEDULE))))
     assert got == [("Oak", "07:30", 2)]
+
+
+def test_replayed_batch_neither_loses_nor_double_counts(spark, tmp_path):
+    import os
+
+    landing, result, checkpoint = (str(tmp_path / n) for n in ("landing", "result", "checkpoint"))
+    _lines(spark, *("f1.csv", FIRST), (2030, 9, 1)).write.parquet(landing)
+    _run(start_lecture_slot_counts, spark, landing, result, checkpoint)
+    _lines(spark, *("f2.csv", LATE), (2035, 1, 1)).write.mode("append").parquet(landing)
+    _run(start_lecture_slot_counts, spark, landing, result, checkpoint)
+    before = rows_of(current_lecture_slot_counts(spark, result))
+    # Simulate a failure after the last batch published its snapshot but before
+    # it was recorded as committed: the restarted job replays that batch.
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    replay = _run(start_lecture_slot_counts, spark, landing, result, checkpoint)
+    assert [p["batchId"] for p in replay.recentProgress][:1] == [last]
+    assert rows_of(current_lecture_slot_counts(spark, result)) == before
+    everything = spark.read.parquet(landing)
+    assert before == rows_of(lecture_slot_counts(accepted_class_lectures(parse_export(everything, CLASS_SCHEDULE))))
