@@ -8,8 +8,6 @@ pandas hand-off.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -49,17 +47,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local run, a fresh temporary folder is
-    made and registered as the checkpoint folder.
+    A folder on one machine's disk would not survive the loss of that
+    machine, so there is no fallback: an unset folder is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     context = _context(spark)
     if not configured and context is not None:
         configured = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
-        configured = tempfile.mkdtemp(prefix="schedlens-")
-        if context is not None:
-            context.setCheckpointDir(configured)
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return configured.rstrip("/")
 
 

@@ -51,3 +51,9 @@ def test_vacancy_lines_in_building_order(spark, small_tables, tmp_path):
     buildings = [line.split("\t")[0] for line in lines]
     assert buildings == sorted(buildings, key=lambda b: b.encode("utf-8"))
     assert all(line.endswith("%") for line in lines)
+
+
+def test_shared_folder_comes_from_the_session(spark):
+    from schedlens.session import shared_dir
+    expected = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert shared_dir(spark) == expected.rstrip("/")
