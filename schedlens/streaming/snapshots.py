@@ -3,9 +3,10 @@
 A running total (lectures per slot, sums per course, ...) is a streaming
 ``groupBy`` whose state lives in Spark's checkpointed state store. After each
 micro-batch the whole current result is written as a new snapshot folder,
-``version=<batch id>``, inside the result folder. Writing the same batch id
-again replaces that snapshot, so a batch replayed after a failure leaves the
-table exactly as one run would, and readers always take the newest snapshot.
+``version=<batch id>``, inside the result folder, and a one-row pointer
+(``_latest``) then names it. Writing the same batch id again replaces that
+snapshot, so a batch replayed after a failure leaves the table exactly as one
+run would, and readers always take the newest snapshot.
 
 The result tables here are keyed by catalog values (semesters, weekdays, hour
 bands, courses, buildings), so a snapshot grows with the catalog, not with the
@@ -17,11 +18,15 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 VERSION_COLUMN = "version"
+# A one-row table naming the newest snapshot; the leading underscore keeps it
+# out of the result folder's own listing.
+LATEST_POINTER = "_latest"
 _VERSION_IN_PATH = re.compile(r"/" + VERSION_COLUMN + r"=(\d+)/")
 
 
@@ -45,6 +50,8 @@ def start_snapshot_stream(aggregated: DataFrame, result_dir: str, checkpoint_dir
     def publish(batch: DataFrame, batch_id: int) -> None:
         table = finish(batch) if finish is not None else batch
         table.write.mode("overwrite").parquet(snapshot_path(result_dir, batch_id))
+        pointer = batch.sparkSession.createDataFrame([(batch_id,)], f"{VERSION_COLUMN} long")
+        pointer.coalesce(1).write.mode("overwrite").parquet(f"{result_dir.rstrip('/')}/{LATEST_POINTER}")
 
     writer = (aggregated.writeStream
               .outputMode("complete")
@@ -62,13 +69,21 @@ def start_snapshot_stream(aggregated: DataFrame, result_dir: str, checkpoint_dir
 def current_snapshot(spark: SparkSession, result_dir: str) -> DataFrame:
     """The newest snapshot of a result table.
 
-    The snapshot folders are found from the table's file listing; only the
-    newest one is read (partition pruning on ``version``).
+    The pointer written after each snapshot names it, so only that snapshot's
+    folder is read. Without a readable pointer (for example while it is being
+    rewritten), the newest version is found from the folder listing and only
+    that version is read (partition pruning on ``version``).
     """
-    table = spark.read.parquet(result_dir)
+    root = result_dir.rstrip("/")
+    try:
+        latest = spark.read.parquet(f"{root}/{LATEST_POINTER}").agg(F.max(VERSION_COLUMN)).first()[0]
+    except AnalysisException:
+        latest = None
+    if latest is not None:
+        return spark.read.parquet(snapshot_path(root, latest))
+    table = spark.read.parquet(root)
     versions = [int(m.group(1)) for path in table.inputFiles()
                 if (m := _VERSION_IN_PATH.search(path))]
     if not versions:
         raise FileNotFoundError(f"no snapshot in {result_dir}")
-    latest = max(versions)
-    return table.where(F.col(VERSION_COLUMN) == F.lit(latest)).drop(VERSION_COLUMN)
+    return table.where(F.col(VERSION_COLUMN) == F.lit(max(versions))).drop(VERSION_COLUMN)
