@@ -120,3 +120,18 @@ def test_replayed_batch_neither_loses_nor_double_counts(spark, tmp_path):
     assert rows_of(current_lecture_slot_counts(spark, result)) == before
     everything = spark.read.parquet(landing)
     assert before == rows_of(lecture_slot_counts(accepted_class_lectures(parse_export(everything, CLASS_SCHEDULE))))
+
+
+def test_reader_falls_back_to_the_listing_without_a_pointer(spark, tmp_path):
+    import shutil
+
+    from schedlens.streaming.snapshots import LATEST_POINTER
+
+    landing, result, checkpoint = (str(tmp_path / n) for n in ("landing", "result", "checkpoint"))
+    _lines(spark, "a.csv", FIRST, (2030, 9, 1)).write.parquet(landing)
+    _run(start_exam_slots, spark, landing, result, checkpoint)
+    _lines(spark, "b.csv", LATE, (2031, 9, 1)).write.mode("append").parquet(landing)
+    _run(start_lecture_slot_counts, spark, landing, str(tmp_path / "lectures"), str(tmp_path / "ck2"))
+    with_pointer = rows_of(current_lecture_slot_counts(spark, str(tmp_path / "lectures")))
+    shutil.rmtree(tmp_path / "lectures" / LATEST_POINTER)
+    assert rows_of(current_lecture_slot_counts(spark, str(tmp_path / "lectures"))) == with_pointer
