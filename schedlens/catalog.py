@@ -105,6 +105,8 @@ REPORTS: dict[str, Report] = {
                                     audits.REJECTED_EXTRACT_ROWS_SQL),
     "export_file_audit": Report(audits.export_file_audit, ("file_name",),
                                 audits.EXPORT_FILE_AUDIT_SQL),
+    "late_export_files": Report(audits.late_export_files, ("file_name",),
+                                audits.LATE_EXPORT_FILES_SQL),
     "rooms_over_capacity": Report(planning.rooms_over_capacity, ("room",),
                                   planning.ROOMS_OVER_CAPACITY_SQL),
     "building_semester_growth": Report(planning.building_semester_growth, ("building", "semester"),

@@ -7,6 +7,7 @@ functions underneath take DataFrames, so the same logic runs on any source.
 
 from schedlens.plans.audits import (
     export_file_audit,
+    late_export_files,
     quarantine_class_lines,
     quarantine_exam_lines,
     quarantine_extract_rows,
@@ -66,7 +67,7 @@ __all__ = [
     "busiest_lecture_slot_exact", "busiest_lecture_slot_extract", "course_demand",
     "course_demand_extract", "course_totals", "department_year_totals",
     "enrollment_report_lines", "exam_hall_conflicts", "exam_slots_by_building", "exam_slots_by_building_exact",
-    "export_file_audit", "hall_slot_counts", "lecture_slot_counts", "load_class_schedule",
+    "export_file_audit", "hall_slot_counts", "late_export_files", "lecture_slot_counts", "load_class_schedule",
     "load_class_schedule_v1", "load_exam_schedule", "quarantine_class_lines",
     "quarantine_exam_lines", "quarantine_extract_rows", "quarantine_legacy_lines",
     "quietest_lecture_slot", "reexported_class_lines", "rejected_class_rows", "rejected_exam_rows",

@@ -9,7 +9,7 @@ rows themselves, a narrow filter written out without any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from schedlens.functions.text import (
@@ -256,3 +256,70 @@ SELECT section_id, reason FROM (
     ELSE 'kept' END AS reason
   FROM sections)
 WHERE reason <> 'kept'"""
+
+
+# A semester written exactly as '<Term> <four-digit year>'.
+_WELL_FORMED_SEMESTER = r"^(Winter|Spring|Summer|Fall) [0-9]{4}\z"
+DEFAULT_MIN_YEARS_LATE = 1
+
+
+def build_late_export_files(parsed: DataFrame, min_years_late: int = DEFAULT_MIN_YEARS_LATE) -> DataFrame:
+    """Export files that landed ``min_years_late`` or more calendar years after
+    the semester they hold.
+
+    ``parsed`` is a class export parsed with ``file_name`` and ``landed_at``.
+    A file's semester is its predominant well-formed semester
+    (``<Term> <yyyy>`` with the most lines; ties go to the smallest in binary
+    order), since re-exported lines of other semesters also occur in files;
+    files without one are left out. The landing year (of the file's first
+    line) is taken in the session time zone.
+
+    Lines are first counted per file and semester (partial aggregation before
+    the shuffle), then a window per file picks the semester; it only sees one
+    row per file and distinct semester.
+    """
+    semester = F.when(F.col("semester").rlike(_WELL_FORMED_SEMESTER), F.col("semester"))
+    per_semester = parsed.groupBy("file_name", semester.alias("file_semester")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("first_landed_at"))
+    w = Window.partitionBy("file_name")
+    ranked = per_semester.select(
+        "file_name", "file_semester",
+        F.row_number().over(w.orderBy(F.col("file_semester").isNull(), F.col("n").desc(),
+                                      F.col("file_semester"))).alias("_rank"),
+        F.sum("n").over(w).alias("n_lines"),
+        F.min("first_landed_at").over(w).alias("landed_at"))
+    files = ranked.where((F.col("_rank") == 1) & F.col("file_semester").isNotNull())
+    late = files.withColumn(
+        "years_late", F.year("landed_at") - F.substring("file_semester", -4, 4).cast("int"))
+    return late.where(F.col("years_late") >= F.lit(min_years_late)).select(
+        "file_name", F.col("file_semester").alias("semester"), "landed_at", "years_late", "n_lines")
+
+
+def late_export_files(spark: SparkSession, tables_dir: str,
+                      min_years_late: int = DEFAULT_MIN_YEARS_LATE) -> DataFrame:
+    """Class export files delivered a year or more after their semester."""
+    parsed = parse_export(class_lines(spark, tables_dir), CLASS_SCHEDULE, keep=("file_name", "landed_at"))
+    return build_late_export_files(parsed, min_years_late)
+
+
+LATE_EXPORT_FILES_SQL = f"""WITH {CLASS_ROWS_CTE},
+per_semester AS (
+  SELECT file_name,
+         CASE WHEN regexp_full_match(semester, '(Winter|Spring|Summer|Fall) [0-9]{{4}}')
+              THEN semester END AS file_semester,
+         count(*) AS n, min(landed_at) AS first_landed_at
+  FROM class_rows GROUP BY ALL
+), ranked AS (
+  SELECT file_name, file_semester,
+         row_number() OVER (PARTITION BY file_name
+                            ORDER BY file_semester IS NULL, n DESC, file_semester) AS rn,
+         CAST(sum(n) OVER (PARTITION BY file_name) AS BIGINT) AS n_lines,
+         min(first_landed_at) OVER (PARTITION BY file_name) AS landed_at
+  FROM per_semester
+)
+SELECT file_name, file_semester AS semester, landed_at,
+       CAST(year(landed_at) - CAST(right(file_semester, 4) AS INTEGER) AS INTEGER) AS years_late,
+       n_lines
+FROM ranked
+WHERE rn = 1 AND file_semester IS NOT NULL
+  AND year(landed_at) - CAST(right(file_semester, 4) AS INTEGER) >= {DEFAULT_MIN_YEARS_LATE}"""

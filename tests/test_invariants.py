@@ -97,3 +97,29 @@ def test_reexported_lines_brute_force(spark, small_tables):
         files[r.line].add(r.file_name)
     expected = {line: (n, len(files[line])) for line, n in copies.items() if n > 1}
     assert got == expected and got
+
+
+def test_late_export_files_on_made_up_files(spark):
+    import datetime as dt
+
+    from schedlens.plans.audits import build_late_export_files
+
+    def line(semester):
+        return f"1,BIO 1,A,{semester},BIO,Oak 1,M,8:00AM - 8:59AM,Intro,1,2"
+
+    # Made-up deliveries: an old file landing years late with one stray newer
+    # line, an on-time file, a file of malformed semesters and a tie.
+    files = {
+        "old.csv": ([line("Fall 1999")] * 3 + [line("Spring 2020"), "header"], dt.datetime(2012, 5, 1)),
+        "ontime.csv": ([line("Fall 2011")] * 2, dt.datetime(2011, 12, 1)),
+        "bad.csv": ([line("FALL 2001"), line("Unknown")], dt.datetime(2012, 5, 1)),
+        "tie.csv": ([line("Spring 2005"), line("Fall 2004")], dt.datetime(2007, 1, 1)),
+    }
+    rows = [(name, i + 1, text, stamp.replace(tzinfo=dt.timezone.utc))
+            for name, (texts, stamp) in files.items() for i, text in enumerate(texts)]
+    parsed = parse_export(spark.createDataFrame(
+        rows, "file_name string, line_no bigint, line string, landed_at timestamp"),
+        CLASS_SCHEDULE, keep=("file_name", "landed_at"))
+    got = [(r.file_name, r.semester, r.years_late, r.n_lines)
+           for r in build_late_export_files(parsed).orderBy("file_name").collect()]
+    assert got == [("old.csv", "Fall 1999", 13, 5), ("tie.csv", "Fall 2004", 3, 2)]
