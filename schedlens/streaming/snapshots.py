@@ -3,10 +3,11 @@
 A running total (lectures per slot, sums per course, ...) is a streaming
 ``groupBy`` whose state lives in Spark's checkpointed state store. After each
 micro-batch the whole current result is written as a new snapshot folder,
-``version=<batch id>``, inside the result folder, and a one-row pointer
-(``_latest``) then names it. Writing the same batch id again replaces that
-snapshot, so a batch replayed after a failure leaves the table exactly as one
-run would, and readers always take the newest snapshot.
+``version=<batch id>/run=<run id>``, inside the result folder, and a one-row
+pointer of that run (``_latest/run=<run id>``) then names the version. A
+batch replayed after a restart is written again under the new run's id, so a
+replay leaves the newest snapshot exactly as one run would, nothing another
+run wrote is ever replaced, and readers always take the newest snapshot.
 
 The result tables here are keyed by catalog values (semesters, weekdays, hour
 bands, courses, buildings), so a snapshot grows with the catalog, not with the
@@ -16,6 +17,7 @@ number of lines read.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -24,15 +26,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 VERSION_COLUMN = "version"
-# A one-row table naming the newest snapshot; the leading underscore keeps it
-# out of the result folder's own listing.
+RUN_COLUMN = "run"
+# Folder of the per-run pointers naming each run's newest snapshot; the
+# leading underscore keeps it out of the result folder's own listing.
 LATEST_POINTER = "_latest"
-_VERSION_IN_PATH = re.compile(r"/" + VERSION_COLUMN + r"=(\d+)/")
+_SNAPSHOT_IN_PATH = re.compile(r"/" + VERSION_COLUMN + r"=(\d+)/" + RUN_COLUMN + r"=(r[0-9a-f]+)/")
 
 
-def snapshot_path(result_dir: str, version: int) -> str:
+def snapshot_path(result_dir: str, version: int, run: str) -> str:
     """Folder of one snapshot of a result table."""
-    return f"{result_dir.rstrip('/')}/{VERSION_COLUMN}={version}"
+    return f"{result_dir.rstrip('/')}/{VERSION_COLUMN}={version}/{RUN_COLUMN}={run}"
 
 
 def start_snapshot_stream(aggregated: DataFrame, result_dir: str, checkpoint_dir: str,
@@ -47,11 +50,16 @@ def start_snapshot_stream(aggregated: DataFrame, result_dir: str, checkpoint_dir
     reads everything that has landed, in bounded micro-batches, and stops;
     otherwise it runs on ``processing_time`` triggers.
     """
+    # A run id that never reads as a number, so partition discovery keeps it text.
+    run = "r" + uuid.uuid4().hex
+    pointer_dir = f"{result_dir.rstrip('/')}/{LATEST_POINTER}/{RUN_COLUMN}={run}"
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         table = finish(batch) if finish is not None else batch
-        table.write.mode("overwrite").parquet(snapshot_path(result_dir, batch_id))
+        table.write.mode("errorifexists").parquet(snapshot_path(result_dir, batch_id, run))
+        # The pointer is this run's own; each batch replaces the previous one.
         pointer = batch.sparkSession.createDataFrame([(batch_id,)], f"{VERSION_COLUMN} long")
-        pointer.coalesce(1).write.mode("overwrite").parquet(f"{result_dir.rstrip('/')}/{LATEST_POINTER}")
+        pointer.coalesce(1).write.mode("overwrite").parquet(pointer_dir)
 
     writer = (aggregated.writeStream
               .outputMode("complete")
@@ -69,21 +77,24 @@ def start_snapshot_stream(aggregated: DataFrame, result_dir: str, checkpoint_dir
 def current_snapshot(spark: SparkSession, result_dir: str) -> DataFrame:
     """The newest snapshot of a result table.
 
-    The pointer written after each snapshot names it, so only that snapshot's
-    folder is read. Without a readable pointer (for example while it is being
-    rewritten), the newest version is found from the folder listing and only
-    that version is read (partition pruning on ``version``).
+    The runs' pointers (one tiny table per run of the query) name the newest
+    version, so only that snapshot's folder is read. Without a readable
+    pointer (for example while one is being rewritten), the newest snapshot is
+    found from the folder listing and only it is read.
     """
     root = result_dir.rstrip("/")
     try:
-        latest = spark.read.parquet(f"{root}/{LATEST_POINTER}").agg(F.max(VERSION_COLUMN)).first()[0]
+        pointers = spark.read.parquet(f"{root}/{LATEST_POINTER}")
+        newest = pointers.agg(F.max(F.struct(VERSION_COLUMN, RUN_COLUMN)).alias("p")).first()["p"]
     except AnalysisException:
-        latest = None
-    if latest is not None:
-        return spark.read.parquet(snapshot_path(root, latest))
+        newest = None
+    if newest is not None:
+        return spark.read.parquet(snapshot_path(root, newest[VERSION_COLUMN], newest[RUN_COLUMN]))
     table = spark.read.parquet(root)
-    versions = [int(m.group(1)) for path in table.inputFiles()
-                if (m := _VERSION_IN_PATH.search(path))]
-    if not versions:
+    snapshots = [(int(m.group(1)), m.group(2)) for path in table.inputFiles()
+                 if (m := _SNAPSHOT_IN_PATH.search(path))]
+    if not snapshots:
         raise FileNotFoundError(f"no snapshot in {result_dir}")
-    return table.where(F.col(VERSION_COLUMN) == F.lit(max(versions))).drop(VERSION_COLUMN)
+    version, run = max(snapshots)
+    return (table.where((F.col(VERSION_COLUMN) == F.lit(version)) & (F.col(RUN_COLUMN) == F.lit(run)))
+                 .drop(VERSION_COLUMN, RUN_COLUMN))
