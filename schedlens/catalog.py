@@ -113,6 +113,9 @@ REPORTS: dict[str, Report] = {
                                        planning.BUILDING_SEMESTER_GROWTH_SQL),
     "rooms_free_on_date": Report(planning.rooms_free_on_date, ("room",),
                                  planning.ROOMS_FREE_ON_DATE_SQL),
+    "building_slot_utilization": Report(planning.building_slot_utilization,
+                                        ("semester", "building", "weekday", "time_slot"),
+                                        planning.BUILDING_SLOT_UTILIZATION_SQL),
     "room_double_bookings": Report(planning.room_double_bookings,
                                    ("semester", "room", "weekday", "time_slot"),
                                    planning.ROOM_DOUBLE_BOOKINGS_SQL),

@@ -48,6 +48,7 @@ from schedlens.plans.lectures import (
 from schedlens.plans.loads import load_class_schedule, load_class_schedule_v1, load_exam_schedule
 from schedlens.plans.planning import (
     building_semester_growth,
+    building_slot_utilization,
     room_double_bookings,
     rooms_free_on_date,
     rooms_over_capacity,
@@ -62,7 +63,8 @@ from schedlens.plans.vacancy import (
 
 __all__ = [
     "building_semester_enrollment", "building_semester_enrollment_exact",
-    "building_semester_enrollment_extract", "building_semester_growth", "building_totals",
+    "building_semester_enrollment_extract", "building_semester_growth",
+    "building_slot_utilization", "building_totals",
     "building_vacancy", "building_vacancy_extract", "busiest_lecture_slot",
     "busiest_lecture_slot_exact", "busiest_lecture_slot_extract", "course_demand",
     "course_demand_extract", "course_totals", "department_year_totals",

@@ -8,6 +8,8 @@
   given hour of a given calendar date.
 - ``room_double_bookings``: rooms holding two or more sections at the same
   semester, weekday and hour band.
+- ``building_slot_utilization``: share of a building's rooms in use at each
+  weekday and hour band of a semester.
 
 All work on aggregated rows keyed by room or building, with one shuffle per
 aggregation and no joins; the only window is per building over its semesters
@@ -275,3 +277,68 @@ FROM (
           AND len(string_split(rtrim(room, ' '), ' ')) = 2))
 GROUP BY semester, room, weekday, time_slot
 HAVING count(DISTINCT section_id) > 1"""
+
+
+def build_building_slot_utilization(sections: DataFrame) -> DataFrame:
+    """Share of a building's rooms in use per semester, weekday and hour band.
+
+    A building's rooms in a semester are the real two-part rooms with a
+    section that semester; a room is in use at a weekday and hour band when a
+    section there meets then (day strings read letter by letter; empty and
+    placeholder hour bands do not meet). Rooms count once however many
+    sections they hold.
+
+    No join: each room contributes one marker row per semester and one row
+    per weekly meeting; a single count of distinct rooms per (semester,
+    building, weekday, time_slot) gives the rooms in use, and the marker group
+    (no weekday) gives the building's room count, spread to its hour bands by
+    a window over the aggregated rows only.
+    """
+    rooms = (sections
+             .where(F.col("semester").isNotNull() & is_assigned_room(F.col("room")))
+             .select("semester", "room", "days", "time_slot")
+             .transform(with_building))
+    markers = rooms.select("semester", "building", "room",
+                           F.lit(None).cast("string").alias("weekday"),
+                           F.lit(None).cast("string").alias("time_slot"))
+    timed = rooms.where(F.col("days").isNotNull() & F.col("time_slot").isNotNull()
+                        & (F.col("time_slot") != F.lit(""))
+                        & ~F.col("time_slot").isin(list(UNTIMED_SLOTS)))
+    meetings = explode_weekdays(timed).select("semester", "building", "room", "weekday", "time_slot")
+    distinct_rooms = markers.unionByName(meetings).distinct()
+    counts = distinct_rooms.groupBy("semester", "building", "weekday", "time_slot").agg(
+        F.count(F.lit(1)).alias("n_rooms"))
+    per_building = Window.partitionBy("semester", "building")
+    with_total = counts.withColumn(
+        "rooms", F.max(F.when(F.col("weekday").isNull(), F.col("n_rooms"))).over(per_building))
+    return with_total.where(F.col("weekday").isNotNull()).select(
+        "semester", "building", "weekday", "time_slot",
+        F.col("n_rooms").alias("rooms_in_use"), "rooms",
+        (F.col("n_rooms") / F.col("rooms")).alias("share_in_use"))
+
+
+def building_slot_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each building's rooms in use at each weekly hour, per semester."""
+    return build_building_slot_utilization(section_rows(spark, tables_dir))
+
+
+BUILDING_SLOT_UTILIZATION_SQL = """
+WITH rooms AS (
+  SELECT semester, split_part(room, ' ', 1) AS building, room, days, time_slot FROM sections
+  WHERE semester IS NOT NULL AND room IS NOT NULL AND NOT contains(room, 'Arr')
+    AND len(string_split(rtrim(room, ' '), ' ')) = 2
+), meetings AS (
+  SELECT DISTINCT semester, building, room, time_slot,
+         CASE letter WHEN 'M' THEN 'Monday' WHEN 'T' THEN 'Tuesday' WHEN 'W' THEN 'Wednesday'
+                     WHEN 'R' THEN 'Thursday' ELSE 'Friday' END AS weekday
+  FROM (SELECT *, unnest(regexp_extract_all(days, '[MTWRF]')) AS letter FROM rooms
+        WHERE days IS NOT NULL AND time_slot IS NOT NULL
+          AND time_slot NOT IN ('', 'Unknown', 'UNKWN', 'Arr', 'ARR', 'TBA'))
+), totals AS (
+  SELECT semester, building, count(DISTINCT room) AS rooms FROM rooms GROUP BY ALL
+)
+SELECT m.semester, m.building, m.weekday, m.time_slot,
+       CAST(count(*) AS BIGINT) AS rooms_in_use, CAST(t.rooms AS BIGINT) AS rooms,
+       count(*) / t.rooms AS share_in_use
+FROM meetings m JOIN totals t USING (semester, building)
+GROUP BY m.semester, m.building, m.weekday, m.time_slot, t.rooms"""

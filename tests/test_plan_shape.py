@@ -36,6 +36,7 @@ EXCHANGES = {
     "room_double_bookings": 2,
     "reexported_class_lines": 2,
     "exam_hall_conflicts": 3,
+    "building_slot_utilization": 3,
     "load_class_schedule": 0,
     "quarantined_class_lines": 0,
 }

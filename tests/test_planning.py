@@ -155,3 +155,23 @@ def test_room_double_bookings_brute_force(spark):
     assert rows_of(build_room_double_bookings(df)) == expected
     # Lower-case 'm' is no Monday, so only Wednesday clashes.
     assert expected == [("Fall 2026", "Oak 1", "Wednesday", "8:00AM - 8:59AM", 2, 1, 2)]
+
+
+def test_building_slot_utilization_brute_force(spark):
+    from schedlens.plans.planning import build_building_slot_utilization
+    df = _sections(spark)
+    names = {"M": "Monday", "T": "Tuesday", "W": "Wednesday", "R": "Thursday", "F": "Friday"}
+    rooms, in_use = {}, {}
+    for _, sem, room, days, slot, _, _ in SECTIONS:
+        if sem is None or not _two_parts(room):
+            continue
+        building = room.split(" ")[0]
+        rooms.setdefault((sem, building), set()).add(room)
+        if days is None or slot is None or slot in ("", "Unknown", "UNKWN", "Arr", "ARR", "TBA"):
+            continue
+        for letter in days:
+            if letter in names:
+                in_use.setdefault((sem, building, names[letter], slot), set()).add(room)
+    expected = sorted(((s, b, w, t, len(r), len(rooms[(s, b)]), len(r) / len(rooms[(s, b)]))
+                       for (s, b, w, t), r in in_use.items()), key=repr)
+    assert rows_of(build_building_slot_utilization(df)) == expected
