@@ -98,3 +98,16 @@ def test_stored_parsed_export_feeds_the_reports(spark, small_tables, tmp_path):
     text = plan.getvalue()
     assert "EqualTo(n_fields,11)" in text
     assert "ReadSchema: struct<n_fields:int,room:string,enrolled:int,capacity:int>" in text
+
+
+def test_command_line_runs_a_stream_once(spark, tmp_path):
+    from schedlens.streaming import current_exam_slots
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up exam export text.
+    (landing / "exams.tsv").write_text("20301\tC\tS\tT\tOak 1\tD\tW\t07:30\n"
+                                       "20301\tC\tS\tT\tOak 2\tD\tW\t07:30\n", encoding="utf-8")
+    result, checkpoint = str(tmp_path / "result"), str(tmp_path / "checkpoint")
+    assert main(["stream", "exam_slots_by_building", "--landing", str(landing), "--format", "text",
+                 "--result", result, "--checkpoint", checkpoint, "--once"]) == 0
+    assert rows_of(current_exam_slots(spark, result)) == [("Oak", "07:30", 2)]
