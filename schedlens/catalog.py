@@ -87,6 +87,9 @@ REPORTS: dict[str, Report] = {
         exams.EXAM_SLOTS_BY_BUILDING_EXACT_SQL),
     "exam_hall_conflicts": Report(exams.exam_hall_conflicts, ("hall", "exam_date", "start_time"),
                                   exams.EXAM_HALL_CONFLICTS_SQL),
+    "exam_seat_overflows": Report(exams.exam_seat_overflows,
+                                  ("hall", "exam_date", "start_time", "course", "section"),
+                                  exams.EXAM_SEAT_OVERFLOWS_SQL),
     "top_exam_slot_per_building": Report(exams.top_exam_slot_per_building, ("building",),
                                          exams.TOP_EXAM_SLOT_PER_BUILDING_SQL),
     "load_class_schedule": Report(loads.load_class_schedule, ("file_name", "line_no"),

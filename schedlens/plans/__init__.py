@@ -33,6 +33,7 @@ from schedlens.plans.enrollment import (
 )
 from schedlens.plans.exams import (
     exam_hall_conflicts,
+    exam_seat_overflows,
     exam_slots_by_building,
     exam_slots_by_building_exact,
     hall_slot_counts,
@@ -68,7 +69,7 @@ __all__ = [
     "building_vacancy", "building_vacancy_extract", "busiest_lecture_slot",
     "busiest_lecture_slot_exact", "busiest_lecture_slot_extract", "course_demand",
     "course_demand_extract", "course_totals", "department_year_totals",
-    "enrollment_report_lines", "exam_hall_conflicts", "exam_slots_by_building", "exam_slots_by_building_exact",
+    "enrollment_report_lines", "exam_hall_conflicts", "exam_seat_overflows", "exam_slots_by_building", "exam_slots_by_building_exact",
     "export_file_audit", "hall_slot_counts", "late_export_files", "lecture_slot_counts", "load_class_schedule",
     "load_class_schedule_v1", "load_exam_schedule", "quarantine_class_lines",
     "quarantine_exam_lines", "quarantine_extract_rows", "quarantine_legacy_lines",

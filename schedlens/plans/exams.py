@@ -23,7 +23,8 @@ from schedlens.operators.cleaning import (
 )
 from schedlens.operators.projections import trim_exam_fields, with_building
 from schedlens.operators.ranking import argmax_per_group
-from schedlens.plans.inputs import exam_lines, exam_rows
+from schedlens.functions.text import is_assigned_room
+from schedlens.plans.inputs import exam_lines, exam_rows, section_rows
 from schedlens.plans.sql_parsing import ACCEPTED_EXAMS_CTE, EXAM_ROWS_CTE, EXAM_SPLIT, TRIM_CONTROL
 from schedlens.sources.exports import parse_export
 from schedlens.sources.layouts import EXAM_SESSIONS
@@ -100,6 +101,43 @@ def exam_hall_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_exam_hall_conflicts(parse_export(exam_lines(spark, tables_dir), EXAM_SESSIONS))
 
 
+def build_exam_seat_overflows(sessions: DataFrame, sections: DataFrame) -> DataFrame:
+    """Exam sessions seating more students than the largest class their hall holds.
+
+    ``sessions`` is the exam export parsed with course, section, date and
+    seats; accepted exam lines are those of the exam slot report, with a
+    valid positive seat count. A hall's capacity is the largest positive
+    capacity any section of the typed extract offered in that room (a real
+    two-part room, trimmed of characters U+0000 to U+0020 like the halls).
+
+    Both sides are aggregated before they meet: sessions are de-duplicated
+    (repeated lines are copies) and rooms reduced to one row each, so the join
+    compares one row per session with one row per room. It is a shuffle join
+    on the hall; Spark broadcasts the room side only when its measured size is
+    under the broadcast threshold, and adaptive execution splits a hall whose
+    sessions form a skewed partition.
+    """
+    exams = (accepted_exams(sessions, extra=("course", "section", "exam_date", "seats"))
+             .where(F.col("seats") > 0)
+             .withColumn("exam_date", trim_control(F.col("exam_date")))
+             .groupBy("hall", "exam_date", "start_time", "course", "section")
+             .agg(F.max("seats").alias("seats")))
+    rooms = (sections
+             .where(F.col("capacity").isNotNull() & (F.col("capacity") > 0)
+                    & is_assigned_room(F.col("room")))
+             .groupBy(trim_control(F.col("room")).alias("hall"))
+             .agg(F.max("capacity").alias("hall_capacity")))
+    joined = exams.join(rooms, "hall", "inner")
+    return joined.where(F.col("seats") > F.col("hall_capacity")).select(
+        "hall", "exam_date", "start_time", "course", "section", "seats", "hall_capacity")
+
+
+def exam_seat_overflows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exams seating more students than the largest class held in their hall."""
+    return build_exam_seat_overflows(
+        parse_export(exam_lines(spark, tables_dir), EXAM_SESSIONS), section_rows(spark, tables_dir))
+
+
 def _accepted(hall_test: str) -> str:
     return f"""WITH {EXAM_ROWS_CTE},
 {ACCEPTED_EXAMS_CTE},
@@ -149,3 +187,28 @@ WHERE n_fields BETWEEN 8 AND 13
   AND NOT contains('Arr Arr', hall) AND start_time <> ''
 GROUP BY hall, exam_date, start_time
 HAVING count(DISTINCT course) > 1"""
+
+EXAM_SEAT_OVERFLOWS_SQL = f"""
+WITH sessions AS (
+  SELECT f[1] AS term, f[2] AS course, f[3] AS section,
+         {TRIM_CONTROL.format('f[5]')} AS hall, {TRIM_CONTROL.format('f[6]')} AS exam_date,
+         {TRIM_CONTROL.format('f[8]')} AS start_time, len(f) AS n_fields,
+         CASE WHEN regexp_full_match(f[11], '[+-]?[0-9]+') THEN TRY_CAST(f[11] AS INTEGER) END AS seats
+  FROM (SELECT {EXAM_SPLIT} AS f FROM exam_lines)
+), exams AS (
+  SELECT hall, exam_date, start_time, course, section, max(seats) AS seats
+  FROM sessions
+  WHERE n_fields BETWEEN 8 AND 13
+    AND NOT (term = '' OR contains(term, 'TERM') OR contains(term, '----'))
+    AND NOT contains('Arr Arr', hall) AND start_time <> '' AND seats > 0
+  GROUP BY ALL
+), rooms AS (
+  SELECT {TRIM_CONTROL.format('room')} AS hall, max(capacity) AS hall_capacity
+  FROM sections
+  WHERE capacity > 0 AND room IS NOT NULL AND NOT contains(room, 'Arr')
+    AND len(string_split(rtrim(room, ' '), ' ')) = 2
+  GROUP BY ALL
+)
+SELECT hall, exam_date, start_time, course, section, seats, hall_capacity
+FROM exams JOIN rooms USING (hall)
+WHERE seats > hall_capacity"""

@@ -52,7 +52,8 @@ def test_shuffle_budget(spark, small_tables, name):
 def test_no_python_joins_or_row_sorts_in_plans(spark, small_tables, name):
     plan = _plan(REPORTS[name].query(spark, small_tables))
     assert not re.search(r"PythonUDF|BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", plan)
-    assert not re.search(r"Join|Expand|CartesianProduct", plan), plan
+    if name != "exam_seat_overflows":
+        assert not re.search(r"Join|Expand|CartesianProduct", plan), plan
     # Sort-based aggregation only where strings are compared over aggregated rows.
     if name != "exam_hall_conflicts":
         assert "SortAggregate" not in plan, plan
@@ -75,3 +76,22 @@ def test_extract_filters_reach_the_scan(spark, small_tables):
         assert needle in pushed, pushed
     schema = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)[0]
     assert schema == "struct<room:string,enrolled:int,capacity:int>"
+
+
+def test_seat_check_joins_aggregated_sides(spark, small_tables):
+    previous = {key: spark.conf.get(key, None) for key in
+                ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for key in previous:
+            spark.conf.set(key, "-1")
+        plan = _plan(REPORTS["exam_seat_overflows"].query(spark, small_tables))
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan and "CartesianProduct" not in plan
+    # Sessions: one exchange to de-duplicate, one on the hall; rooms: only their
+    # aggregation's exchange, whose partitioning the join reuses.
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3, plan
