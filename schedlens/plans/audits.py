@@ -38,7 +38,7 @@ def tag_class_lines(lines: DataFrame) -> DataFrame:
     11 fields, then a valid enrollment, then a valid capacity."""
     parsed = parse_export(lines, CLASS_SCHEDULE, keep=_LINE_KEEP)
     return parsed.withColumn("reason", first_failed_rule([
-        ("field_count", F.col("n_fields") != 11),
+        ("field_count", F.col("n_fields") != CLASS_SCHEDULE.width),
         ("enrolled", F.col("enrolled").isNull()),
         ("capacity", F.col("capacity").isNull()),
     ]))
@@ -48,7 +48,7 @@ def tag_legacy_lines(lines: DataFrame) -> DataFrame:
     """Legacy lines tagged by the enrollment report's acceptance."""
     parsed = parse_export(lines, CLASS_SCHEDULE_V1, keep=_LINE_KEEP)
     return parsed.withColumn("reason", first_failed_rule([
-        ("field_count", _not_between("n_fields", 8, 9)),
+        ("field_count", _not_between("n_fields", CLASS_SCHEDULE_V1.width - 1, CLASS_SCHEDULE_V1.width)),
         ("enrolled", F.col("enrolled").isNull()),
     ]))
 
@@ -59,7 +59,7 @@ def tag_exam_lines(lines: DataFrame) -> DataFrame:
     hall = trim_control(F.col("hall"))
     start = trim_control(F.col("start_time"))
     return parsed.withColumn("reason", first_failed_rule([
-        ("field_count", _not_between("n_fields", 8, 13)),
+        ("field_count", _not_between("n_fields", 8, EXAM_SCHEDULE.width)),
         ("header", is_exam_header(F.col("term"))),
         ("unassigned_hall", is_inside_placeholder(hall, (UNASSIGNED_HALL,))),
         ("no_start_time", start == F.lit("")),

@@ -20,13 +20,14 @@ from schedlens.operators.cleaning import (
 from schedlens.operators.projections import with_course_averages, with_demand
 from schedlens.plans.inputs import class_rows, section_rows
 from schedlens.plans.sql_parsing import CLASS_ROWS_CTE, DEMAND_CASE
+from schedlens.sources.layouts import CLASS_SCHEDULE
 
 DEMAND_COLUMNS = ("course_name", "department", "avg_enrolled", "avg_capacity", "demand")
 
 
 def accepted_course_sections(classes: DataFrame) -> DataFrame:
     """Class lines the demand report counts: 11 fields, valid counts, seats offered."""
-    return (classes.transform(keep_field_count, 11)
+    return (classes.transform(keep_field_count, CLASS_SCHEDULE.width)
                    .transform(keep_valid_counts, ("enrolled", "capacity"))
                    .transform(drop_zero_capacity))
 

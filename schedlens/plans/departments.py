@@ -15,11 +15,12 @@ from schedlens.operators.projections import with_year, with_year_start
 from schedlens.operators.ranking import argmax_per_group
 from schedlens.plans.inputs import class_rows, section_rows
 from schedlens.plans.sql_parsing import CLASS_ROWS_CTE
+from schedlens.sources.layouts import CLASS_SCHEDULE
 
 
 def accepted_department_enrollment(classes: DataFrame) -> DataFrame:
     """Class lines with 10 or 11 fields, a valid enrollment and a year."""
-    return (classes.transform(keep_field_count, 10, 11)
+    return (classes.transform(keep_field_count, CLASS_SCHEDULE.width - 1, CLASS_SCHEDULE.width)
                    .transform(keep_valid_counts, ("enrolled",))
                    .transform(with_year))
 

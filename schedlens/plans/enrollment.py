@@ -21,11 +21,12 @@ from schedlens.operators.cleaning import (
 from schedlens.operators.projections import with_building, with_building_semester_label
 from schedlens.plans.inputs import legacy_rows, section_rows
 from schedlens.plans.sql_parsing import INSIDE_BUILDING_PLACEHOLDER, LEGACY_ROWS_CTE
+from schedlens.sources.layouts import CLASS_SCHEDULE_V1
 
 
 def accepted_legacy_enrollment(legacy: DataFrame, match: str = SUBSTRING) -> DataFrame:
     """Legacy lines with 8 or 9 fields, a valid enrollment and a real building."""
-    return (legacy.transform(keep_field_count, 8, 9)
+    return (legacy.transform(keep_field_count, CLASS_SCHEDULE_V1.width - 1, CLASS_SCHEDULE_V1.width)
                   .transform(keep_valid_counts, ("enrolled",))
                   .transform(with_building)
                   .transform(drop_unknown_buildings, match))

@@ -27,7 +27,7 @@ from schedlens.functions.text import is_assigned_room
 from schedlens.plans.inputs import exam_lines, exam_rows, section_rows
 from schedlens.plans.sql_parsing import ACCEPTED_EXAMS_CTE, EXAM_ROWS_CTE, EXAM_SPLIT, TRIM_CONTROL
 from schedlens.sources.exports import parse_export
-from schedlens.sources.layouts import EXAM_SESSIONS
+from schedlens.sources.layouts import EXAM_SCHEDULE, EXAM_SESSIONS
 
 
 def accepted_exams(exams: DataFrame, match: str = SUBSTRING,
@@ -35,7 +35,7 @@ def accepted_exams(exams: DataFrame, match: str = SUBSTRING,
     """Exam lines with 8 to 13 fields, a real term, an assigned hall and a
     start time; hall and start time trimmed, building added. ``extra`` names
     further parsed columns to keep."""
-    return (exams.transform(keep_field_count, 8, 13)
+    return (exams.transform(keep_field_count, 8, EXAM_SCHEDULE.width)
                  .transform(drop_exam_headers)
                  .select("hall", "start_time", *extra)
                  .transform(trim_exam_fields)

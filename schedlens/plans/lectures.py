@@ -23,6 +23,7 @@ from schedlens.operators.cleaning import (
 from schedlens.operators.ranking import argmax_per_group, argmin_per_group
 from schedlens.plans.inputs import class_rows, section_rows
 from schedlens.plans.sql_parsing import CLASS_ROWS_CTE, INSIDE_SCHEDULE_PLACEHOLDER, WEEKDAY_CASE
+from schedlens.sources.layouts import CLASS_SCHEDULE
 
 
 def lectures(df: DataFrame, match: str = SUBSTRING) -> DataFrame:
@@ -39,7 +40,7 @@ def lectures(df: DataFrame, match: str = SUBSTRING) -> DataFrame:
 
 def accepted_class_lectures(classes: DataFrame, match: str = SUBSTRING) -> DataFrame:
     """Lectures of class lines with 8 to 11 fields."""
-    return lectures(keep_field_count(classes, 8, 11), match)
+    return lectures(keep_field_count(classes, 8, CLASS_SCHEDULE.width), match)
 
 
 def build_busiest_slot(counts: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from schedlens.operators.projections import (
 )
 from schedlens.plans.inputs import class_rows, section_rows
 from schedlens.plans.sql_parsing import ASSIGNED_ROOM, CLASS_ROWS_CTE
+from schedlens.sources.layouts import CLASS_SCHEDULE
 
 
 def usable_room_sections(df: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def usable_room_sections(df: DataFrame) -> DataFrame:
 
 def accepted_room_usage(classes: DataFrame) -> DataFrame:
     """Class lines the vacancy report counts (11 fields, valid counts, ...)."""
-    return (classes.transform(keep_field_count, 11)
+    return (classes.transform(keep_field_count, CLASS_SCHEDULE.width)
                    .transform(keep_valid_counts, ("enrolled", "capacity"))
                    .transform(usable_room_sections))
 

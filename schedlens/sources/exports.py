@@ -24,9 +24,6 @@ from schedlens.sources.layouts import (
     ExportLayout,
 )
 
-LINE_COLUMNS = ("file_name", "line_no", "line", "landed_at")
-
-
 def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     """A lines table stored as Parquet: ``file_name, line_no, line, landed_at``."""
     return spark.read.parquet(path)

@@ -15,5 +15,7 @@ def read_sections(spark: SparkSession, path: str) -> DataFrame:
 
     Its columns match the class export's names, so reports written for the
     parsed export accept it once their per-report null rules are applied.
+    Selecting the known columns makes a missing one fail at once, and extra
+    columns are never read.
     """
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*SECTION_COLUMNS)

@@ -123,3 +123,18 @@ def test_late_export_files_on_made_up_files(spark):
     got = [(r.file_name, r.semester, r.years_late, r.n_lines)
            for r in build_late_export_files(parsed).orderBy("file_name").collect()]
     assert got == [("old.csv", "Fall 1999", 13, 5), ("tie.csv", "Fall 2004", 3, 2)]
+
+
+def test_quarantine_is_stored_by_reason(spark, small_tables, tmp_path):
+    import os
+
+    out = str(tmp_path / "quarantine")
+    tagged = audits.tag_exam_lines(exam_lines(spark, small_tables))
+    audits.write_quarantine(tagged, out)
+    reasons = {name.split("=", 1)[1] for name in os.listdir(out) if name.startswith("reason=")}
+    summary = {r.reason: r.n_rows for r in audits.rejected_exam_rows(spark, small_tables).collect()}
+    assert reasons == set(summary) - {"kept"}
+    stored = spark.read.parquet(out)
+    assert stored.count() == sum(n for reason, n in summary.items() if reason != "kept")
+    assert rows_of(stored, ["file_name", "line_no", "reason"]) == \
+        rows_of(audits.quarantine_exam_lines(spark, small_tables), ["file_name", "line_no", "reason"])
