@@ -116,6 +116,10 @@ REPORTS: dict[str, Report] = {
                                        planning.BUILDING_SEMESTER_GROWTH_SQL),
     "rooms_free_on_date": Report(planning.rooms_free_on_date, ("room",),
                                  planning.ROOMS_FREE_ON_DATE_SQL),
+    "department_seat_fill": Report(planning.department_seat_fill, ("semester", "department"),
+                                   planning.DEPARTMENT_SEAT_FILL_SQL),
+    "course_offering_trend": Report(planning.course_offering_trend, ("course_code", "semester"),
+                                    planning.COURSE_OFFERING_TREND_SQL),
     "building_slot_utilization": Report(planning.building_slot_utilization,
                                         ("semester", "building", "weekday", "time_slot"),
                                         planning.BUILDING_SLOT_UTILIZATION_SQL),

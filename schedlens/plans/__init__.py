@@ -50,6 +50,8 @@ from schedlens.plans.loads import load_class_schedule, load_class_schedule_v1, l
 from schedlens.plans.planning import (
     building_semester_growth,
     building_slot_utilization,
+    course_offering_trend,
+    department_seat_fill,
     room_double_bookings,
     rooms_free_on_date,
     rooms_over_capacity,
@@ -68,7 +70,8 @@ __all__ = [
     "building_slot_utilization", "building_totals",
     "building_vacancy", "building_vacancy_extract", "busiest_lecture_slot",
     "busiest_lecture_slot_exact", "busiest_lecture_slot_extract", "course_demand",
-    "course_demand_extract", "course_totals", "department_year_totals",
+    "course_demand_extract", "course_offering_trend", "course_totals",
+    "department_seat_fill", "department_year_totals",
     "enrollment_report_lines", "exam_hall_conflicts", "exam_seat_overflows", "exam_slots_by_building", "exam_slots_by_building_exact",
     "export_file_audit", "hall_slot_counts", "late_export_files", "lecture_slot_counts", "load_class_schedule",
     "load_class_schedule_v1", "load_exam_schedule", "quarantine_class_lines",

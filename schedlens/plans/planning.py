@@ -10,6 +10,10 @@
   semester, weekday and hour band.
 - ``building_slot_utilization``: share of a building's rooms in use at each
   weekday and hour band of a semester.
+- ``department_seat_fill``: seats offered and filled per department and
+  semester.
+- ``course_offering_trend``: each course's enrollment per semester and its
+  change since the previous offering.
 
 All work on aggregated rows keyed by room or building, with one shuffle per
 aggregation and no joins; the only window is per building over its semesters
@@ -33,6 +37,7 @@ from schedlens.functions.calendar import (
 )
 from schedlens.functions.text import first_word, is_assigned_room
 from schedlens.operators.aggregates import seat_totals
+from schedlens.functions.measures import truncated_div
 from schedlens.operators.cleaning import drop_negative_counts, drop_zero_capacity, keep_non_null
 from schedlens.plans.inputs import section_rows
 from schedlens.operators.projections import clamp_enrollment, with_building
@@ -342,3 +347,92 @@ SELECT m.semester, m.building, m.weekday, m.time_slot,
        count(*) / t.rooms AS share_in_use
 FROM meetings m JOIN totals t USING (semester, building)
 GROUP BY m.semester, m.building, m.weekday, m.time_slot, t.rooms"""
+
+
+def build_department_seat_fill(sections: DataFrame) -> DataFrame:
+    """Seats offered and filled per semester and named department, with the
+    filled share as a whole percentage (truncated).
+
+    Sections need a semester, a named department and both counts, seats
+    offered, and no negative count; enrollment is capped at capacity so an
+    overbooked section cannot hide empty seats elsewhere. One aggregation,
+    with a partial step before its shuffle.
+    """
+    usable = (sections
+              .transform(keep_non_null, ("semester", "department", "enrolled", "capacity"))
+              .where(F.col("department") != F.lit(""))
+              .transform(drop_zero_capacity)
+              .transform(drop_negative_counts)
+              .transform(clamp_enrollment))
+    totals = usable.groupBy("semester", "department").agg(
+        F.count(F.lit(1)).alias("n_sections"),
+        F.sum(F.col("capacity").cast("long")).alias("seats_offered"),
+        F.sum(F.col("enrolled").cast("long")).alias("seats_filled"))
+    return totals.withColumn(
+        "fill_percent", truncated_div(F.col("seats_filled") * 100, F.col("seats_offered")).cast("int"))
+
+
+def department_seat_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of offered seats filled per department and semester."""
+    return build_department_seat_fill(section_rows(spark, tables_dir))
+
+
+def build_course_offering_trend(sections: DataFrame) -> DataFrame:
+    """Enrollment and capacity of each course per semester, with the change
+    in enrollment from the course's previous offering.
+
+    A course is its course code; semesters must be written exactly
+    ``<Term> <yyyy>`` and are ordered by year, then Winter, Spring, Summer,
+    Fall. Sections need both counts and seats offered. The window runs per
+    course over one row per semester it was offered, never over sections.
+    """
+    term_pattern = r"^(" + "|".join(TERM_ORDER) + r") [0-9]{4}\z"
+    usable = (sections
+              .transform(keep_non_null, ("semester", "enrolled", "capacity"))
+              .where(F.col("semester").rlike(term_pattern))
+              .transform(drop_zero_capacity))
+    offerings = usable.groupBy("course_code", "semester").agg(
+        F.count(F.lit(1)).alias("n_sections"),
+        F.sum(F.col("enrolled").cast("long")).alias("total_enrolled"),
+        F.sum(F.col("capacity").cast("long")).alias("total_capacity"))
+    w = Window.partitionBy("course_code").orderBy(
+        F.substring("semester", -4, 4).cast("int"), term_rank(F.substring_index("semester", " ", 1)))
+    return offerings.select(
+        "course_code", "semester", "n_sections", "total_enrolled", "total_capacity",
+        F.lag("semester").over(w).alias("previous_semester"),
+        (F.col("total_enrolled") - F.lag("total_enrolled").over(w)).alias("enrollment_change"))
+
+
+def course_offering_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each course's enrollment per semester and its change since the last offering."""
+    return build_course_offering_trend(section_rows(spark, tables_dir))
+
+
+DEPARTMENT_SEAT_FILL_SQL = """
+SELECT semester, department, CAST(count(*) AS BIGINT) AS n_sections,
+       CAST(sum(capacity) AS BIGINT) AS seats_offered,
+       CAST(sum(least(enrolled, capacity)) AS BIGINT) AS seats_filled,
+       CAST(sum(least(enrolled, capacity)) * 100 // sum(capacity) AS INTEGER) AS fill_percent
+FROM sections
+WHERE semester IS NOT NULL AND department IS NOT NULL AND enrolled IS NOT NULL
+  AND capacity IS NOT NULL AND department <> '' AND capacity <> 0 AND enrolled >= 0 AND capacity >= 0
+GROUP BY semester, department"""
+
+COURSE_OFFERING_TREND_SQL = """
+WITH offerings AS (
+  SELECT course_code, semester, CAST(count(*) AS BIGINT) AS n_sections,
+         CAST(sum(enrolled) AS BIGINT) AS total_enrolled,
+         CAST(sum(capacity) AS BIGINT) AS total_capacity,
+         CAST(right(semester, 4) AS INTEGER) AS yr,
+         CASE split_part(semester, ' ', 1) WHEN 'Winter' THEN 0 WHEN 'Spring' THEN 1
+              WHEN 'Summer' THEN 2 ELSE 3 END AS term
+  FROM sections
+  WHERE semester IS NOT NULL AND enrolled IS NOT NULL AND capacity IS NOT NULL AND capacity <> 0
+    AND regexp_full_match(semester, '(Winter|Spring|Summer|Fall) [0-9]{4}')
+  GROUP BY course_code, semester
+)
+SELECT course_code, semester, n_sections, total_enrolled, total_capacity,
+       lag(semester) OVER w AS previous_semester,
+       total_enrolled - lag(total_enrolled) OVER w AS enrollment_change
+FROM offerings
+WINDOW w AS (PARTITION BY course_code ORDER BY yr, term)"""

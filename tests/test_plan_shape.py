@@ -37,6 +37,8 @@ EXCHANGES = {
     "reexported_class_lines": 2,
     "exam_hall_conflicts": 3,
     "building_slot_utilization": 3,
+    "department_seat_fill": 1,
+    "course_offering_trend": 2,
     "load_class_schedule": 0,
     "quarantined_class_lines": 0,
 }

@@ -175,3 +175,58 @@ def test_building_slot_utilization_brute_force(spark):
     expected = sorted(((s, b, w, t, len(r), len(rooms[(s, b)]), len(r) / len(rooms[(s, b)]))
                        for (s, b, w, t), r in in_use.items()), key=repr)
     assert rows_of(build_building_slot_utilization(df)) == expected
+
+
+DEPT_SCHEMA = "course_code string, semester string, department string, enrolled int, capacity int"
+
+# Made-up extract rows: an exact repeat, overbooking, nulls, zero and negative
+# counts, an empty department and malformed semesters.
+DEPT_ROWS = [
+    ("BIO 1", "Fall 2025", "BIO", 30, 40),
+    ("BIO 1", "Fall 2025", "BIO", 30, 40),
+    ("BIO 2", "Fall 2025", "BIO", 50, 40),
+    ("BIO 1", "Spring 2026", "BIO", 20, 40),
+    ("BIO 1", "Winter 2026", "BIO", 5, 10),
+    ("GEO 1", "Fall 2025", "GEO", None, 40),
+    ("GEO 1", "Fall 2025", "GEO", 10, 0),
+    ("GEO 1", "Fall 2025", "GEO", -1, 10),
+    ("GEO 1", "Fall 2025", "", 10, 10),
+    ("GEO 1", "FALL 2025", "GEO", 10, 20),
+    ("GEO 1", "Fall 2025 ", "GEO", 7, 20),
+    ("GEO 1", None, "GEO", 7, 20),
+]
+
+
+def test_department_seat_fill_brute_force(spark):
+    from schedlens.plans.planning import build_department_seat_fill
+    totals = {}
+    for _, sem, dept, enr, cap in DEPT_ROWS:
+        if None in (sem, dept, enr, cap) or dept == "" or cap == 0 or enr < 0 or cap < 0:
+            continue
+        n, offered, filled = totals.get((sem, dept), (0, 0, 0))
+        totals[(sem, dept)] = (n + 1, offered + cap, filled + min(enr, cap))
+    expected = sorted(((s, d, n, o, f, f * 100 // o) for (s, d), (n, o, f) in totals.items()), key=repr)
+    got = rows_of(build_department_seat_fill(spark.createDataFrame(DEPT_ROWS, DEPT_SCHEMA)))
+    assert got == expected
+    assert ("Fall 2025", "BIO", 3, 120, 100, 83) in got
+
+
+def test_course_offering_trend_brute_force(spark):
+    from schedlens.plans.planning import build_course_offering_trend
+    offerings = {}
+    for course, sem, _, enr, cap in DEPT_ROWS:
+        if None in (sem, enr, cap) or cap == 0 or not re.fullmatch(r"(Winter|Spring|Summer|Fall) [0-9]{4}", sem):
+            continue
+        n, e, c = offerings.get((course, sem), (0, 0, 0))
+        offerings[(course, sem)] = (n + 1, e + enr, c + cap)
+    expected = []
+    for course in {c for c, _ in offerings}:
+        previous = None
+        for sem in sorted((s for c, s in offerings if c == course), key=_term_key):
+            n, e, c = offerings[(course, sem)]
+            expected.append((course, sem, n, e, c, previous and previous[0],
+                             None if previous is None else e - previous[1]))
+            previous = (sem, e)
+    got = rows_of(build_course_offering_trend(spark.createDataFrame(DEPT_ROWS, DEPT_SCHEMA)))
+    assert got == sorted(expected, key=repr)
+    assert ("BIO 1", "Spring 2026", 1, 20, 40, "Winter 2026", 15) in got
