@@ -19,8 +19,8 @@ from schedlens.functions.text import (
     trim_control,
 )
 from schedlens.operators.cleaning import first_failed_rule, is_exam_header, rejected_row_summary
+from schedlens.plans.export_lines_sql import CLASS_ROWS_CTE, EXAM_ROWS_CTE, LEGACY_ROWS_CTE, TRIM_CONTROL
 from schedlens.plans.inputs import class_lines, exam_lines, legacy_lines, section_rows
-from schedlens.plans.sql_parsing import CLASS_ROWS_CTE, EXAM_ROWS_CTE, LEGACY_ROWS_CTE, TRIM_CONTROL
 from schedlens.sources.exports import parse_export
 from schedlens.sources.layouts import CLASS_SCHEDULE, CLASS_SCHEDULE_V1, EXAM_SCHEDULE
 

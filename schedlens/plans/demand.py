@@ -18,8 +18,8 @@ from schedlens.operators.cleaning import (
     keep_valid_counts,
 )
 from schedlens.operators.projections import with_course_averages, with_demand
+from schedlens.plans.export_lines_sql import CLASS_ROWS_CTE, DEMAND_CASE
 from schedlens.plans.inputs import class_rows, section_rows
-from schedlens.plans.sql_parsing import CLASS_ROWS_CTE, DEMAND_CASE
 from schedlens.sources.layouts import CLASS_SCHEDULE
 
 DEMAND_COLUMNS = ("course_name", "department", "avg_enrolled", "avg_capacity", "demand")

@@ -13,8 +13,8 @@ from schedlens.operators.aggregates import department_year_totals as aggregate_d
 from schedlens.operators.cleaning import keep_active_departments, keep_field_count, keep_non_null, keep_valid_counts
 from schedlens.operators.projections import with_year, with_year_start
 from schedlens.operators.ranking import argmax_per_group
+from schedlens.plans.export_lines_sql import CLASS_ROWS_CTE
 from schedlens.plans.inputs import class_rows, section_rows
-from schedlens.plans.sql_parsing import CLASS_ROWS_CTE
 from schedlens.sources.layouts import CLASS_SCHEDULE
 
 

@@ -19,8 +19,8 @@ from schedlens.operators.cleaning import (
     keep_valid_counts,
 )
 from schedlens.operators.projections import with_building, with_building_semester_label
+from schedlens.plans.export_lines_sql import INSIDE_BUILDING_PLACEHOLDER, LEGACY_ROWS_CTE
 from schedlens.plans.inputs import legacy_rows, section_rows
-from schedlens.plans.sql_parsing import INSIDE_BUILDING_PLACEHOLDER, LEGACY_ROWS_CTE
 from schedlens.sources.layouts import CLASS_SCHEDULE_V1
 
 

@@ -24,8 +24,8 @@ from schedlens.operators.cleaning import (
 from schedlens.operators.projections import trim_exam_fields, with_building
 from schedlens.operators.ranking import argmax_per_group
 from schedlens.functions.text import is_assigned_room
+from schedlens.plans.export_lines_sql import ACCEPTED_EXAMS_CTE, EXAM_ROWS_CTE, EXAM_SPLIT, TRIM_CONTROL
 from schedlens.plans.inputs import exam_lines, exam_rows, section_rows
-from schedlens.plans.sql_parsing import ACCEPTED_EXAMS_CTE, EXAM_ROWS_CTE, EXAM_SPLIT, TRIM_CONTROL
 from schedlens.sources.exports import parse_export
 from schedlens.sources.layouts import EXAM_SCHEDULE, EXAM_SESSIONS
 

@@ -21,8 +21,8 @@ from schedlens.operators.cleaning import (
     keep_non_null,
 )
 from schedlens.operators.ranking import argmax_per_group, argmin_per_group
+from schedlens.plans.export_lines_sql import CLASS_ROWS_CTE, INSIDE_SCHEDULE_PLACEHOLDER, WEEKDAY_CASE
 from schedlens.plans.inputs import class_rows, section_rows
-from schedlens.plans.sql_parsing import CLASS_ROWS_CTE, INSIDE_SCHEDULE_PLACEHOLDER, WEEKDAY_CASE
 from schedlens.sources.layouts import CLASS_SCHEDULE
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from schedlens.plans.export_lines_sql import CLASS_ROWS_CTE, EXAM_ROWS_CTE, LEGACY_ROWS_CTE
 from schedlens.plans.inputs import class_lines, exam_lines, legacy_lines
-from schedlens.plans.sql_parsing import CLASS_ROWS_CTE, EXAM_ROWS_CTE, LEGACY_ROWS_CTE
 from schedlens.sources.exports import parse_export
 from schedlens.sources.layouts import CLASS_SCHEDULE, CLASS_SCHEDULE_V1, EXAM_SCHEDULE
 

@@ -28,8 +28,8 @@ from schedlens.operators.projections import (
     with_percent_vacant,
     with_vacancy_label,
 )
+from schedlens.plans.export_lines_sql import ASSIGNED_ROOM, CLASS_ROWS_CTE
 from schedlens.plans.inputs import class_rows, section_rows
-from schedlens.plans.sql_parsing import ASSIGNED_ROOM, CLASS_ROWS_CTE
 from schedlens.sources.layouts import CLASS_SCHEDULE
 
 
