@@ -1,9 +1,10 @@
-"""Exam counts per hall or building and start time, and each building's top slot.
+"""Exam reports: counts per hall or building and start time, each building's
+top slot, hall conflicts and halls too small for their exams.
 
-Plan: scan -> split -> filter headers -> trim -> filter -> partial count ->
-one exchange on (building, start_time) -> final count. Buildings are counted
-straight from exam rows (the hall level is its own table), so the building
-report needs a single shuffle.
+Plan of the counts: scan -> split -> filter headers -> trim -> filter ->
+partial count -> one exchange on (building, start_time) -> final count.
+Buildings are counted straight from exam rows (the hall level is its own
+table), so the building report needs a single shuffle.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schedlens.functions.text import trim_control
+from schedlens.functions.text import is_assigned_room, trim_control
 from schedlens.operators.aggregates import building_slot_counts, hall_slot_counts as aggregate_halls
 from schedlens.operators.cleaning import (
     EXACT,
@@ -23,7 +24,6 @@ from schedlens.operators.cleaning import (
 )
 from schedlens.operators.projections import trim_exam_fields, with_building
 from schedlens.operators.ranking import argmax_per_group
-from schedlens.functions.text import is_assigned_room
 from schedlens.plans.export_lines_sql import ACCEPTED_EXAMS_CTE, EXAM_ROWS_CTE, EXAM_SPLIT, TRIM_CONTROL
 from schedlens.plans.inputs import exam_lines, exam_rows, section_rows
 from schedlens.sources.exports import parse_export
