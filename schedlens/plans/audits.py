@@ -1,10 +1,12 @@
-"""Rejected-row audits and quarantine of the exports and the extract.
-
-Each audit tags every row with the first acceptance rule it fails (or
-``kept``), so the kept and quarantined rows add up to the input. The summary
-is a grouped count over a handful of reasons: partial aggregation collapses
-it to a few rows per task before the shuffle. The quarantine is the tagged
-rows themselves, a narrow filter written out without any shuffle.
+"""Audits of the exports and the extract: rejected rows, quarantine, files.
+
+Each rejected-row audit tags every row with the first acceptance rule it
+fails (or ``kept``), so the kept and quarantined rows add up to the input.
+The summary is a grouped count over a handful of reasons: partial
+aggregation collapses it to a few rows per task before the shuffle. The
+quarantine is the tagged rows themselves, a narrow filter written out
+without any shuffle. The file audits (per-file acceptance, re-exported
+lines, late deliveries) group by file or line with partial aggregation.
 """
 
 from __future__ import annotations

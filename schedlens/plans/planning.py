@@ -15,9 +15,9 @@
 - ``course_offering_trend``: each course's enrollment per semester and its
   change since the previous offering.
 
-All work on aggregated rows keyed by room or building, with one shuffle per
-aggregation and no joins; the only window is per building over its semesters
-(bounded by the number of semesters, not rows).
+All work on aggregated rows, with one shuffle per aggregation and no joins.
+Windows run only over aggregated rows and are bounded by the catalog: a
+building's semesters, a course's offerings, a building's hour bands.
 """
 
 from __future__ import annotations
@@ -35,12 +35,12 @@ from schedlens.functions.calendar import (
     term_rank,
     weekday_letter_of_date,
 )
+from schedlens.functions.measures import truncated_div
 from schedlens.functions.text import first_word, is_assigned_room
 from schedlens.operators.aggregates import seat_totals
-from schedlens.functions.measures import truncated_div
 from schedlens.operators.cleaning import drop_negative_counts, drop_zero_capacity, keep_non_null
-from schedlens.plans.inputs import section_rows
 from schedlens.operators.projections import clamp_enrollment, with_building
+from schedlens.plans.inputs import section_rows
 
 # Defaults of the over-capacity lookup: Tuesday 10 AM in Fall 2026, 50 seats.
 DEFAULT_SEMESTER = "Fall 2026"
