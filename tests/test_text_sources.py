@@ -111,3 +111,12 @@ def test_command_line_runs_a_stream_once(spark, tmp_path):
     assert main(["stream", "exam_slots_by_building", "--landing", str(landing), "--format", "text",
                  "--result", result, "--checkpoint", checkpoint, "--once"]) == 0
     assert rows_of(current_exam_slots(spark, result)) == [("Oak", "07:30", 2)]
+
+
+def test_session_settings_and_show(spark, small_tables, capsys):
+    from schedlens.session import RECOMMENDED_CONF, build_session
+    session = build_session(shuffle_partitions=8)
+    assert session.conf.get("spark.sql.adaptive.enabled") == RECOMMENDED_CONF["spark.sql.adaptive.enabled"]
+    assert main(["show", "vacancy_report_lines", "--tables", small_tables, "--rows", "3"]) == 0
+    out = capsys.readouterr().out
+    assert "building" in out and "%" in out
