@@ -90,6 +90,10 @@ REPORTS: dict[str, Report] = {
     "exam_seat_overflows": Report(exams.exam_seat_overflows,
                                   ("hall", "exam_date", "start_time", "course", "section"),
                                   exams.EXAM_SEAT_OVERFLOWS_SQL),
+    "proctor_exam_load": Report(exams.proctor_exam_load, ("term", "proctor"),
+                                exams.PROCTOR_EXAM_LOAD_SQL),
+    "campus_exam_slots": Report(exams.campus_exam_slots, ("campus", "start_time"),
+                                exams.CAMPUS_EXAM_SLOTS_SQL),
     "top_exam_slot_per_building": Report(exams.top_exam_slot_per_building, ("building",),
                                          exams.TOP_EXAM_SLOT_PER_BUILDING_SQL),
     "load_class_schedule": Report(loads.load_class_schedule, ("file_name", "line_no"),

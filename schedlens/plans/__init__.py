@@ -32,11 +32,13 @@ from schedlens.plans.enrollment import (
     enrollment_report_lines,
 )
 from schedlens.plans.exams import (
+    campus_exam_slots,
     exam_hall_conflicts,
     exam_seat_overflows,
     exam_slots_by_building,
     exam_slots_by_building_exact,
     hall_slot_counts,
+    proctor_exam_load,
     top_exam_slot_per_building,
 )
 from schedlens.plans.lectures import (
@@ -68,13 +70,13 @@ __all__ = [
     "building_semester_enrollment", "building_semester_enrollment_exact",
     "building_semester_enrollment_extract", "building_semester_growth",
     "building_slot_utilization", "building_totals",
-    "building_vacancy", "building_vacancy_extract", "busiest_lecture_slot",
+    "building_vacancy", "building_vacancy_extract", "busiest_lecture_slot", "campus_exam_slots",
     "busiest_lecture_slot_exact", "busiest_lecture_slot_extract", "course_demand",
     "course_demand_extract", "course_offering_trend", "course_totals",
     "department_seat_fill", "department_year_totals",
     "enrollment_report_lines", "exam_hall_conflicts", "exam_seat_overflows", "exam_slots_by_building", "exam_slots_by_building_exact",
     "export_file_audit", "hall_slot_counts", "late_export_files", "lecture_slot_counts", "load_class_schedule",
-    "load_class_schedule_v1", "load_exam_schedule", "quarantine_class_lines",
+    "load_class_schedule_v1", "load_exam_schedule", "proctor_exam_load", "quarantine_class_lines",
     "quarantine_exam_lines", "quarantine_extract_rows", "quarantine_legacy_lines",
     "quietest_lecture_slot", "reexported_class_lines", "rejected_class_rows", "rejected_exam_rows",
     "rejected_extract_rows", "rejected_legacy_rows", "room_double_bookings", "room_totals", "rooms_free_on_date",

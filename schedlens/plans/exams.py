@@ -138,6 +138,54 @@ def exam_seat_overflows(spark: SparkSession, tables_dir: str) -> DataFrame:
         parse_export(exam_lines(spark, tables_dir), EXAM_SESSIONS), section_rows(spark, tables_dir))
 
 
+def build_proctor_exam_load(sessions: DataFrame) -> DataFrame:
+    """Exams per term and proctor: sessions, exam days and the busiest day.
+
+    ``sessions`` is the exam export parsed with course, section, date and
+    proctor; accepted exam lines are those of the exam slot report that name a
+    proctor (trimmed of characters U+0000 to U+0020, not empty). Repeated
+    lines are copies, so sessions (date, start time, hall, course, section)
+    count once. Three staged aggregations, each partial before its shuffle:
+    sessions, then exams per proctor and day, then per proctor.
+    """
+    kept = (accepted_exams(sessions, extra=("term", "course", "section", "exam_date", "proctor"))
+            .withColumn("proctor", trim_control(F.col("proctor")))
+            .withColumn("exam_date", trim_control(F.col("exam_date")))
+            .where(F.col("proctor").isNotNull() & (F.col("proctor") != F.lit(""))))
+    distinct_sessions = kept.select("term", "proctor", "exam_date", "start_time", "hall",
+                                    "course", "section").distinct()
+    per_day = distinct_sessions.groupBy("term", "proctor", "exam_date").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_day.groupBy("term", "proctor").agg(
+        F.sum("n").alias("n_exams"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.max("n").alias("busiest_day_exams"))
+
+
+def proctor_exam_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many exams each proctor invigilates per term, and on how many days."""
+    return build_proctor_exam_load(parse_export(exam_lines(spark, tables_dir), EXAM_SESSIONS))
+
+
+def build_campus_exam_slots(sessions: DataFrame) -> DataFrame:
+    """Exam lines per campus and start time, for staffing each campus.
+
+    Accepted exam lines are those of the exam slot report; the campus is
+    trimmed of characters U+0000 to U+0020, and lines too short to name one
+    are left out (an empty campus is its own group). Repeated lines count,
+    as in the slot report.
+    """
+    kept = (accepted_exams(sessions, extra=("campus",))
+            .withColumn("campus", trim_control(F.col("campus")))
+            .where(F.col("campus").isNotNull()))
+    return kept.groupBy("campus", "start_time").agg(F.count(F.lit(1)).alias("exam_count"))
+
+
+def campus_exam_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exams per campus and start time."""
+    return build_campus_exam_slots(parse_export(exam_lines(spark, tables_dir), EXAM_SESSIONS))
+
+
 def _accepted(hall_test: str) -> str:
     return f"""WITH {EXAM_ROWS_CTE},
 {ACCEPTED_EXAMS_CTE},
@@ -212,3 +260,34 @@ WITH sessions AS (
 SELECT hall, exam_date, start_time, course, section, seats, hall_capacity
 FROM exams JOIN rooms USING (hall)
 WHERE seats > hall_capacity"""
+
+_SESSION_FIELDS = f"""
+  SELECT f[1] AS term, f[2] AS course, f[3] AS section,
+         {TRIM_CONTROL.format('f[5]')} AS hall, {TRIM_CONTROL.format('f[6]')} AS exam_date,
+         {TRIM_CONTROL.format('f[8]')} AS start_time, {TRIM_CONTROL.format('f[10]')} AS proctor,
+         {TRIM_CONTROL.format('f[12]')} AS campus, len(f) AS n_fields
+  FROM (SELECT {EXAM_SPLIT} AS f FROM exam_lines)"""
+
+_KEPT_SESSIONS = """n_fields BETWEEN 8 AND 13
+    AND NOT (term = '' OR contains(term, 'TERM') OR contains(term, '----'))
+    AND NOT contains('Arr Arr', hall) AND start_time <> ''"""
+
+PROCTOR_EXAM_LOAD_SQL = f"""
+WITH sessions AS ({_SESSION_FIELDS}
+), per_day AS (
+  SELECT term, proctor, exam_date,
+         count(DISTINCT (exam_date, start_time, hall, course, section)) AS n
+  FROM sessions
+  WHERE {_KEPT_SESSIONS} AND proctor IS NOT NULL AND proctor <> ''
+  GROUP BY term, proctor, exam_date
+)
+SELECT term, proctor, CAST(sum(n) AS BIGINT) AS n_exams, CAST(count(*) AS BIGINT) AS n_days,
+       CAST(max(n) AS BIGINT) AS busiest_day_exams
+FROM per_day GROUP BY term, proctor"""
+
+CAMPUS_EXAM_SLOTS_SQL = f"""
+WITH sessions AS ({_SESSION_FIELDS})
+SELECT campus, start_time, CAST(count(*) AS BIGINT) AS exam_count
+FROM sessions
+WHERE {_KEPT_SESSIONS} AND campus IS NOT NULL
+GROUP BY campus, start_time"""

@@ -56,12 +56,13 @@ EXAM_SCHEDULE = ExportLayout(
 )
 
 # The exam export with the fields that identify an exam session: term, course,
-# section, hall, date (MM/DD/YYYY) and start time, plus its seat count.
+# section, hall, date (MM/DD/YYYY) and start time, plus its proctor, seat count
+# and campus.
 EXAM_SESSIONS = ExportLayout(
     name="exam_sessions",
     delimiter="\t",
     width=13,
     text_fields={"term": 0, "course": 1, "section": 2, "hall": 4, "exam_date": 5,
-                 "start_time": 7},
+                 "start_time": 7, "proctor": 9, "campus": 11},
     count_fields={"seats": 10},
 )

@@ -39,6 +39,8 @@ EXCHANGES = {
     "building_slot_utilization": 3,
     "department_seat_fill": 1,
     "course_offering_trend": 2,
+    "proctor_exam_load": 3,
+    "campus_exam_slots": 1,
     "load_class_schedule": 0,
     "quarantined_class_lines": 0,
 }

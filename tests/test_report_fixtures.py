@@ -213,3 +213,25 @@ def test_exam_seat_overflows(spark):
         "room string, capacity int")
     got = rows_of(build_exam_seat_overflows(parsed, sections))
     assert got == [("Oak 1", "12/01/2030", "09:00", "BIO 1", "1", 120, 100)]
+
+
+def test_proctor_load_and_campus_slots(spark):
+    from schedlens.plans.exams import build_campus_exam_slots, build_proctor_exam_load
+    from schedlens.sources.layouts import EXAM_SESSIONS
+    rows = [
+        "TERM|COURSE|SECTION|TITLE|HALL|DATE|DAY|START|END|PROCTOR|SEATS|CAMPUS|NOTE",
+        "20309|BIO 1|1|t|Oak 1|12/01/2030|Mon|09:00|11:00|P 1|30|North|",
+        "20309|BIO 1|1|t|Oak 1|12/01/2030|Mon|09:00|11:00| P 1 |30|North|",
+        "20309|GEO 2|1|t|Oak 2|12/01/2030|Mon|13:00|15:00|P 1|30|South|x",
+        "20309|CHM 3|1|t|Oak 2|12/02/2030|Tue|09:00|11:00|P 1|30| North|x",
+        "20309|PHY 4|1|t|Oak 3|12/02/2030|Tue|09:00|11:00||30||x",
+        "20309|MAT 5|1|t|Arr Arr|12/02/2030|Tue|09:00|11:00|P 2|30|North|x",
+        "20309|ART 6|1|t|Oak 4|12/02/2030|Tue|09:00",
+        "20299|BIO 1|1|t|Oak 1|06/01/2029|Mon|09:00|11:00|P 1|30|North|",
+    ]
+    # Made-up exam export: a padded repeat, an empty proctor and campus, an
+    # unassigned hall, a short line and another term.
+    parsed = parse_export(lines_df(spark, [r.replace("|", "\t") for r in rows]), EXAM_SESSIONS)
+    assert rows_of(build_proctor_exam_load(parsed)) == [("20299", "P 1", 1, 1, 1), ("20309", "P 1", 3, 2, 2)]
+    assert rows_of(build_campus_exam_slots(parsed)) == [
+        ("", "09:00", 1), ("North", "09:00", 4), ("South", "13:00", 1)]
