@@ -274,7 +274,7 @@ def build_late_export_files(parsed: DataFrame, min_years_late: int = DEFAULT_MIN
     (``<Term> <yyyy>`` with the most lines; ties go to the smallest in binary
     order), since re-exported lines of other semesters also occur in files;
     files without one are left out. The landing year (of the file's first
-    line) is taken in the session time zone.
+    line) is its year in UTC, whatever the session time zone.
 
     Lines are first counted per file and semester (partial aggregation before
     the shuffle), then a window per file picks the semester; it only sees one
@@ -291,8 +291,9 @@ def build_late_export_files(parsed: DataFrame, min_years_late: int = DEFAULT_MIN
         F.sum("n").over(w).alias("n_lines"),
         F.min("first_landed_at").over(w).alias("landed_at"))
     files = ranked.where((F.col("_rank") == 1) & F.col("file_semester").isNotNull())
+    landed_year_utc = F.year(F.to_utc_timestamp(F.col("landed_at"), F.current_timezone()))
     late = files.withColumn(
-        "years_late", F.year("landed_at") - F.substring("file_semester", -4, 4).cast("int"))
+        "years_late", landed_year_utc - F.substring("file_semester", -4, 4).cast("int"))
     return late.where(F.col("years_late") >= F.lit(min_years_late)).select(
         "file_name", F.col("file_semester").alias("semester"), "landed_at", "years_late", "n_lines")
 
@@ -320,8 +321,10 @@ per_semester AS (
   FROM per_semester
 )
 SELECT file_name, file_semester AS semester, landed_at,
-       CAST(year(landed_at) - CAST(right(file_semester, 4) AS INTEGER) AS INTEGER) AS years_late,
+       CAST(year(timezone('UTC', landed_at)) - CAST(right(file_semester, 4) AS INTEGER) AS INTEGER)
+         AS years_late,
        n_lines
 FROM ranked
 WHERE rn = 1 AND file_semester IS NOT NULL
-  AND year(landed_at) - CAST(right(file_semester, 4) AS INTEGER) >= {DEFAULT_MIN_YEARS_LATE}"""
+  AND year(timezone('UTC', landed_at)) - CAST(right(file_semester, 4) AS INTEGER)
+      >= {DEFAULT_MIN_YEARS_LATE}"""
