@@ -30,6 +30,7 @@ STREAMS = {
     "lecture_slot_counts": stream_jobs.start_lecture_slot_counts,
     "exam_slots_by_building": stream_jobs.start_exam_slots,
     "course_demand": stream_jobs.start_course_demand,
+    "building_vacancy": stream_jobs.start_building_vacancy,
 }
 
 

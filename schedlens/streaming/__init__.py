@@ -1,9 +1,11 @@
 """Incremental versions of the reports over export files as they land."""
 
 from schedlens.streaming.jobs import (
+    current_building_vacancy,
     current_course_demand,
     current_exam_slots,
     current_lecture_slot_counts,
+    start_building_vacancy,
     start_course_demand,
     start_exam_slots,
     start_lecture_slot_counts,
@@ -12,8 +14,8 @@ from schedlens.streaming.landing import LINES_SCHEMA, landed_lines
 from schedlens.streaming.snapshots import current_snapshot, snapshot_path, start_snapshot_stream
 
 __all__ = [
-    "LINES_SCHEMA", "current_course_demand", "current_exam_slots",
+    "LINES_SCHEMA", "current_building_vacancy", "current_course_demand", "current_exam_slots",
     "current_lecture_slot_counts", "current_snapshot", "landed_lines", "snapshot_path",
-    "start_course_demand", "start_exam_slots", "start_lecture_slot_counts",
+    "start_building_vacancy", "start_course_demand", "start_exam_slots", "start_lecture_slot_counts",
     "start_snapshot_stream",
 ]

@@ -16,10 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from schedlens.operators.aggregates import building_slot_counts, course_totals, lecture_slot_counts
+from schedlens.operators.aggregates import (
+    building_slot_counts,
+    building_totals,
+    course_totals,
+    lecture_slot_counts,
+)
 from schedlens.plans.demand import accepted_course_sections, build_course_demand
 from schedlens.plans.exams import accepted_exams
 from schedlens.plans.lectures import accepted_class_lectures
+from schedlens.plans.vacancy import accepted_room_usage, build_building_vacancy
 from schedlens.sources.exports import parse_export
 from schedlens.sources.layouts import CLASS_SCHEDULE, EXAM_SCHEDULE
 from schedlens.streaming.landing import landed_lines
@@ -41,6 +47,11 @@ def course_total_updates(lines: DataFrame) -> DataFrame:
     return course_totals(accepted_course_sections(parse_export(lines, CLASS_SCHEDULE)))
 
 
+def building_seat_updates(lines: DataFrame) -> DataFrame:
+    """Running seats filled (capped) and offered per building."""
+    return building_totals(accepted_room_usage(parse_export(lines, CLASS_SCHEDULE)))
+
+
 def start_lecture_slot_counts(spark: SparkSession, landing_dir: str, result_dir: str,
                               checkpoint_dir: str, fmt: str = "parquet",
                               max_files_per_trigger: int | None = None,
@@ -76,6 +87,19 @@ def start_course_demand(spark: SparkSession, landing_dir: str, result_dir: str,
                                  processing_time=processing_time)
 
 
+def start_building_vacancy(spark: SparkSession, landing_dir: str, result_dir: str,
+                           checkpoint_dir: str, fmt: str = "parquet",
+                           max_files_per_trigger: int | None = None,
+                           available_now: bool = True,
+                           processing_time: str | None = None) -> StreamingQuery:
+    """Keep each building's share of empty seats current: seat sums are the
+    state, and every batch recomputes the percentages from them."""
+    lines = landed_lines(spark, landing_dir, fmt, max_files_per_trigger)
+    return start_snapshot_stream(building_seat_updates(lines), result_dir, checkpoint_dir,
+                                 finish=build_building_vacancy, available_now=available_now,
+                                 processing_time=processing_time)
+
+
 def current_lecture_slot_counts(spark: SparkSession, result_dir: str) -> DataFrame:
     """Newest lecture counts."""
     return current_snapshot(spark, result_dir).select(
@@ -91,3 +115,8 @@ def current_course_demand(spark: SparkSession, result_dir: str) -> DataFrame:
     """Newest course demand labels."""
     return current_snapshot(spark, result_dir).select(
         "course_name", "department", "avg_enrolled", "avg_capacity", "demand")
+
+
+def current_building_vacancy(spark: SparkSession, result_dir: str) -> DataFrame:
+    """Newest share of empty seats per building."""
+    return current_snapshot(spark, result_dir).select("building", "percent_vacant")

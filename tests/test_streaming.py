@@ -10,10 +10,14 @@ from schedlens.plans.exams import accepted_exams
 from schedlens.plans.lectures import accepted_class_lectures
 from schedlens.sources.exports import parse_export
 from schedlens.sources.layouts import CLASS_SCHEDULE, EXAM_SCHEDULE
+from schedlens.operators.aggregates import building_totals
+from schedlens.plans.vacancy import accepted_room_usage, build_building_vacancy
 from schedlens.streaming import (
+    current_building_vacancy,
     current_course_demand,
     current_exam_slots,
     current_lecture_slot_counts,
+    start_building_vacancy,
     start_course_demand,
     start_exam_slots,
     start_lecture_slot_counts,
@@ -57,6 +61,9 @@ def test_class_streams_match_batch_after_late_file(spark, tmp_path):
         (start_course_demand, current_course_demand,
          lambda df: build_course_demand(course_totals(accepted_course_sections(
              parse_export(df, CLASS_SCHEDULE))))),
+        (start_building_vacancy, current_building_vacancy,
+         lambda df: build_building_vacancy(building_totals(accepted_room_usage(
+             parse_export(df, CLASS_SCHEDULE))))),
     ]
     _lines(spark, *first, (2030, 9, 1)).write.parquet(landing)
     for i, (start, _, _) in enumerate(jobs):
