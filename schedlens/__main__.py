@@ -72,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         for name in sorted(REPORTS):
             doc = (REPORTS[name].query.__doc__ or "").strip().splitlines()
-            print(f"{name}\t{doc[0] if doc else ''}")
+            streamable = " (also as a stream)" if name in STREAMS else ""
+            print(f"{name}\t{doc[0] if doc else ''}{streamable}")
         return 0
 
     spark = build_session(master=args.master)
