@@ -120,6 +120,8 @@ REPORTS: dict[str, Report] = {
                                        planning.BUILDING_SEMESTER_GROWTH_SQL),
     "rooms_free_on_date": Report(planning.rooms_free_on_date, ("room",),
                                  planning.ROOMS_FREE_ON_DATE_SQL),
+    "overbooked_sections": Report(planning.overbooked_sections, ("semester", "department"),
+                                  planning.OVERBOOKED_SECTIONS_SQL),
     "department_seat_fill": Report(planning.department_seat_fill, ("semester", "department"),
                                    planning.DEPARTMENT_SEAT_FILL_SQL),
     "course_offering_trend": Report(planning.course_offering_trend, ("course_code", "semester"),

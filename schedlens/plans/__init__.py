@@ -54,6 +54,7 @@ from schedlens.plans.planning import (
     building_slot_utilization,
     course_offering_trend,
     department_seat_fill,
+    overbooked_sections,
     room_double_bookings,
     rooms_free_on_date,
     rooms_over_capacity,
@@ -76,7 +77,7 @@ __all__ = [
     "department_seat_fill", "department_year_totals",
     "enrollment_report_lines", "exam_hall_conflicts", "exam_seat_overflows", "exam_slots_by_building", "exam_slots_by_building_exact",
     "export_file_audit", "hall_slot_counts", "late_export_files", "lecture_slot_counts", "load_class_schedule",
-    "load_class_schedule_v1", "load_exam_schedule", "proctor_exam_load", "quarantine_class_lines",
+    "load_class_schedule_v1", "load_exam_schedule", "overbooked_sections", "proctor_exam_load", "quarantine_class_lines",
     "quarantine_exam_lines", "quarantine_extract_rows", "quarantine_legacy_lines",
     "quietest_lecture_slot", "reexported_class_lines", "rejected_class_rows", "rejected_exam_rows",
     "rejected_extract_rows", "rejected_legacy_rows", "room_double_bookings", "room_totals", "rooms_free_on_date",

@@ -14,6 +14,8 @@
   semester.
 - ``course_offering_trend``: each course's enrollment per semester and its
   change since the previous offering.
+- ``overbooked_sections``: departments with sections enrolled well beyond
+  capacity, per semester.
 
 All work on aggregated rows, with one shuffle per aggregation and no joins.
 Windows run only over aggregated rows and are bounded by the catalog: a
@@ -436,3 +438,50 @@ SELECT course_code, semester, n_sections, total_enrolled, total_capacity,
        total_enrolled - lag(total_enrolled) OVER w AS enrollment_change
 FROM offerings
 WINDOW w AS (PARTITION BY course_code ORDER BY yr, term)"""
+
+
+DEFAULT_OVERBOOKED_PERCENT = 5
+
+
+def build_overbooked_sections(sections: DataFrame,
+                              over_percent: int = DEFAULT_OVERBOOKED_PERCENT) -> DataFrame:
+    """Per semester and named department, the sections enrolled more than
+    ``over_percent`` percent beyond their capacity.
+
+    Sections need a semester, a named department, both counts and seats
+    offered (capacity above 0). A section is overbooked when
+    ``100 * enrolled > (100 + over_percent) * capacity`` (integer arithmetic,
+    no rounding). Only groups with an overbooked section are reported; one
+    aggregation with a partial step before its shuffle.
+    """
+    usable = (sections
+              .transform(keep_non_null, ("semester", "department", "enrolled", "capacity"))
+              .where((F.col("department") != F.lit("")) & (F.col("capacity") > 0)))
+    over = (F.col("enrolled").cast("long") * 100
+            > F.col("capacity").cast("long") * (100 + over_percent))
+    per_group = usable.groupBy("semester", "department").agg(
+        F.count(F.lit(1)).alias("n_sections"),
+        F.count(F.when(over, F.lit(1))).alias("n_overbooked"),
+        F.max(F.when(over, F.col("enrolled") - F.col("capacity"))).alias("most_students_over"))
+    return per_group.where(F.col("n_overbooked") > 0)
+
+
+def overbooked_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departments with sections enrolled well beyond capacity, per semester."""
+    return build_overbooked_sections(section_rows(spark, tables_dir))
+
+
+OVERBOOKED_SECTIONS_SQL = f"""
+SELECT semester, department, CAST(count(*) AS BIGINT) AS n_sections,
+       CAST(count(*) FILTER (WHERE CAST(enrolled AS BIGINT) * 100
+                                   > CAST(capacity AS BIGINT) * {100 + DEFAULT_OVERBOOKED_PERCENT})
+            AS BIGINT) AS n_overbooked,
+       max(enrolled - capacity) FILTER (WHERE CAST(enrolled AS BIGINT) * 100
+                                        > CAST(capacity AS BIGINT) * {100 + DEFAULT_OVERBOOKED_PERCENT})
+           AS most_students_over
+FROM sections
+WHERE semester IS NOT NULL AND department IS NOT NULL AND enrolled IS NOT NULL
+  AND capacity IS NOT NULL AND department <> '' AND capacity > 0
+GROUP BY semester, department
+HAVING count(*) FILTER (WHERE CAST(enrolled AS BIGINT) * 100
+                              > CAST(capacity AS BIGINT) * {100 + DEFAULT_OVERBOOKED_PERCENT}) > 0"""

@@ -41,6 +41,7 @@ EXCHANGES = {
     "course_offering_trend": 2,
     "proctor_exam_load": 3,
     "campus_exam_slots": 1,
+    "overbooked_sections": 1,
     "load_class_schedule": 0,
     "quarantined_class_lines": 0,
 }

@@ -230,3 +230,24 @@ def test_course_offering_trend_brute_force(spark):
     got = rows_of(build_course_offering_trend(spark.createDataFrame(DEPT_ROWS, DEPT_SCHEMA)))
     assert got == sorted(expected, key=repr)
     assert ("BIO 1", "Spring 2026", 1, 20, 40, "Winter 2026", 15) in got
+
+
+def test_overbooked_sections_brute_force(spark):
+    from schedlens.plans.planning import DEFAULT_OVERBOOKED_PERCENT, build_overbooked_sections
+    # Made-up rows: exactly at the limit (not overbooked), just over it, and odd rows.
+    rows = DEPT_ROWS + [("CHM 1", "Fall 2025", "CHM", 105, 100), ("CHM 2", "Fall 2025", "CHM", 106, 100),
+                        ("CHM 3", "Fall 2025", "CHM", 2, 1), ("CHM 4", "Fall 2025", "CHM", 9, -3)]
+    groups = {}
+    for _, sem, dept, enr, cap in rows:
+        if None in (sem, dept, enr, cap) or dept == "" or cap <= 0:
+            continue
+        n, n_over, most = groups.get((sem, dept), (0, 0, None))
+        over = 100 * enr > (100 + DEFAULT_OVERBOOKED_PERCENT) * cap
+        if over:
+            most = max(most, enr - cap) if most is not None else enr - cap
+        groups[(sem, dept)] = (n + 1, n_over + over, most)
+    expected = sorted(((s, d, n, o, m) for (s, d), (n, o, m) in groups.items() if o > 0), key=repr)
+    got = rows_of(build_overbooked_sections(spark.createDataFrame(rows, DEPT_SCHEMA)))
+    assert got == expected
+    # The negative capacity leaves CHM with three sections.
+    assert ("Fall 2025", "CHM", 3, 2, 6) in got and ("Fall 2025", "BIO", 3, 1, 10) in got
