@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import regex
 from tokenizers import Tokenizer
 
 BYTE_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 800_000
 LAST_LATIN = "\u024f"
 SPACE_RUN = re.compile(r" \s")
 BEFORE_WORD = re.compile(r"(?= \S)")
@@ -69,11 +70,8 @@ class ByteTokenizer:
             self.token_bytes[i] = bytes(byte_of[c] for c in token)
 
     def _encode(self, text: str) -> bytes:
-        return b"".join(
-            token.id.to_bytes(4, "little")
-            for piece in self._pieces(text)
-            for token in self._merge(piece.encode().decode("latin-1").translate(self._characters))
-        )
+        mapped = (piece.encode().decode("latin-1").translate(self._characters) for piece in self._pieces(text))
+        return array("I", [token.id for piece in mapped for token in self._merge(piece)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
@@ -103,17 +101,20 @@ class WordTokenizer:
         self._word_ids = WordMemory(self._encode)
 
     def _merge_piece(self, piece: str) -> bytes:
-        mapped = piece.encode().decode("latin-1").translate(self._characters)
-        return self._merge_mapped(mapped)
+        if not (piece.isascii() and piece.isprintable()):
+            piece = piece.encode().decode("latin-1").translate(self._characters)
+        return self._merge_mapped(piece)
 
     def _merge_mapped(self, mapped: str) -> bytes:
-        return b"".join(token.id.to_bytes(4, "little") for token in self._merge(mapped))
+        return array("I", [token.id for token in self._merge(mapped)]).tobytes()
 
     def _encode(self, word: str) -> bytes:
         word = word.lower() if word.isascii() else self._normalize(word)
         if word and max(word) > LAST_LATIN:
             # Letters that are new in Unicode: only the library's own splitter knows which it takes for letters.
             return b"".join(self._merge_mapped(mapped) for mapped, _ in self._split(word))
+        if word.isalpha():
+            return self._merge_piece(word)
         return b"".join(map(self._piece_ids.__getitem__, self._pieces(word)))
 
     def encode(self, text: str) -> bytes:
