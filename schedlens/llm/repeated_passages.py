@@ -26,7 +26,7 @@ ANCHOR_BYTES = PASSAGE_BYTES - ANCHOR_WINDOWS + 1
 SHARD_BYTES = 1 << 20
 #: Different regions of one anchor that share a shard; more are dealt to several shards.
 SHARD_REGIONS = 2048
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 17
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
 
@@ -78,7 +78,7 @@ def anchored_regions(texts: list[bytes]) -> tuple[np.ndarray, ...]:
 
 
 def _slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Parts of a batch with about a megabyte of text each; nulls are empty."""
+    """Parts of a batch with about 128 KB of text each; nulls are empty."""
     start, size, texts = 0, 0, []
     for i, value in enumerate(batch[column]):
         texts.append(value.as_py() or b"")
