@@ -58,7 +58,8 @@ REPORTS: dict[str, Report] = {
         departments.top_department_by_year_extract, ("year",),
         departments.TOP_DEPARTMENT_BY_YEAR_EXTRACT_SQL),
     "top_department_dated": Report(departments.top_department_dated, ("year",),
-                                   departments.TOP_DEPARTMENT_DATED_SQL),
+                                   departments.TOP_DEPARTMENT_DATED_SQL,
+                                   lines_export=departments.top_department_dated_lines),
     "room_totals": Report(vacancy.room_totals, ("room",), vacancy.ROOM_TOTALS_SQL),
     "building_totals": Report(vacancy.building_totals, ("building",), vacancy.BUILDING_TOTALS_SQL),
     "building_vacancy": Report(vacancy.building_vacancy, ("building",), vacancy.BUILDING_VACANCY_SQL),
@@ -88,8 +89,9 @@ REPORTS: dict[str, Report] = {
     "exam_hall_conflicts": Report(exams.exam_hall_conflicts, ("hall", "exam_date", "start_time"),
                                   exams.EXAM_HALL_CONFLICTS_SQL),
     "exam_seat_overflows": Report(exams.exam_seat_overflows,
-                                  ("hall", "exam_date", "start_time", "course", "section"),
+                                  ("hall", "exam_date", "start_time"),
                                   exams.EXAM_SEAT_OVERFLOWS_SQL),
+    "exam_day_spread": Report(exams.exam_day_spread, ("term", "course"), exams.EXAM_DAY_SPREAD_SQL),
     "proctor_exam_load": Report(exams.proctor_exam_load, ("term", "proctor"),
                                 exams.PROCTOR_EXAM_LOAD_SQL),
     "campus_exam_slots": Report(exams.campus_exam_slots, ("campus", "start_time"),

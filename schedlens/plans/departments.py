@@ -8,6 +8,7 @@ only carries aggregated rows (one per year and department).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from schedlens.operators.aggregates import department_year_totals as aggregate_department_years
 from schedlens.operators.cleaning import keep_active_departments, keep_field_count, keep_non_null, keep_valid_counts
@@ -56,6 +57,13 @@ def top_department_dated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_top_department_dated(top_department_by_year(spark, tables_dir))
 
 
+def top_department_dated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``top_department_dated`` as the dashboard's lines: first day, department and total, tab-separated."""
+    start = F.coalesce(F.date_format("year_start", "MM-dd-yyyy"), F.lit(""))
+    return top_department_dated(spark, tables_dir).select(
+        "year", F.concat_ws("\t", start, "department", "total_enrolled").alias("line"))
+
+
 def top_department_by_year_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top department of each year from the typed extract."""
     rows = (section_rows(spark, tables_dir)

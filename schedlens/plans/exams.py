@@ -77,9 +77,11 @@ def build_exam_hall_conflicts(sessions: DataFrame) -> DataFrame:
     Accepted exam lines are those of the exam slot report; hall, date and
     start time are trimmed of characters U+0000 to U+0020. Sections of one
     course sharing a hall are a combined exam, not a conflict, and repeated
-    lines are copies, so courses and sections are counted distinctly.
+    lines are copies, so courses and sections are counted distinctly. A hall
+    whose last word is ``arr`` in any case was never assigned and cannot clash.
     """
     kept = accepted_exams(sessions, extra=("course", "section", "exam_date")) \
+        .where(F.lower(F.substring_index("hall", " ", -1)) != "arr") \
         .withColumn("exam_date", trim_control(F.col("exam_date")))
     slot = ["hall", "exam_date", "start_time"]
     # Three hash aggregations, each with a partial step before its shuffle:
@@ -102,13 +104,16 @@ def exam_hall_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_exam_seat_overflows(sessions: DataFrame, sections: DataFrame) -> DataFrame:
-    """Exam sessions seating more students than the largest class their hall holds.
+    """Halls with more students at one exam time than the largest class they hold.
 
     ``sessions`` is the exam export parsed with course, section, date and
     seats; accepted exam lines are those of the exam slot report, with a
     valid positive seat count. A hall's capacity is the largest positive
     capacity any section of the typed extract offered in that room (a real
     two-part room, trimmed of characters U+0000 to U+0020 like the halls).
+    The seats of all sections that sit there at one date and time are added
+    up. Halls that the extract does not know have no capacity to compare with
+    and are left out.
 
     Both sides are aggregated before they meet: sessions are de-duplicated
     (repeated lines are copies) and rooms reduced to one row each, so the join
@@ -121,7 +126,9 @@ def build_exam_seat_overflows(sessions: DataFrame, sections: DataFrame) -> DataF
              .where(F.col("seats") > 0)
              .withColumn("exam_date", trim_control(F.col("exam_date")))
              .groupBy("hall", "exam_date", "start_time", "course", "section")
-             .agg(F.max("seats").alias("seats")))
+             .agg(F.max("seats").alias("seats"))
+             .groupBy("hall", "exam_date", "start_time")
+             .agg(F.count("*").alias("n_sections"), F.sum("seats").alias("seats")))
     rooms = (sections
              .where(F.col("capacity").isNotNull() & (F.col("capacity") > 0)
                     & is_assigned_room(F.col("room")))
@@ -129,7 +136,7 @@ def build_exam_seat_overflows(sessions: DataFrame, sections: DataFrame) -> DataF
              .agg(F.max("capacity").alias("hall_capacity")))
     joined = exams.join(rooms, "hall", "inner")
     return joined.where(F.col("seats") > F.col("hall_capacity")).select(
-        "hall", "exam_date", "start_time", "course", "section", "seats", "hall_capacity")
+        "hall", "exam_date", "start_time", "n_sections", "seats", "hall_capacity")
 
 
 def exam_seat_overflows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,11 +178,12 @@ def build_campus_exam_slots(sessions: DataFrame) -> DataFrame:
     """Exam lines per campus and start time, for staffing each campus.
 
     Accepted exam lines are those of the exam slot report; the campus is
-    trimmed of characters U+0000 to U+0020, and lines too short to name one
-    are left out (an empty campus is its own group). Repeated lines count,
-    as in the slot report.
+    trimmed of characters U+0000 to U+0020 (an empty campus is its own group).
+    Only lines with exactly 12 tabs count: others are cut off, or a tab inside
+    a field has moved the campus. Repeated lines count, as in the slot report.
     """
-    kept = (accepted_exams(sessions, extra=("campus",))
+    whole = sessions.where(F.regexp_count("line", F.lit("\t")) == 12)
+    kept = (accepted_exams(whole, extra=("campus",))
             .withColumn("campus", trim_control(F.col("campus")))
             .where(F.col("campus").isNotNull()))
     return kept.groupBy("campus", "start_time").agg(F.count(F.lit(1)).alias("exam_count"))
@@ -183,7 +191,38 @@ def build_campus_exam_slots(sessions: DataFrame) -> DataFrame:
 
 def campus_exam_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exams per campus and start time."""
-    return build_campus_exam_slots(parse_export(exam_lines(spark, tables_dir), EXAM_SESSIONS))
+    return build_campus_exam_slots(parse_export(exam_lines(spark, tables_dir), EXAM_SESSIONS, keep=("line",)))
+
+
+def build_exam_day_spread(exams: DataFrame) -> DataFrame:
+    """Per term and course, on how many dates and in how many halls its exams are.
+
+    ``exams`` is the typed exam schedule. Terms, courses and halls are trimmed
+    of characters U+0000 to U+0020. An exam without a date or an assigned hall
+    (empty, or ending in ``arr`` in any case) adds none, but its course is
+    listed. Dates are in UTC. A course has few dates and halls in a term, so
+    both sets stay small.
+    """
+    date = F.to_date(F.to_utc_timestamp("starts_at", F.current_timezone()))
+    hall = trim_control(F.col("hall"))
+    assigned = (hall != "") & (F.lower(F.substring_index(hall, " ", -1)) != "arr")
+    return (exams.groupBy(trim_control(F.col("term")).alias("term"), trim_control(F.col("course")).alias("course"))
+                 .agg(F.size(F.collect_set(date)).cast("long").alias("n_dates"),
+                      F.size(F.collect_set(F.when(assigned, hall))).cast("long").alias("n_halls")))
+
+
+def exam_day_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Courses whose sections sit one exam on several days or in several halls."""
+    return build_exam_day_spread(spark.read.parquet(f"{tables_dir}/exams.parquet"))
+
+
+EXAM_DAY_SPREAD_SQL = f"""
+SELECT {TRIM_CONTROL.format('term')} AS term, {TRIM_CONTROL.format('course')} AS course,
+       CAST(count(DISTINCT CAST(starts_at AT TIME ZONE 'UTC' AS DATE)) AS BIGINT) AS n_dates,
+       CAST(count(DISTINCT CASE WHEN {TRIM_CONTROL.format('hall')} <> ''
+                                 AND lower(split_part({TRIM_CONTROL.format('hall')}, ' ', -1)) <> 'arr'
+                            THEN {TRIM_CONTROL.format('hall')} END) AS BIGINT) AS n_halls
+FROM exams GROUP BY 1, 2"""
 
 
 def _accepted(hall_test: str) -> str:
@@ -232,7 +271,7 @@ SELECT hall, exam_date, start_time,
 FROM sessions
 WHERE n_fields BETWEEN 8 AND 13
   AND NOT (term = '' OR contains(term, 'TERM') OR contains(term, '----'))
-  AND NOT contains('Arr Arr', hall) AND start_time <> ''
+  AND NOT contains('Arr Arr', hall) AND start_time <> '' AND lower(split_part(hall, ' ', -1)) <> 'arr'
 GROUP BY hall, exam_date, start_time
 HAVING count(DISTINCT course) > 1"""
 
@@ -250,6 +289,9 @@ WITH sessions AS (
     AND NOT (term = '' OR contains(term, 'TERM') OR contains(term, '----'))
     AND NOT contains('Arr Arr', hall) AND start_time <> '' AND seats > 0
   GROUP BY ALL
+), times AS (
+  SELECT hall, exam_date, start_time, CAST(count(*) AS BIGINT) AS n_sections, CAST(sum(seats) AS BIGINT) AS seats
+  FROM exams GROUP BY ALL
 ), rooms AS (
   SELECT {TRIM_CONTROL.format('room')} AS hall, max(capacity) AS hall_capacity
   FROM sections
@@ -257,16 +299,16 @@ WITH sessions AS (
     AND len(string_split(rtrim(room, ' '), ' ')) = 2
   GROUP BY ALL
 )
-SELECT hall, exam_date, start_time, course, section, seats, hall_capacity
-FROM exams JOIN rooms USING (hall)
+SELECT hall, exam_date, start_time, n_sections, seats, hall_capacity
+FROM times JOIN rooms USING (hall)
 WHERE seats > hall_capacity"""
 
 _SESSION_FIELDS = f"""
   SELECT f[1] AS term, f[2] AS course, f[3] AS section,
          {TRIM_CONTROL.format('f[5]')} AS hall, {TRIM_CONTROL.format('f[6]')} AS exam_date,
          {TRIM_CONTROL.format('f[8]')} AS start_time, {TRIM_CONTROL.format('f[10]')} AS proctor,
-         {TRIM_CONTROL.format('f[12]')} AS campus, len(f) AS n_fields
-  FROM (SELECT {EXAM_SPLIT} AS f FROM exam_lines)"""
+         {TRIM_CONTROL.format('f[12]')} AS campus, len(f) AS n_fields, n_tabs
+  FROM (SELECT {EXAM_SPLIT} AS f, len(line) - len(replace(line, chr(9), '')) AS n_tabs FROM exam_lines)"""
 
 _KEPT_SESSIONS = """n_fields BETWEEN 8 AND 13
     AND NOT (term = '' OR contains(term, 'TERM') OR contains(term, '----'))
@@ -289,5 +331,5 @@ CAMPUS_EXAM_SLOTS_SQL = f"""
 WITH sessions AS ({_SESSION_FIELDS})
 SELECT campus, start_time, CAST(count(*) AS BIGINT) AS exam_count
 FROM sessions
-WHERE {_KEPT_SESSIONS} AND campus IS NOT NULL
+WHERE {_KEPT_SESSIONS} AND campus IS NOT NULL AND n_tabs = 12
 GROUP BY campus, start_time"""

@@ -38,7 +38,7 @@ from schedlens.functions.calendar import (
     weekday_letter_of_date,
 )
 from schedlens.functions.measures import truncated_div
-from schedlens.functions.text import first_word, is_assigned_room
+from schedlens.functions.text import first_word, is_assigned_room, trim_control
 from schedlens.operators.aggregates import seat_totals
 from schedlens.operators.cleaning import drop_negative_counts, drop_zero_capacity, keep_non_null
 from schedlens.operators.projections import clamp_enrollment, with_building
@@ -114,6 +114,34 @@ def building_semester_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_building_semester_growth(section_rows(spark, tables_dir))
 
 
+# Day strings that name no day, in upper case.
+UNKNOWN_DAYS = ("UNKNOWN", "UNKWN", "ARR", "TBA")
+
+
+def in_real_rooms(sections: DataFrame) -> DataFrame:
+    """Sections in a room of their own, with the padding around its name removed.
+
+    A room is a building and a number; ``arr`` in any case means none was assigned.
+    """
+    return (sections.withColumn("room", trim_control(F.col("room")))
+                    .where(is_assigned_room(F.col("room"))
+                           & ~F.lower("room").rlike(r"(^| )arr( |$)")))
+
+
+def with_meeting_days(sections: DataFrame) -> DataFrame:
+    """Day strings as weekday letters: ``M-F`` is every weekday, letters may be
+    lower case, and a placeholder names no day."""
+    days = F.upper(trim_control(F.col("days")))
+    return sections.withColumn("days", F.when(days.isin(list(UNKNOWN_DAYS)), F.lit(""))
+                                        .when(days == "M-F", F.lit("".join(WEEKDAY_LETTERS)))
+                                        .otherwise(days))
+
+
+def one_row_per_section(sections: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each section once: rows that share a section_id are copies."""
+    return sections.select("section_id", *columns).distinct()
+
+
 def slot_minutes(time_slot):
     """Start and end minute of day of an hour band such as ``8:00AM - 8:59AM``.
 
@@ -139,7 +167,8 @@ def build_rooms_free_on_date(sections: DataFrame, on_date: str, hour: int, min_s
     room's seats are the largest capacity it offered that semester. A class
     meets at the hour when its day string holds the weekday's letter and its
     hour band overlaps the hour; a band that does not parse blocks nothing.
-    On a weekend every room of the semester is free.
+    On a weekend every room of the semester is free. A class without a stated
+    capacity still occupies its room.
     """
     day = dt.date.fromisoformat(on_date)
     if not 0 <= hour <= 23:
@@ -148,9 +177,9 @@ def build_rooms_free_on_date(sections: DataFrame, on_date: str, hour: int, min_s
     letter = weekday_letter_of_date(day)
 
     in_semester = (sections
-                   .where((F.col("semester") == F.lit(semester)) & F.col("room").isNotNull()
-                          & F.col("capacity").isNotNull())
-                   .where(is_assigned_room(F.col("room"))))
+                   .where(F.col("semester") == F.lit(semester))
+                   .transform(in_real_rooms)
+                   .transform(with_meeting_days))
     if letter is None:
         meets = F.lit(False)
     else:
@@ -177,6 +206,17 @@ def rooms_free_on_date(spark: SparkSession, tables_dir: str, on_date: str = DEFA
     return build_rooms_free_on_date(section_rows(spark, tables_dir), on_date, hour, min_seats)
 
 
+# Sections in real rooms, with rooms trimmed and days as weekday letters.
+_TRIMMED = "regexp_replace({0}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+_MEETING_SECTIONS = f"""(
+  SELECT section_id, semester, time_slot, capacity, room,
+         CASE WHEN days IN ('UNKNOWN', 'UNKWN', 'ARR', 'TBA') THEN ''
+              WHEN days = 'M-F' THEN 'MTWRF' ELSE days END AS days
+  FROM (SELECT * REPLACE ({_TRIMMED.format('room')} AS room, upper({_TRIMMED.format('days')}) AS days)
+        FROM sections)
+  WHERE room IS NOT NULL AND NOT contains(room, 'Arr') AND len(string_split(room, ' ')) = 2
+    AND NOT regexp_matches(lower(room), '(^| )arr( |$)'))"""
+
 ROOMS_OVER_CAPACITY_SQL = f"""
 SELECT room, max(capacity) AS max_capacity, CAST(count(*) AS BIGINT) AS n_sections
 FROM sections
@@ -211,9 +251,7 @@ _SLOT_PARTS = (r"regexp_extract(time_slot, '^\s*(\d{1,2}):(\d{2})\s*([AaPp][Mm])
 
 ROOMS_FREE_ON_DATE_SQL = f"""
 WITH in_semester AS (
-  SELECT * FROM sections
-  WHERE semester = 'Fall 2026' AND room IS NOT NULL AND capacity IS NOT NULL
-    AND NOT contains(room, 'Arr') AND len(string_split(rtrim(room, ' '), ' ')) = 2
+  SELECT * FROM {_MEETING_SECTIONS} WHERE semester = 'Fall 2026'
 ), rooms AS (
   SELECT room, max(capacity) AS seats FROM in_semester GROUP BY room
   HAVING max(capacity) >= {DEFAULT_MIN_CAPACITY}
@@ -255,7 +293,8 @@ def build_room_double_bookings(sections: DataFrame) -> DataFrame:
               .where(F.col("semester").isNotNull() & F.col("days").isNotNull()
                      & F.col("time_slot").isNotNull() & (F.col("time_slot") != F.lit(""))
                      & ~F.col("time_slot").isin(list(UNTIMED_SLOTS)))
-              .where(is_assigned_room(F.col("room")))
+              .transform(in_real_rooms)
+              .transform(with_meeting_days)
               .select("semester", "room", "days", "time_slot", "section_id"))
     meetings = explode_weekdays(usable).drop("days")
     per_slot = meetings.groupBy("semester", "room", "weekday", "time_slot").agg(
@@ -270,18 +309,16 @@ def room_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_room_double_bookings(section_rows(spark, tables_dir))
 
 
-ROOM_DOUBLE_BOOKINGS_SQL = """
+ROOM_DOUBLE_BOOKINGS_SQL = f"""
 SELECT semester, room, weekday, time_slot, CAST(count(DISTINCT section_id) AS BIGINT) AS n_sections,
        min(section_id) AS first_section_id, max(section_id) AS last_section_id
 FROM (
   SELECT semester, room, time_slot, section_id,
          CASE letter WHEN 'M' THEN 'Monday' WHEN 'T' THEN 'Tuesday' WHEN 'W' THEN 'Wednesday'
                      WHEN 'R' THEN 'Thursday' ELSE 'Friday' END AS weekday
-  FROM (SELECT *, unnest(regexp_extract_all(days, '[MTWRF]')) AS letter FROM sections
+  FROM (SELECT *, unnest(regexp_extract_all(days, '[MTWRF]')) AS letter FROM {_MEETING_SECTIONS}
         WHERE semester IS NOT NULL AND days IS NOT NULL AND time_slot IS NOT NULL
-          AND time_slot NOT IN ('', 'Unknown', 'UNKWN', 'Arr', 'ARR', 'TBA')
-          AND room IS NOT NULL AND NOT contains(room, 'Arr')
-          AND len(string_split(rtrim(room, ' '), ' ')) = 2))
+          AND time_slot NOT IN ('', 'Unknown', 'UNKWN', 'Arr', 'ARR', 'TBA')))
 GROUP BY semester, room, weekday, time_slot
 HAVING count(DISTINCT section_id) > 1"""
 
@@ -302,7 +339,9 @@ def build_building_slot_utilization(sections: DataFrame) -> DataFrame:
     a window over the aggregated rows only.
     """
     rooms = (sections
-             .where(F.col("semester").isNotNull() & is_assigned_room(F.col("room")))
+             .where(F.col("semester").isNotNull())
+             .transform(in_real_rooms)
+             .transform(with_meeting_days)
              .select("semester", "room", "days", "time_slot")
              .transform(with_building))
     markers = rooms.select("semester", "building", "room",
@@ -329,11 +368,10 @@ def building_slot_utilization(spark: SparkSession, tables_dir: str) -> DataFrame
     return build_building_slot_utilization(section_rows(spark, tables_dir))
 
 
-BUILDING_SLOT_UTILIZATION_SQL = """
+BUILDING_SLOT_UTILIZATION_SQL = f"""
 WITH rooms AS (
-  SELECT semester, split_part(room, ' ', 1) AS building, room, days, time_slot FROM sections
-  WHERE semester IS NOT NULL AND room IS NOT NULL AND NOT contains(room, 'Arr')
-    AND len(string_split(rtrim(room, ' '), ' ')) = 2
+  SELECT semester, split_part(room, ' ', 1) AS building, room, days, time_slot FROM {_MEETING_SECTIONS}
+  WHERE semester IS NOT NULL
 ), meetings AS (
   SELECT DISTINCT semester, building, room, time_slot,
          CASE letter WHEN 'M' THEN 'Monday' WHEN 'T' THEN 'Tuesday' WHEN 'W' THEN 'Wednesday'
@@ -360,7 +398,7 @@ def build_department_seat_fill(sections: DataFrame) -> DataFrame:
     overbooked section cannot hide empty seats elsewhere. One aggregation,
     with a partial step before its shuffle.
     """
-    usable = (sections
+    usable = (one_row_per_section(sections, "semester", "department", "enrolled", "capacity")
               .transform(keep_non_null, ("semester", "department", "enrolled", "capacity"))
               .where(F.col("department") != F.lit(""))
               .transform(drop_zero_capacity)
@@ -389,10 +427,11 @@ def build_course_offering_trend(sections: DataFrame) -> DataFrame:
     course over one row per semester it was offered, never over sections.
     """
     term_pattern = r"^(" + "|".join(TERM_ORDER) + r") [0-9]{4}\z"
-    usable = (sections
+    usable = (one_row_per_section(sections, "course_code", "semester", "enrolled", "capacity")
               .transform(keep_non_null, ("semester", "enrolled", "capacity"))
               .where(F.col("semester").rlike(term_pattern))
-              .transform(drop_zero_capacity))
+              .transform(drop_zero_capacity)
+              .transform(drop_negative_counts))
     offerings = usable.groupBy("course_code", "semester").agg(
         F.count(F.lit(1)).alias("n_sections"),
         F.sum(F.col("enrolled").cast("long")).alias("total_enrolled"),
@@ -415,7 +454,7 @@ SELECT semester, department, CAST(count(*) AS BIGINT) AS n_sections,
        CAST(sum(capacity) AS BIGINT) AS seats_offered,
        CAST(sum(least(enrolled, capacity)) AS BIGINT) AS seats_filled,
        CAST(sum(least(enrolled, capacity)) * 100 // sum(capacity) AS INTEGER) AS fill_percent
-FROM sections
+FROM (SELECT DISTINCT section_id, semester, department, enrolled, capacity FROM sections)
 WHERE semester IS NOT NULL AND department IS NOT NULL AND enrolled IS NOT NULL
   AND capacity IS NOT NULL AND department <> '' AND capacity <> 0 AND enrolled >= 0 AND capacity >= 0
 GROUP BY semester, department"""
@@ -428,8 +467,9 @@ WITH offerings AS (
          CAST(right(semester, 4) AS INTEGER) AS yr,
          CASE split_part(semester, ' ', 1) WHEN 'Winter' THEN 0 WHEN 'Spring' THEN 1
               WHEN 'Summer' THEN 2 ELSE 3 END AS term
-  FROM sections
+  FROM (SELECT DISTINCT section_id, course_code, semester, enrolled, capacity FROM sections)
   WHERE semester IS NOT NULL AND enrolled IS NOT NULL AND capacity IS NOT NULL AND capacity <> 0
+    AND enrolled >= 0 AND capacity >= 0
     AND regexp_full_match(semester, '(Winter|Spring|Summer|Fall) [0-9]{4}')
   GROUP BY course_code, semester
 )
@@ -454,7 +494,7 @@ def build_overbooked_sections(sections: DataFrame,
     no rounding). Only groups with an overbooked section are reported; one
     aggregation with a partial step before its shuffle.
     """
-    usable = (sections
+    usable = (one_row_per_section(sections, "semester", "department", "enrolled", "capacity")
               .transform(keep_non_null, ("semester", "department", "enrolled", "capacity"))
               .where((F.col("department") != F.lit("")) & (F.col("capacity") > 0)))
     over = (F.col("enrolled").cast("long") * 100
@@ -479,7 +519,7 @@ SELECT semester, department, CAST(count(*) AS BIGINT) AS n_sections,
        max(enrolled - capacity) FILTER (WHERE CAST(enrolled AS BIGINT) * 100
                                         > CAST(capacity AS BIGINT) * {100 + DEFAULT_OVERBOOKED_PERCENT})
            AS most_students_over
-FROM sections
+FROM (SELECT DISTINCT section_id, semester, department, enrolled, capacity FROM sections)
 WHERE semester IS NOT NULL AND department IS NOT NULL AND enrolled IS NOT NULL
   AND capacity IS NOT NULL AND department <> '' AND capacity > 0
 GROUP BY semester, department

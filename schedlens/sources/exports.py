@@ -37,7 +37,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     sequential pass over each file, so ``line_no`` is null; the reports never
     need it.
     """
-    raw = spark.read.option("lineSep", "\n").text(path)
+    raw = spark.read.text(path)
     return raw.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),

@@ -36,7 +36,7 @@ def landed_lines(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
     if fmt == "parquet":
         return reader.schema(LINES_SCHEMA).parquet(landing_dir)
     if fmt == "text":
-        raw = reader.option("lineSep", "\n").text(landing_dir)
+        raw = reader.text(landing_dir)
         return raw.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.lit(None).cast("bigint").alias("line_no"),

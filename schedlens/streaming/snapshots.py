@@ -3,11 +3,11 @@
 A running total (lectures per slot, sums per course, ...) is a streaming
 ``groupBy`` whose state lives in Spark's checkpointed state store. After each
 micro-batch the whole current result is written as a new snapshot folder,
-``version=<batch id>/run=<run id>``, inside the result folder, and a one-row
-pointer of that run (``_latest/run=<run id>``) then names the version. A
-batch replayed after a restart is written again under the new run's id, so a
-replay leaves the newest snapshot exactly as one run would, nothing another
-run wrote is ever replaced, and readers always take the newest snapshot.
+``version=<batch id>/run=<run id>``, inside the result folder. A one-row
+pointer is then added to the ``_latest`` table with the next number in line.
+Pointers are only ever added, so readers, who take the highest number, never
+go back to an older result: not while a batch is being published, and not when
+a query starts again from a fresh checkpoint, whose batches count from 0.
 
 The result tables here are keyed by catalog values (semesters, weekdays, hour
 bands, courses, buildings), so a snapshot grows with the catalog, not with the
@@ -16,21 +16,21 @@ number of lines read.
 
 from __future__ import annotations
 
-import re
+import itertools
 import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 VERSION_COLUMN = "version"
 RUN_COLUMN = "run"
-# Folder of the per-run pointers naming each run's newest snapshot; the
-# leading underscore keeps it out of the result folder's own listing.
+# Table of pointers to the published snapshots; the leading underscore keeps it
+# out of the result folder's own listing.
 LATEST_POINTER = "_latest"
-_SNAPSHOT_IN_PATH = re.compile(r"/" + VERSION_COLUMN + r"=(\d+)/" + RUN_COLUMN + r"=(r[0-9a-f]+)/")
+POINTER_SCHEMA = f"published long, {VERSION_COLUMN} long, {RUN_COLUMN} string"
 
 
 def snapshot_path(result_dir: str, version: int, run: str) -> str:
@@ -52,14 +52,15 @@ def start_snapshot_stream(aggregated: DataFrame, result_dir: str, checkpoint_dir
     """
     # A run id that never reads as a number, so partition discovery keeps it text.
     run = "r" + uuid.uuid4().hex
-    pointer_dir = f"{result_dir.rstrip('/')}/{LATEST_POINTER}/{RUN_COLUMN}={run}"
+    pointer_dir = f"{result_dir.rstrip('/')}/{LATEST_POINTER}"
+    newest = _newest_pointer(aggregated.sparkSession, result_dir)
+    numbers = itertools.count(newest["published"] + 1 if newest else 0)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         table = finish(batch) if finish is not None else batch
         table.write.mode("errorifexists").parquet(snapshot_path(result_dir, batch_id, run))
-        # The pointer is this run's own; each batch replaces the previous one.
-        pointer = batch.sparkSession.createDataFrame([(batch_id,)], f"{VERSION_COLUMN} long")
-        pointer.coalesce(1).write.mode("overwrite").parquet(pointer_dir)
+        pointer = batch.sparkSession.createDataFrame([(next(numbers), batch_id, run)], POINTER_SCHEMA)
+        pointer.coalesce(1).write.mode("append").parquet(pointer_dir)
 
     writer = (aggregated.writeStream
               .outputMode("complete")
@@ -74,27 +75,20 @@ def start_snapshot_stream(aggregated: DataFrame, result_dir: str, checkpoint_dir
     return writer.start()
 
 
-def current_snapshot(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The newest snapshot of a result table.
-
-    The runs' pointers (one tiny table per run of the query) name the newest
-    version, so only that snapshot's folder is read. Without a readable
-    pointer (for example while one is being rewritten), the newest snapshot is
-    found from the folder listing and only it is read.
-    """
-    root = result_dir.rstrip("/")
+def _newest_pointer(spark: SparkSession, result_dir: str) -> Row | None:
+    """The pointer published last, or None when nothing was published yet."""
     try:
-        pointers = spark.read.parquet(f"{root}/{LATEST_POINTER}")
-        newest = pointers.agg(F.max(F.struct(VERSION_COLUMN, RUN_COLUMN)).alias("p")).first()["p"]
-    except AnalysisException:
-        newest = None
-    if newest is not None:
-        return spark.read.parquet(snapshot_path(root, newest[VERSION_COLUMN], newest[RUN_COLUMN]))
-    table = spark.read.parquet(root)
-    snapshots = [(int(m.group(1)), m.group(2)) for path in table.inputFiles()
-                 if (m := _SNAPSHOT_IN_PATH.search(path))]
-    if not snapshots:
+        pointers = spark.read.schema(POINTER_SCHEMA).parquet(f"{result_dir.rstrip('/')}/{LATEST_POINTER}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return pointers.agg(F.max(F.struct(*pointers.columns)).alias("newest")).first()["newest"]
+
+
+def current_snapshot(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The snapshot of a result table that was published last."""
+    newest = _newest_pointer(spark, result_dir)
+    if newest is None:
         raise FileNotFoundError(f"no snapshot in {result_dir}")
-    version, run = max(snapshots)
-    return (table.where((F.col(VERSION_COLUMN) == F.lit(version)) & (F.col(RUN_COLUMN) == F.lit(run)))
-                 .drop(VERSION_COLUMN, RUN_COLUMN))
+    return spark.read.parquet(snapshot_path(result_dir, newest[VERSION_COLUMN], newest[RUN_COLUMN]))

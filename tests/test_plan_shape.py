@@ -18,7 +18,8 @@ def _plan(df, mode="simple") -> str:
     return out.getvalue()
 
 
-# Hash exchanges each report needs: one per aggregation, one more for a
+# Hash exchanges each report needs: one per aggregation (sections are first
+# reduced to one row each where copies must not count), one more for a
 # top-1 window over the aggregated rows.
 EXCHANGES = {
     "building_semester_enrollment": 1,
@@ -37,11 +38,11 @@ EXCHANGES = {
     "reexported_class_lines": 2,
     "exam_hall_conflicts": 3,
     "building_slot_utilization": 3,
-    "department_seat_fill": 1,
-    "course_offering_trend": 2,
+    "department_seat_fill": 2,
+    "course_offering_trend": 3,
     "proctor_exam_load": 3,
     "campus_exam_slots": 1,
-    "overbooked_sections": 1,
+    "overbooked_sections": 2,
     "load_class_schedule": 0,
     "quarantined_class_lines": 0,
 }
@@ -99,4 +100,4 @@ def test_seat_check_joins_aggregated_sides(spark, small_tables):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan and "CartesianProduct" not in plan
     # Sessions: one exchange to de-duplicate, one on the hall; rooms: only their
     # aggregation's exchange, whose partitioning the join reuses.
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3, plan
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 4, plan

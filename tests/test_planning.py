@@ -44,6 +44,17 @@ def _two_parts(room):
     return room is not None and "Arr" not in room and len(room.rstrip(" ").split(" ")) == 2
 
 
+def _real_room(room):
+    """The trimmed name of an assigned room, else None."""
+    room = room.strip() if room else ""
+    return room if _two_parts(room) and "arr" not in room.lower().split(" ") else None
+
+
+def _weekdays(days):
+    days = (days or "").strip().upper()
+    return {"UNKNOWN": "", "UNKWN": "", "ARR": "", "TBA": "", "M-F": "MTWRF"}.get(days, days)
+
+
 def _sections(spark):
     return spark.createDataFrame(SECTIONS, SCHEMA)
 
@@ -106,9 +117,11 @@ def _free_rooms(on_date, hour, min_seats):
     letter = "MTWRF"[day.weekday()] if day.weekday() < 5 else None
     seats, busy = {}, set()
     for _, sem, room, days, slot, _, cap in SECTIONS:
-        if sem != semester or room is None or cap is None or not _two_parts(room):
+        room, days = _real_room(room), _weekdays(days)
+        if sem != semester or room is None:
             continue
-        seats[room] = max(seats.get(room, cap), cap)
+        if cap is not None:
+            seats[room] = max(seats.get(room, cap), cap)
         span = _minutes(slot) if slot else None
         if letter and days and letter in days and span and span[0] <= hour * 60 + 59 and span[1] >= hour * 60:
             busy.add(room)
@@ -145,16 +158,16 @@ def test_room_double_bookings_brute_force(spark):
     names = {"M": "Monday", "T": "Tuesday", "W": "Wednesday", "R": "Thursday", "F": "Friday"}
     slots = {}
     for sid, sem, room, days, slot, _, _ in rows:
-        if None in (sem, room, days, slot) or slot in ("", "Unknown", "UNKWN", "Arr", "ARR", "TBA") \
-                or not _two_parts(room):
+        room, days = _real_room(room), _weekdays(days)
+        if None in (sem, room, slot) or slot in ("", "Unknown", "UNKWN", "Arr", "ARR", "TBA"):
             continue
         for letter in days:
             if letter in names:
                 slots.setdefault((sem, room, names[letter], slot), set()).add(sid)
     expected = sorted(((*k, len(v), min(v), max(v)) for k, v in slots.items() if len(v) > 1), key=repr)
     assert rows_of(build_room_double_bookings(df)) == expected
-    # Lower-case 'm' is no Monday, so only Wednesday clashes.
-    assert expected == [("Fall 2026", "Oak 1", "Wednesday", "8:00AM - 8:59AM", 2, 1, 2)]
+    assert expected == [("Fall 2026", "Oak 1", "Monday", "8:00AM - 8:59AM", 2, 1, 9),
+                        ("Fall 2026", "Oak 1", "Wednesday", "8:00AM - 8:59AM", 2, 1, 2)]
 
 
 def test_building_slot_utilization_brute_force(spark):
@@ -163,7 +176,8 @@ def test_building_slot_utilization_brute_force(spark):
     names = {"M": "Monday", "T": "Tuesday", "W": "Wednesday", "R": "Thursday", "F": "Friday"}
     rooms, in_use = {}, {}
     for _, sem, room, days, slot, _, _ in SECTIONS:
-        if sem is None or not _two_parts(room):
+        room, days = _real_room(room), _weekdays(days)
+        if sem is None or room is None:
             continue
         building = room.split(" ")[0]
         rooms.setdefault((sem, building), set()).add(room)
@@ -177,9 +191,9 @@ def test_building_slot_utilization_brute_force(spark):
     assert rows_of(build_building_slot_utilization(df)) == expected
 
 
-DEPT_SCHEMA = "course_code string, semester string, department string, enrolled int, capacity int"
+DEPT_SCHEMA = "section_id bigint, course_code string, semester string, department string, enrolled int, capacity int"
 
-# Made-up extract rows: an exact repeat, overbooking, nulls, zero and negative
+# Made-up sections without their ids: two alike, overbooking, nulls, zero and negative
 # counts, an empty department and malformed semesters.
 DEPT_ROWS = [
     ("BIO 1", "Fall 2025", "BIO", 30, 40),
@@ -197,6 +211,10 @@ DEPT_ROWS = [
 ]
 
 
+def _numbered(spark, rows):
+    return spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], DEPT_SCHEMA)
+
+
 def test_department_seat_fill_brute_force(spark):
     from schedlens.plans.planning import build_department_seat_fill
     totals = {}
@@ -206,7 +224,7 @@ def test_department_seat_fill_brute_force(spark):
         n, offered, filled = totals.get((sem, dept), (0, 0, 0))
         totals[(sem, dept)] = (n + 1, offered + cap, filled + min(enr, cap))
     expected = sorted(((s, d, n, o, f, f * 100 // o) for (s, d), (n, o, f) in totals.items()), key=repr)
-    got = rows_of(build_department_seat_fill(spark.createDataFrame(DEPT_ROWS, DEPT_SCHEMA)))
+    got = rows_of(build_department_seat_fill(_numbered(spark, DEPT_ROWS)))
     assert got == expected
     assert ("Fall 2025", "BIO", 3, 120, 100, 83) in got
 
@@ -215,7 +233,7 @@ def test_course_offering_trend_brute_force(spark):
     from schedlens.plans.planning import build_course_offering_trend
     offerings = {}
     for course, sem, _, enr, cap in DEPT_ROWS:
-        if None in (sem, enr, cap) or cap == 0 or not re.fullmatch(r"(Winter|Spring|Summer|Fall) [0-9]{4}", sem):
+        if None in (sem, enr, cap) or cap <= 0 or enr < 0 or not re.fullmatch(r"(Winter|Spring|Summer|Fall) [0-9]{4}", sem):
             continue
         n, e, c = offerings.get((course, sem), (0, 0, 0))
         offerings[(course, sem)] = (n + 1, e + enr, c + cap)
@@ -227,7 +245,7 @@ def test_course_offering_trend_brute_force(spark):
             expected.append((course, sem, n, e, c, previous and previous[0],
                              None if previous is None else e - previous[1]))
             previous = (sem, e)
-    got = rows_of(build_course_offering_trend(spark.createDataFrame(DEPT_ROWS, DEPT_SCHEMA)))
+    got = rows_of(build_course_offering_trend(_numbered(spark, DEPT_ROWS)))
     assert got == sorted(expected, key=repr)
     assert ("BIO 1", "Spring 2026", 1, 20, 40, "Winter 2026", 15) in got
 
@@ -247,7 +265,7 @@ def test_overbooked_sections_brute_force(spark):
             most = max(most, enr - cap) if most is not None else enr - cap
         groups[(sem, dept)] = (n + 1, n_over + over, most)
     expected = sorted(((s, d, n, o, m) for (s, d), (n, o, m) in groups.items() if o > 0), key=repr)
-    got = rows_of(build_overbooked_sections(spark.createDataFrame(rows, DEPT_SCHEMA)))
+    got = rows_of(build_overbooked_sections(_numbered(spark, rows)))
     assert got == expected
     # The negative capacity leaves CHM with three sections.
     assert ("Fall 2025", "CHM", 3, 2, 6) in got and ("Fall 2025", "BIO", 3, 1, 10) in got

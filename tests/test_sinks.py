@@ -33,14 +33,13 @@ def test_write_report_orders_and_refuses_overwrite(spark, small_tables, tmp_path
 
 def test_dates_are_written_month_first(spark, small_tables, tmp_path):
     out = str(tmp_path / "dated")
-    df = departments.top_department_dated(spark, small_tables)
-    write_report(df, out, ["year"])
+    write_lines(departments.top_department_dated_lines(spark, small_tables), out, ["year"])
     lines = _read_text(out)
-    rows = sorted(df.collect(), key=lambda r: r.year)
+    rows = sorted(departments.top_department_dated(spark, small_tables).collect(), key=lambda r: r.year)
     assert len(lines) == len(rows)
     for line, row in zip(lines, rows):
-        year, start, dept, total = line.split("\t")
-        assert (year, dept, int(total)) == (row.year, row.department, row.total_enrolled)
+        start, dept, total = line.split("\t")
+        assert (dept, int(total)) == (row.department, row.total_enrolled)
         assert start == (f"01-01-{row.year}" if row.year_start else "")
 
 

@@ -129,16 +129,16 @@ def test_replayed_batch_neither_loses_nor_double_counts(spark, tmp_path):
     assert before == rows_of(lecture_slot_counts(accepted_class_lectures(parse_export(everything, CLASS_SCHEDULE))))
 
 
-def test_reader_falls_back_to_the_listing_without_a_pointer(spark, tmp_path):
-    import shutil
-
-    from schedlens.streaming.snapshots import LATEST_POINTER
-
-    landing, result, checkpoint = (str(tmp_path / n) for n in ("landing", "result", "checkpoint"))
+def test_a_fresh_checkpoint_never_brings_back_an_older_result(spark, tmp_path):
+    landing, result = str(tmp_path / "landing"), str(tmp_path / "lectures")
     _lines(spark, "a.csv", FIRST, (2030, 9, 1)).write.parquet(landing)
-    _run(start_exam_slots, spark, landing, result, checkpoint)
+    _run(start_lecture_slot_counts, spark, landing, result, str(tmp_path / "first"))
     _lines(spark, "b.csv", LATE, (2031, 9, 1)).write.mode("append").parquet(landing)
-    _run(start_lecture_slot_counts, spark, landing, str(tmp_path / "lectures"), str(tmp_path / "ck2"))
-    with_pointer = rows_of(current_lecture_slot_counts(spark, str(tmp_path / "lectures")))
-    shutil.rmtree(tmp_path / "lectures" / LATEST_POINTER)
-    assert rows_of(current_lecture_slot_counts(spark, str(tmp_path / "lectures"))) == with_pointer
+    _run(start_lecture_slot_counts, spark, landing, result, str(tmp_path / "first"))
+    newest = rows_of(current_lecture_slot_counts(spark, result))
+    # The new query's batches count from 0 again, below those published before.
+    _run(start_lecture_slot_counts, spark, landing, result, str(tmp_path / "second"))
+    assert rows_of(current_lecture_slot_counts(spark, result)) == newest
+    _lines(spark, "c.csv", FIRST, (2032, 9, 1)).write.mode("append").parquet(landing)
+    _run(start_lecture_slot_counts, spark, landing, result, str(tmp_path / "second"))
+    assert rows_of(current_lecture_slot_counts(spark, result)) != newest

@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from schedlens.__main__ import main
 from schedlens.operators.aggregates import building_semester_totals, building_slot_counts, course_totals
 from schedlens.plans import demand, enrollment, exams
@@ -16,29 +18,30 @@ from schedlens.sources.exports import read_class_schedule, read_class_schedule_v
 from tests.conftest import rows_of
 
 
-def _as_text(lines_df, path):
-    lines_df.select("line").write.text(path)
-    return path
+def _both_ways(spark, lines, folder, read):
+    """The lines read from text, where a carriage return before a line break
+    belongs to the break, and read from a table without those returns."""
+    lines.select("line").write.text(f"{folder}/text")
+    lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")).write.parquet(f"{folder}/table")
+    return read(spark, f"{folder}/text", fmt="text"), read(spark, f"{folder}/table")
 
 
 def test_text_exports_give_the_same_reports(spark, small_tables, tmp_path):
-    classes = read_class_schedule(spark, _as_text(class_lines(spark, small_tables), str(tmp_path / "c")), fmt="text")
-    legacy = read_class_schedule_v1(spark, _as_text(legacy_lines(spark, small_tables), str(tmp_path / "l")), fmt="text")
-    exam = read_exam_schedule(spark, _as_text(exam_lines(spark, small_tables), str(tmp_path / "e")), fmt="text")
-
-    assert classes.count() == class_lines(spark, small_tables).count()
-    assert rows_of(build_course_demand(course_totals(accepted_course_sections(classes)))) == \
-        rows_of(demand.course_demand(spark, small_tables))
-    assert rows_of(building_semester_totals(accepted_legacy_enrollment(legacy))) == \
-        rows_of(enrollment.building_semester_enrollment(spark, small_tables))
-    assert rows_of(building_slot_counts(accepted_exams(exam))) == \
-        rows_of(exams.exam_slots_by_building(spark, small_tables))
+    demand_of = lambda rows: build_course_demand(course_totals(accepted_course_sections(rows)))
+    enrollment_of = lambda rows: building_semester_totals(accepted_legacy_enrollment(rows))
+    slots_of = lambda rows: building_slot_counts(accepted_exams(rows))
+    for name, lines, read, report in (("c", class_lines, read_class_schedule, demand_of),
+                                      ("l", legacy_lines, read_class_schedule_v1, enrollment_of),
+                                      ("e", exam_lines, read_exam_schedule, slots_of)):
+        text, table = _both_ways(spark, lines(spark, small_tables), str(tmp_path / name), read)
+        assert text.count() == table.count()
+        assert rows_of(report(text)) == rows_of(report(table))
 
 
 def test_text_reader_keeps_file_and_odd_lines(spark, tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()
-    # Made-up export file: header, quoted comma, stray carriage return, blank line.
+    # Made-up export file: header, quoted comma, carriage return before a line break, blank line.
     (folder / "classes_2030.csv").write_text(
         "Reg No,Course,Section,Semester,Dept,Room,Days,Time,Title,Enrolled,Capacity\n"
         "1,BIO 1,A,Fall 2030,BIO,Oak 1,MWF,8:00AM - 8:59AM,\"Intro, Lab\",20,30\n"
@@ -50,7 +53,7 @@ def test_text_reader_keeps_file_and_odd_lines(spark, tmp_path):
     assert all(r.file_name.endswith("classes_2030.csv") for r in rows)
     by_fields = sorted(((r.n_fields, r.capacity) for r in rows), key=repr)
     # The quoted comma shifts the counts: field 10 of that line is its enrollment.
-    assert by_fields == [(1, None), (11, 30), (11, None), (11, None), (12, 20)]
+    assert by_fields == [(1, None), (11, 30), (11, 30), (11, None), (12, 20)]
 
 
 def test_command_line_exports_a_report(spark, small_tables, tmp_path, capsys):
