@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schedlens.plans import audits, demand, departments, enrollment, exams, lectures, loads, planning, vacancy
+from schedlens.plans import audits, demand, departments, enrollment, exams, lectures, loads, planning, room_search, students, vacancy
 
 
 @dataclass(frozen=True)
@@ -122,6 +122,14 @@ REPORTS: dict[str, Report] = {
                                        planning.BUILDING_SEMESTER_GROWTH_SQL),
     "rooms_free_on_date": Report(planning.rooms_free_on_date, ("room",),
                                  planning.ROOMS_FREE_ON_DATE_SQL),
+    "free_rooms_for_event": Report(room_search.free_rooms_for_event, ("room",), room_search.FREE_ROOMS_FOR_EVENT_SQL),
+    "large_room_bookings": Report(room_search.large_room_bookings, ("semester", "room"), room_search.LARGE_ROOM_BOOKINGS_SQL),
+    "overfull_section_moves": Report(room_search.overfull_section_moves, ("section_id",), room_search.OVERFULL_SECTION_MOVES_SQL),
+    "exam_hall_moves": Report(room_search.exam_hall_moves, ("hall", "starts_at"), room_search.EXAM_HALL_MOVES_SQL),
+    "student_exam_clashes": Report(students.student_exam_clashes, ("student_id", "first_exam_id", "second_exam_id"),
+                                   students.STUDENT_EXAM_CLASHES_SQL),
+    "building_enrollment_history": Report(enrollment.building_enrollment_history, ("building", "year"),
+                                          enrollment.BUILDING_ENROLLMENT_HISTORY_SQL),
     "overbooked_sections": Report(planning.overbooked_sections, ("semester", "department"),
                                   planning.OVERBOOKED_SECTIONS_SQL),
     "department_seat_fill": Report(planning.department_seat_fill, ("semester", "department"),

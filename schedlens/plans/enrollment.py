@@ -6,7 +6,7 @@ Plan: scan ``line`` -> split -> filter -> partial sum -> one hash exchange on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from schedlens.operators.aggregates import building_semester_totals
@@ -19,9 +19,10 @@ from schedlens.operators.cleaning import (
     keep_valid_counts,
 )
 from schedlens.operators.projections import with_building, with_building_semester_label
-from schedlens.plans.export_lines_sql import INSIDE_BUILDING_PLACEHOLDER, LEGACY_ROWS_CTE
-from schedlens.plans.inputs import legacy_rows, section_rows
-from schedlens.sources.layouts import CLASS_SCHEDULE_V1
+from schedlens.functions.text import year_of_semester
+from schedlens.plans.export_lines_sql import CLASS_ROWS_CTE, INSIDE_BUILDING_PLACEHOLDER, LEGACY_ROWS_CTE
+from schedlens.plans.inputs import class_rows, legacy_rows, section_rows
+from schedlens.sources.layouts import CLASS_SCHEDULE, CLASS_SCHEDULE_V1
 
 
 def accepted_legacy_enrollment(legacy: DataFrame, match: str = SUBSTRING) -> DataFrame:
@@ -69,6 +70,58 @@ def enrollment_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_enrollment_report_lines(building_semester_enrollment(spark, tables_dir))
 
 
+def build_enrollment_history(legacy: DataFrame, current: DataFrame) -> DataFrame:
+    """Students and seats per building and year, with the change over ten years.
+
+    A year that the current export knows comes from it alone, the others from the
+    legacy export. Both are aggregated first; the windows see one row per building
+    and year.
+    """
+    def totals(rows: DataFrame, fewest: int, most: int, is_current: bool) -> DataFrame:
+        return (rows.transform(keep_field_count, fewest, most)
+                    .transform(keep_valid_counts, ("enrolled",))
+                    .withColumn("year", year_of_semester(F.col("semester")))
+                    .where(F.col("year").rlike(r"^[0-9]{4}\z"))
+                    .transform(with_building)
+                    .select("building", "year", F.lit(is_current).alias("is_current"), "enrolled", F.coalesce("capacity", F.lit(0)).alias("capacity")))
+
+    lines = totals(legacy, CLASS_SCHEDULE_V1.width - 1, CLASS_SCHEDULE_V1.width, False).union(
+        totals(current, CLASS_SCHEDULE.width, CLASS_SCHEDULE.width, True))
+    sums = lines.groupBy("building", "year", "is_current").agg(
+        F.sum("enrolled").alias("total_enrolled"), F.sum("capacity").alias("total_capacity"))
+    chosen = (sums.withColumn("known", F.max("is_current").over(Window.partitionBy("year")))
+                  .where(F.col("is_current") == F.col("known"))
+                  .transform(drop_unknown_buildings, SUBSTRING))
+    decade_before = Window.partitionBy("building").orderBy(F.col("year").cast("int")).rangeBetween(-10, -10)
+    change = lambda column: F.col(column) - F.first(column).over(decade_before)
+    return chosen.select("building", "year", "total_enrolled", "total_capacity",
+                         change("total_enrolled").alias("enrolled_change"), change("total_capacity").alias("capacity_change"))
+
+
+def building_enrollment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrollment and seats of every building through the years of both class exports."""
+    return build_enrollment_history(legacy_rows(spark, tables_dir), class_rows(spark, tables_dir))
+
+
+_HISTORY_SELECT = """
+  SELECT split_part(room, ' ', 1) AS building, string_split(rtrim(semester, ' '), ' ')[2] AS year, enrolled, coalesce(capacity, 0) AS capacity
+  FROM {rows} WHERE n_fields BETWEEN {fewest} AND {most} AND enrolled IS NOT NULL
+    AND regexp_full_match(string_split(rtrim(semester, ' '), ' ')[2], '[0-9]{{4}}')"""
+
+BUILDING_ENROLLMENT_HISTORY_SQL = f"""
+WITH {LEGACY_ROWS_CTE}, {CLASS_ROWS_CTE},
+current_lines AS ({_HISTORY_SELECT.format(rows='class_rows', fewest=11, most=11)}),
+legacy_lines AS ({_HISTORY_SELECT.format(rows='legacy_rows', fewest=8, most=9)}),
+totals AS (
+  SELECT building, year, CAST(sum(enrolled) AS BIGINT) AS total_enrolled, CAST(sum(capacity) AS BIGINT) AS total_capacity
+  FROM (FROM current_lines UNION ALL FROM legacy_lines WHERE year NOT IN (SELECT year FROM current_lines))
+  WHERE NOT {INSIDE_BUILDING_PLACEHOLDER.format('building')}
+  GROUP BY ALL
+)
+SELECT t.building, t.year, t.total_enrolled, t.total_capacity,
+       t.total_enrolled - b.total_enrolled AS enrolled_change, t.total_capacity - b.total_capacity AS capacity_change
+FROM totals t LEFT JOIN totals b ON b.building = t.building AND CAST(b.year AS INTEGER) = CAST(t.year AS INTEGER) - 10"""
+
 _ENROLLMENT_SELECT = """
 SELECT building, semester, CAST(sum(enrolled) AS BIGINT) AS total_enrolled
 FROM (SELECT semester, split_part(room, ' ', 1) AS building, enrolled FROM {source} WHERE {where})

@@ -121,11 +121,12 @@ UNKNOWN_DAYS = ("UNKNOWN", "UNKWN", "ARR", "TBA")
 def in_real_rooms(sections: DataFrame) -> DataFrame:
     """Sections in a room of their own, with the padding around its name removed.
 
-    A room is a building and a number; ``arr`` in any case means none was assigned.
+    A room is a building and a number; ``arr`` in any case instead of the number
+    means that none was assigned.
     """
     return (sections.withColumn("room", trim_control(F.col("room")))
                     .where(is_assigned_room(F.col("room"))
-                           & ~F.lower("room").rlike(r"(^| )arr( |$)")))
+                           & ~F.lower("room").endswith(" arr")))
 
 
 def with_meeting_days(sections: DataFrame) -> DataFrame:
@@ -208,14 +209,14 @@ def rooms_free_on_date(spark: SparkSession, tables_dir: str, on_date: str = DEFA
 
 # Sections in real rooms, with rooms trimmed and days as weekday letters.
 _TRIMMED = "regexp_replace({0}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
-_MEETING_SECTIONS = f"""(
+MEETING_SECTIONS = f"""(
   SELECT section_id, semester, time_slot, capacity, room,
          CASE WHEN days IN ('UNKNOWN', 'UNKWN', 'ARR', 'TBA') THEN ''
               WHEN days = 'M-F' THEN 'MTWRF' ELSE days END AS days
   FROM (SELECT * REPLACE ({_TRIMMED.format('room')} AS room, upper({_TRIMMED.format('days')}) AS days)
         FROM sections)
   WHERE room IS NOT NULL AND NOT contains(room, 'Arr') AND len(string_split(room, ' ')) = 2
-    AND NOT regexp_matches(lower(room), '(^| )arr( |$)'))"""
+    AND NOT lower(room) LIKE '% arr')"""
 
 ROOMS_OVER_CAPACITY_SQL = f"""
 SELECT room, max(capacity) AS max_capacity, CAST(count(*) AS BIGINT) AS n_sections
@@ -251,7 +252,7 @@ _SLOT_PARTS = (r"regexp_extract(time_slot, '^\s*(\d{1,2}):(\d{2})\s*([AaPp][Mm])
 
 ROOMS_FREE_ON_DATE_SQL = f"""
 WITH in_semester AS (
-  SELECT * FROM {_MEETING_SECTIONS} WHERE semester = 'Fall 2026'
+  SELECT * FROM {MEETING_SECTIONS} WHERE semester = 'Fall 2026'
 ), rooms AS (
   SELECT room, max(capacity) AS seats FROM in_semester GROUP BY room
   HAVING max(capacity) >= {DEFAULT_MIN_CAPACITY}
@@ -316,7 +317,7 @@ FROM (
   SELECT semester, room, time_slot, section_id,
          CASE letter WHEN 'M' THEN 'Monday' WHEN 'T' THEN 'Tuesday' WHEN 'W' THEN 'Wednesday'
                      WHEN 'R' THEN 'Thursday' ELSE 'Friday' END AS weekday
-  FROM (SELECT *, unnest(regexp_extract_all(days, '[MTWRF]')) AS letter FROM {_MEETING_SECTIONS}
+  FROM (SELECT *, unnest(regexp_extract_all(days, '[MTWRF]')) AS letter FROM {MEETING_SECTIONS}
         WHERE semester IS NOT NULL AND days IS NOT NULL AND time_slot IS NOT NULL
           AND time_slot NOT IN ('', 'Unknown', 'UNKWN', 'Arr', 'ARR', 'TBA')))
 GROUP BY semester, room, weekday, time_slot
@@ -370,7 +371,7 @@ def building_slot_utilization(spark: SparkSession, tables_dir: str) -> DataFrame
 
 BUILDING_SLOT_UTILIZATION_SQL = f"""
 WITH rooms AS (
-  SELECT semester, split_part(room, ' ', 1) AS building, room, days, time_slot FROM {_MEETING_SECTIONS}
+  SELECT semester, split_part(room, ' ', 1) AS building, room, days, time_slot FROM {MEETING_SECTIONS}
   WHERE semester IS NOT NULL
 ), meetings AS (
   SELECT DISTINCT semester, building, room, time_slot,

@@ -48,6 +48,10 @@ EXCHANGES = {
 }
 
 
+# Reports that combine tables, or classes and exams with others at the same time.
+JOINING = {"exam_seat_overflows", "free_rooms_for_event", "overfull_section_moves", "exam_hall_moves", "student_exam_clashes"}
+
+
 @pytest.mark.parametrize("name", sorted(EXCHANGES))
 def test_shuffle_budget(spark, small_tables, name):
     plan = _plan(REPORTS[name].query(spark, small_tables))
@@ -58,10 +62,11 @@ def test_shuffle_budget(spark, small_tables, name):
 def test_no_python_joins_or_row_sorts_in_plans(spark, small_tables, name):
     plan = _plan(REPORTS[name].query(spark, small_tables))
     assert not re.search(r"PythonUDF|BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", plan)
-    if name != "exam_seat_overflows":
-        assert not re.search(r"Join|Expand|CartesianProduct", plan), plan
+    assert not re.search(r"Expand|CartesianProduct|NestedLoop", plan), plan
+    if name not in JOINING:
+        assert "Join" not in plan, plan
     # Sort-based aggregation only where strings are compared over aggregated rows.
-    if name != "exam_hall_conflicts":
+    if name not in {"exam_hall_conflicts", "exam_hall_moves"}:
         assert "SortAggregate" not in plan, plan
 
 

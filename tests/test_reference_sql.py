@@ -11,7 +11,7 @@ import pytest
 
 from schedlens.catalog import REPORTS
 
-TABLES = ("section_lines", "legacy_section_lines", "exam_lines", "sections", "exams")
+TABLES = ("section_lines", "legacy_section_lines", "exam_lines", "sections", "section_dates", "exams", "registrations")
 WITH_SQL = sorted(name for name, report in REPORTS.items() if report.sql)
 
 
