@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("report", choices=sorted(STREAMS))
     stream.add_argument("--landing", required=True, help="folder the export files land in")
     stream.add_argument("--format", default="parquet", choices=("parquet", "text"))
-    stream.add_argument("--result", required=True, help="folder of the published snapshots")
+    stream.add_argument("--result", required=True, help="folder of the result table")
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
     stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
     stream.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")

@@ -11,11 +11,11 @@ from schedlens.streaming.jobs import (
     start_lecture_slot_counts,
 )
 from schedlens.streaming.landing import LINES_SCHEMA, landed_lines
-from schedlens.streaming.snapshots import current_snapshot, snapshot_path, start_snapshot_stream
+from schedlens.streaming.results import current_result, start_result_stream
 
 __all__ = [
     "LINES_SCHEMA", "current_building_vacancy", "current_course_demand", "current_exam_slots",
-    "current_lecture_slot_counts", "current_snapshot", "landed_lines", "snapshot_path",
+    "current_lecture_slot_counts", "current_result", "landed_lines",
     "start_building_vacancy", "start_course_demand", "start_exam_slots", "start_lecture_slot_counts",
-    "start_snapshot_stream",
+    "start_result_stream",
 ]

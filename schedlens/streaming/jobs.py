@@ -29,7 +29,12 @@ from schedlens.plans.vacancy import accepted_room_usage, build_building_vacancy
 from schedlens.sources.exports import parse_export
 from schedlens.sources.layouts import CLASS_SCHEDULE, EXAM_SCHEDULE
 from schedlens.streaming.landing import landed_lines
-from schedlens.streaming.snapshots import current_snapshot, start_snapshot_stream
+from schedlens.streaming.results import current_result, start_result_stream
+
+LECTURE_SLOT = ("semester", "weekday", "time_slot")
+EXAM_SLOT = ("building", "start_time")
+COURSE = ("course_name", "department")
+BUILDING = ("building",)
 
 
 def lecture_slot_count_updates(lines: DataFrame) -> DataFrame:
@@ -59,8 +64,8 @@ def start_lecture_slot_counts(spark: SparkSession, landing_dir: str, result_dir:
                               processing_time: str | None = None) -> StreamingQuery:
     """Keep lecture counts per semester, weekday and hour band current."""
     lines = landed_lines(spark, landing_dir, fmt, max_files_per_trigger)
-    return start_snapshot_stream(lecture_slot_count_updates(lines), result_dir, checkpoint_dir,
-                                 available_now=available_now, processing_time=processing_time)
+    return start_result_stream(lecture_slot_count_updates(lines), LECTURE_SLOT, result_dir, checkpoint_dir,
+                               available_now=available_now, processing_time=processing_time)
 
 
 def start_exam_slots(spark: SparkSession, landing_dir: str, result_dir: str,
@@ -70,8 +75,8 @@ def start_exam_slots(spark: SparkSession, landing_dir: str, result_dir: str,
                      processing_time: str | None = None) -> StreamingQuery:
     """Keep exam counts per building and start time current."""
     lines = landed_lines(spark, landing_dir, fmt, max_files_per_trigger)
-    return start_snapshot_stream(exam_slot_count_updates(lines), result_dir, checkpoint_dir,
-                                 available_now=available_now, processing_time=processing_time)
+    return start_result_stream(exam_slot_count_updates(lines), EXAM_SLOT, result_dir, checkpoint_dir,
+                               available_now=available_now, processing_time=processing_time)
 
 
 def start_course_demand(spark: SparkSession, landing_dir: str, result_dir: str,
@@ -80,11 +85,10 @@ def start_course_demand(spark: SparkSession, landing_dir: str, result_dir: str,
                         available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
     """Keep course demand labels current: per-course sums and counts are the
-    state, and every batch relabels the courses from the updated averages."""
+    state, and readers label the courses from the updated averages."""
     lines = landed_lines(spark, landing_dir, fmt, max_files_per_trigger)
-    return start_snapshot_stream(course_total_updates(lines), result_dir, checkpoint_dir,
-                                 finish=build_course_demand, available_now=available_now,
-                                 processing_time=processing_time)
+    return start_result_stream(course_total_updates(lines), COURSE, result_dir, checkpoint_dir,
+                               available_now=available_now, processing_time=processing_time)
 
 
 def start_building_vacancy(spark: SparkSession, landing_dir: str, result_dir: str,
@@ -93,30 +97,27 @@ def start_building_vacancy(spark: SparkSession, landing_dir: str, result_dir: st
                            available_now: bool = True,
                            processing_time: str | None = None) -> StreamingQuery:
     """Keep each building's share of empty seats current: seat sums are the
-    state, and every batch recomputes the percentages from them."""
+    state, and readers compute the percentages from them."""
     lines = landed_lines(spark, landing_dir, fmt, max_files_per_trigger)
-    return start_snapshot_stream(building_seat_updates(lines), result_dir, checkpoint_dir,
-                                 finish=build_building_vacancy, available_now=available_now,
-                                 processing_time=processing_time)
+    return start_result_stream(building_seat_updates(lines), BUILDING, result_dir, checkpoint_dir,
+                               available_now=available_now, processing_time=processing_time)
 
 
 def current_lecture_slot_counts(spark: SparkSession, result_dir: str) -> DataFrame:
     """Newest lecture counts."""
-    return current_snapshot(spark, result_dir).select(
-        "semester", "weekday", "time_slot", "lecture_count")
+    return current_result(spark, LECTURE_SLOT, result_dir)
 
 
 def current_exam_slots(spark: SparkSession, result_dir: str) -> DataFrame:
     """Newest exam counts per building and start time."""
-    return current_snapshot(spark, result_dir).select("building", "start_time", "exam_count")
+    return current_result(spark, EXAM_SLOT, result_dir)
 
 
 def current_course_demand(spark: SparkSession, result_dir: str) -> DataFrame:
     """Newest course demand labels."""
-    return current_snapshot(spark, result_dir).select(
-        "course_name", "department", "avg_enrolled", "avg_capacity", "demand")
+    return build_course_demand(current_result(spark, COURSE, result_dir))
 
 
 def current_building_vacancy(spark: SparkSession, result_dir: str) -> DataFrame:
     """Newest share of empty seats per building."""
-    return current_snapshot(spark, result_dir).select("building", "percent_vacant")
+    return build_building_vacancy(current_result(spark, BUILDING, result_dir))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from schedlens.operators.aggregates import building_slot_counts, course_totals, lecture_slot_counts
 from schedlens.plans.demand import accepted_course_sections, build_course_demand
 from schedlens.plans.exams import accepted_exams
@@ -12,6 +14,7 @@ from schedlens.sources.exports import parse_export
 from schedlens.sources.layouts import CLASS_SCHEDULE, EXAM_SCHEDULE
 from schedlens.operators.aggregates import building_totals
 from schedlens.plans.vacancy import accepted_room_usage, build_building_vacancy
+from schedlens.streaming import results
 from schedlens.streaming import (
     current_building_vacancy,
     current_course_demand,
@@ -115,7 +118,7 @@ def test_replayed_batch_neither_loses_nor_double_counts(spark, tmp_path):
     _lines(spark, *("f2.csv", LATE), (2035, 1, 1)).write.mode("append").parquet(landing)
     _run(start_lecture_slot_counts, spark, landing, result, checkpoint)
     before = rows_of(current_lecture_slot_counts(spark, result))
-    # Simulate a failure after the last batch published its snapshot but before
+    # Simulate a failure after the last batch published its rows but before
     # it was recorded as committed: the restarted job replays that batch.
     commits = os.path.join(checkpoint, "commits")
     last = max(int(name) for name in os.listdir(commits) if name.isdigit())
@@ -129,16 +132,28 @@ def test_replayed_batch_neither_loses_nor_double_counts(spark, tmp_path):
     assert before == rows_of(lecture_slot_counts(accepted_class_lectures(parse_export(everything, CLASS_SCHEDULE))))
 
 
-def test_a_fresh_checkpoint_never_brings_back_an_older_result(spark, tmp_path):
+def test_a_fresh_checkpoint_needs_a_new_result_folder(spark, tmp_path):
     landing, result = str(tmp_path / "landing"), str(tmp_path / "lectures")
     _lines(spark, "a.csv", FIRST, (2030, 9, 1)).write.parquet(landing)
     _run(start_lecture_slot_counts, spark, landing, result, str(tmp_path / "first"))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start_lecture_slot_counts(spark, landing, result, str(tmp_path / "second"))
     _lines(spark, "b.csv", LATE, (2031, 9, 1)).write.mode("append").parquet(landing)
     _run(start_lecture_slot_counts, spark, landing, result, str(tmp_path / "first"))
-    newest = rows_of(current_lecture_slot_counts(spark, result))
-    # The new query's batches count from 0 again, below those published before.
-    _run(start_lecture_slot_counts, spark, landing, result, str(tmp_path / "second"))
-    assert rows_of(current_lecture_slot_counts(spark, result)) == newest
-    _lines(spark, "c.csv", FIRST, (2032, 9, 1)).write.mode("append").parquet(landing)
-    _run(start_lecture_slot_counts, spark, landing, result, str(tmp_path / "second"))
-    assert rows_of(current_lecture_slot_counts(spark, result)) != newest
+
+
+def test_a_batch_writes_only_what_it_changed_and_parts_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(results, "PARTS_BEFORE_MERGE", 3)
+    landing, result, checkpoint = tmp_path / "landing", tmp_path / "demand", str(tmp_path / "checkpoint")
+    line = "1,x,x,Fall 2030,BIO,Oak 1,M,t,{},{},30"
+    _lines(spark, "0.csv", [line.format(f"Course {i}", 10) for i in range(9)], (2030, 9, 1)).write.parquet(str(landing))
+    _run(start_course_demand, spark, str(landing), str(result), checkpoint)
+    for i in range(1, 8):
+        _lines(spark, f"{i}.csv", [line.format("Course 1", 10 + i)], (2030, 9, 1 + i)).coalesce(1).write.mode("append").parquet(str(landing))
+        if i in (1, 7):  # the batches between run without a restart, so that merged parts are deleted
+            _run(start_course_demand, spark, str(landing), str(result), checkpoint)
+            batches = sorted(result.glob("batch-*"), key=lambda p: int(p.name.split("-")[1]))
+            assert spark.read.parquet(str(batches[-1])).count() == 1
+    assert len(list(result.glob("batch-*"))) < 8
+    everything = parse_export(spark.read.parquet(str(landing)), CLASS_SCHEDULE)
+    assert rows_of(current_course_demand(spark, str(result))) == rows_of(build_course_demand(course_totals(accepted_course_sections(everything))))
