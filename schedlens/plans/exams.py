@@ -84,11 +84,11 @@ def build_exam_hall_conflicts(sessions: DataFrame) -> DataFrame:
         .where(F.lower(F.substring_index("hall", " ", -1)) != "arr") \
         .withColumn("exam_date", trim_control(F.col("exam_date")))
     slot = ["hall", "exam_date", "start_time"]
-    # Three hash aggregations, each with a partial step before its shuffle:
+    # Partitioned once by hall slot, which serves all three aggregations:
     # distinct sessions, then sections per course, then courses per slot.
     # Only the last one, over one row per slot and course, takes the first
     # and last course name (a sort-based aggregate for strings).
-    sessions_per_slot = kept.select(*slot, "course", "section").distinct()
+    sessions_per_slot = kept.select(*slot, "course", "section").repartition(*slot).distinct()
     courses = sessions_per_slot.groupBy(*slot, "course").agg(F.count(F.lit(1)).alias("n_sections"))
     per_hall = courses.groupBy(*slot).agg(
         F.count(F.lit(1)).alias("n_courses"),
@@ -152,15 +152,15 @@ def build_proctor_exam_load(sessions: DataFrame) -> DataFrame:
     proctor; accepted exam lines are those of the exam slot report that name a
     proctor (trimmed of characters U+0000 to U+0020, not empty). Repeated
     lines are copies, so sessions (date, start time, hall, course, section)
-    count once. Three staged aggregations, each partial before its shuffle:
-    sessions, then exams per proctor and day, then per proctor.
+    count once. The rows are partitioned once by term and proctor, which serves all
+    three aggregations: sessions, then exams per proctor and day, then per proctor.
     """
     kept = (accepted_exams(sessions, extra=("term", "course", "section", "exam_date", "proctor"))
             .withColumn("proctor", trim_control(F.col("proctor")))
             .withColumn("exam_date", trim_control(F.col("exam_date")))
             .where(F.col("proctor").isNotNull() & (F.col("proctor") != F.lit(""))))
     distinct_sessions = kept.select("term", "proctor", "exam_date", "start_time", "hall",
-                                    "course", "section").distinct()
+                                    "course", "section").repartition("term", "proctor").distinct()
     per_day = distinct_sessions.groupBy("term", "proctor", "exam_date").agg(
         F.count(F.lit(1)).alias("n"))
     return per_day.groupBy("term", "proctor").agg(

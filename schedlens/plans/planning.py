@@ -33,9 +33,11 @@ from schedlens.functions.calendar import (
     TERM_ORDER,
     WEEKDAY_LETTERS,
     explode_weekdays,
+    meeting_letters,
     semester_of_date,
     term_rank,
     weekday_letter_of_date,
+    weekday_name,
 )
 from schedlens.functions.measures import truncated_div
 from schedlens.functions.text import first_word, is_assigned_room, trim_control
@@ -333,7 +335,7 @@ def build_building_slot_utilization(sections: DataFrame) -> DataFrame:
     placeholder hour bands do not meet). Rooms count once however many
     sections they hold.
 
-    No join: each room contributes one marker row per semester and one row
+    No join: each section gives one marker row for its room and one row
     per weekly meeting; a single count of distinct rooms per (semester,
     building, weekday, time_slot) gives the rooms in use, and the marker group
     (no weekday) gives the building's room count, spread to its hour bands by
@@ -345,14 +347,13 @@ def build_building_slot_utilization(sections: DataFrame) -> DataFrame:
              .transform(with_meeting_days)
              .select("semester", "room", "days", "time_slot")
              .transform(with_building))
-    markers = rooms.select("semester", "building", "room",
-                           F.lit(None).cast("string").alias("weekday"),
-                           F.lit(None).cast("string").alias("time_slot"))
-    timed = rooms.where(F.col("days").isNotNull() & F.col("time_slot").isNotNull()
-                        & (F.col("time_slot") != F.lit(""))
-                        & ~F.col("time_slot").isin(list(UNTIMED_SLOTS)))
-    meetings = explode_weekdays(timed).select("semester", "building", "room", "weekday", "time_slot")
-    distinct_rooms = markers.unionByName(meetings).distinct()
+    timed = (F.col("days").isNotNull() & (F.col("time_slot") != F.lit(""))
+             & ~F.col("time_slot").isin(list(UNTIMED_SLOTS)))
+    marker = F.array(F.lit(None).cast("string"))
+    letters = F.when(timed, F.concat(marker, meeting_letters(F.col("days")))).otherwise(marker)
+    distinct_rooms = (rooms.withColumn("weekday", F.explode(F.transform(letters, weekday_name)))
+                           .withColumn("time_slot", F.when(F.col("weekday").isNotNull(), F.col("time_slot")))
+                           .drop("days").distinct())
     counts = distinct_rooms.groupBy("semester", "building", "weekday", "time_slot").agg(
         F.count(F.lit(1)).alias("n_rooms"))
     per_building = Window.partitionBy("semester", "building")

@@ -36,11 +36,11 @@ EXCHANGES = {
     "rooms_free_on_date": 1,
     "room_double_bookings": 2,
     "reexported_class_lines": 2,
-    "exam_hall_conflicts": 3,
+    "exam_hall_conflicts": 1,
     "building_slot_utilization": 3,
     "department_seat_fill": 2,
     "course_offering_trend": 3,
-    "proctor_exam_load": 3,
+    "proctor_exam_load": 1,
     "campus_exam_slots": 1,
     "overbooked_sections": 2,
     "load_class_schedule": 0,
