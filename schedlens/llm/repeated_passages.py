@@ -168,12 +168,16 @@ def cut_regions(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """Repeated byte ranges of ``texts`` (``id``, ``data``) per ``id``; they may overlap."""
+    """Repeated byte ranges of ``texts`` (``id``, ``data``) per ``id``; they may overlap.
+
+    What is counted per anchor or region is written before it is joined back, as
+    Spark splits the rows of a common anchor only where both sides come from a scan.
+    """
     regions = keep(find_regions(texts), "regions")
-    common = regions.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    common = keep(regions.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "common-anchors")
     shared = keep(regions.join(common, "anchor"), "shared-regions")
-    different = shared.groupBy("anchor", "region").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "end")).alias("first"))
-    anchors = different.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    different = keep(shared.groupBy("anchor", "region").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "end")).alias("first")), "different-regions")
+    anchors = keep(different.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "contested-anchors")
     # A region that occurs again is repeated as a whole; the shards need it for the sake of the others.
     contested = keep(
         different.join(anchors, "anchor").select("anchor", "region", "copies", "first.*", F.ceil(F.col("n") / SHARD_REGIONS).alias("shards")), "contested-regions"
@@ -186,7 +190,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     )
     single = contested.where("copies = 1").select("anchor", "region")
     parts = parts.join(single, ["anchor", "region"]).groupBy("anchor", "region").agg(F.collect_list(F.struct("at", "to")).alias("ranges"))
-    some = single.join(parts, ["anchor", "region"], "left").select("anchor", "region", F.coalesce("ranges", F.array().cast("array<struct<at:long,to:long>>")).alias("ranges"))
+    ranges_or_none = F.coalesce("ranges", F.array().cast("array<struct<at:long,to:long>>"))
+    some = keep(single.join(parts, ["anchor", "region"], "left").select("anchor", "region", ranges_or_none.alias("ranges")), "region-ranges")
     spans = shared.join(some, ["anchor", "region"], "left").select(
         "id",
         F.explode(
