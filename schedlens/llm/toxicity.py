@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Container, Iterable, Iterator
+from itertools import pairwise
 from math import exp, log
 
 import numpy as np
@@ -41,6 +42,24 @@ def counted_features(features: Iterable[str]) -> list[str]:
     return [*counts, *(f"{n}{f}" for f, most in counts.items() if most > 1 for n in range(2, min(most, COUNTED_WORDS) + 1))]
 
 
+class TellingStarts(dict):
+    """Whether a token with these first three characters can have one of some features.
+
+    Letters stand for themselves unless they are repeated. So the first three
+    letters of a token already rule out most words before they are restored.
+    """
+
+    def __init__(self, features: Iterable[str]):
+        super().__init__()
+        self.known = {feature.rstrip("$")[:3] for feature in features}
+
+    def __missing__(self, start: str) -> bool:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        telling = self[start] = start in self.known or not start.isalpha() or any(a == b for a, b in pairwise(start))
+        return telling
+
+
 def text_words(text: str) -> set[str]:
     """Distinct lower-case tokens of ``text``, with spaced words joined."""
     text = text.lower()
@@ -151,7 +170,8 @@ def score_texts(texts: DataFrame, model: dict[str, float], weights: dict[str, fl
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, weights, (level, slope, slope_others) = shared.value
         single = {f.lstrip("234") for f in weights}
-        memory: dict[str, tuple[float, ...]] = {}
+        telling = TellingStarts(single).__getitem__
+        memory: dict[str, tuple[str, ...]] = {}
 
         def strong(token: str) -> tuple[float, ...]:
             if len(memory) >= REMEMBERED_WORDS:
@@ -163,7 +183,7 @@ def score_texts(texts: DataFrame, model: dict[str, float], weights: dict[str, fl
             scores = []
             for text in batch["text"]:
                 found = []
-                for token in text_words(text.as_py() or ""):
+                for token in [t for t in text_words(text.as_py() or "") if telling(t[:3])]:
                     known = memory.get(token)
                     found += strong(token) if known is None else known
                 best, others = evidence([weights[f] for f in counted_features(found) if f in weights])
