@@ -11,6 +11,8 @@ import re
 from collections import Counter
 from math import log
 
+import numpy as np
+
 #: Letters that a character may stand for; an empty string drops it.
 IMITATIONS = {
     "0": ("o",), "1": ("i", "l"), "2": ("z",), "3": ("e",), "4": ("a",), "5": ("s",), "6": ("g", "b"), "7": ("t",), "8": ("b",), "9": ("g",),
@@ -20,23 +22,30 @@ IMITATIONS = {
 READING_COST = {"": 0.5, "letter": 0.0, "imitation": 1.0, "repetition": 1.0}
 MODEL_LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ")
 BOUNDARY = " "
+ALPHABET = BOUNDARY + "".join(sorted(MODEL_LETTERS))
+#: The code of characters that are neither model letters nor white space.
+FOREIGN = len(ALPHABET)
+LETTER_CODES = bytes(0 if chr(b).isspace() else ALPHABET.find(chr(b)) % (FOREIGN + 1) for b in range(256))
 SPACED = re.compile(r"(?<!\S)\S(?:[ .\-_]\S){2,}(?!\S)")
 REPEATED = re.compile(r"(.)\1\1")
 EDGES = re.compile(r"^[^\w@$]+|[\W_]+$")
 
 
-def letter_trigrams(words: dict[str, int]) -> Counter[str]:
-    """Letter trigrams of ``words`` with their counts; a space marks a word's ends.
+def letter_trigrams(texts: list[str]) -> Counter[str]:
+    """Letter trigrams of the words of lower-case ``texts`` with their counts; a space marks a word's ends.
 
     Only words of Latin letters count, so there are at most 59 cubed trigrams.
     """
-    counts: Counter[str] = Counter()
-    for word, n in words.items():
-        if MODEL_LETTERS.issuperset(word):
-            padded = f"{BOUNDARY}{BOUNDARY}{word}{BOUNDARY}"
-            for i in range(len(padded) - 2):
-                counts[padded[i : i + 3]] += n
-    return counts
+    codes = np.frombuffer(f"  {' '.join(texts)} ".encode("latin-1", "replace").translate(LETTER_CODES), np.uint8).astype(np.int32)
+    word = np.cumsum(codes == 0, dtype=np.int32)
+    foreign = np.zeros(word[-1] + 1, bool)
+    foreign[word[codes == FOREIGN]] = True
+    first, middle, last = codes[:-2], codes[1:-1], codes[2:]
+    counted = ((middle > 0) | (last > 0)) & ~foreign[word[2:] - (last == 0)]
+    trigrams = (np.where(middle > 0, first, 0) * FOREIGN + middle) * FOREIGN + last
+    counts = np.bincount(trigrams[counted])
+    found = np.flatnonzero(counts)
+    return Counter({ALPHABET[t // FOREIGN**2] + ALPHABET[t // FOREIGN % FOREIGN] + ALPHABET[t % FOREIGN]: n for t, n in zip(found.tolist(), counts[found].tolist(), strict=True)})
 
 
 def letter_model(trigrams: dict[str, int]) -> dict[str, float]:

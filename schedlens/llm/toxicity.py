@@ -28,6 +28,7 @@ LEAST_TOXIC_TEXTS = 3
 COUNTED_WORDS = 4
 LEAST_WEIGHT = 1.0
 REMEMBERED_WORDS = 400_000
+ROWS_AT_ONCE = 256
 JUDGED = pa.schema([("toxic", pa.int32()), ("best", pa.float64()), ("others", pa.float64())])
 
 
@@ -72,10 +73,8 @@ def count_trigrams(texts: DataFrame) -> dict[str, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter[str] = Counter()
         for batch in batches:
-            words: Counter[str] = Counter()
-            for text in batch["text"]:
-                words.update((text.as_py() or "").lower().split())
-            total.update(letter_trigrams(words))
+            for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, len(batch), ROWS_AT_ONCE)):
+                total.update(letter_trigrams([(text.as_py() or "").lower() for text in part["text"]]))
         yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], ["trigram", "n"])
 
     counted = texts.select("text").mapInArrow(count, "trigram string, n long").groupBy("trigram").agg(F.sum("n").alias("n"))

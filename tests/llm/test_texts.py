@@ -97,6 +97,13 @@ def test_repeated_words_are_counted_once(spark):
 
 
 def test_disguised_words_are_restored():
-    model = letter_model(letter_trigrams({"garden": 50, "water": 40, "tree": 30, "the": 90}))
+    model = letter_model(letter_trigrams(["garden " * 50, "water " * 40, "tree " * 30 + "the " * 90]))
     assert [plain_word(w, model) for w in ("g4rd3n", "w.a.t.e.r", "gaaaarden", "tree,", "12")] == ["garden", "water", "garden", "tree", ""]
     assert spaced_words("see w a t e r here") == ["water"]
+
+
+def test_letter_trigrams_leave_out_words_with_other_characters():
+    texts = ["ab  über\tab", "", "x1 ab, 日本 ab", " y\n", "l'été"]
+    padded = [f"  {word} " for word in ("ab", "über", "ab", "ab", "y")]
+    assert letter_trigrams(texts) == Counter(word[i : i + 3] for word in padded for i in range(len(word) - 2))
+    assert not letter_trigrams([]) and not letter_trigrams([""])
