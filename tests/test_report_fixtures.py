@@ -203,16 +203,18 @@ def test_exam_seat_overflows(spark):
         "20309|BIO 1|1|t| Oak 1 |12/01/2030|Mon|09:00|x|x|120",
         "20309|GEO 2|1|t|Oak 1|12/02/2030|Tue|09:00|x|x|80",
         "20309|CHM 3|1|t|Elm 1|12/01/2030|Mon|09:00|x|x|500",
+        "20309|CHM 3|2|t|Elm 1|12/01/2030|Mon|09:00|x|x|200",
         "20309|PHY 4|1|t|Oak 2|12/01/2030|Mon|09:00|x|x|n/a",
         "20309|MAT 5|1|t|Pine 1|12/01/2030|Mon|09:00|x|x|900",
     ]
-    # Made-up exams (one repeated with a padded hall) and made-up sections.
+    # Made-up exams (one repeated with a padded hall, two sections that only
+    # together overflow their hall) and made-up sections.
     parsed = parse_export(lines_df(spark, [r.replace("|", "\t") for r in rows]), EXAM_SESSIONS)
     sections = spark.createDataFrame(
         [("Oak 1", 100), ("Oak 1 ", 90), ("Elm 1", 600), ("Oak 2", 10), ("Pine 1", 0), ("Arr Arr", 5)],
         "room string, capacity int")
     got = rows_of(build_exam_seat_overflows(parsed, sections))
-    assert got == [("Oak 1", "12/01/2030", "09:00", "BIO 1", "1", 120, 100)]
+    assert got == [("Elm 1", "12/01/2030", "09:00", 2, 700, 600), ("Oak 1", "12/01/2030", "09:00", 1, 120, 100)]
 
 
 def test_proctor_load_and_campus_slots(spark):
