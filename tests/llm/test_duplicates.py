@@ -51,6 +51,17 @@ def test_near_duplicates_share_a_group(spark):
     assert {r.id: r.group_id for r in groups.collect()} == {5: 2, 2: 2, 9: 2, 1: 1, 3: 3, 4: 4, 6: 6, 7: 6, 8: 8}
 
 
+def test_edited_copies_meet_an_original_that_is_not_the_first(spark):
+    base = _words(7, 200)
+    dice = random.Random(2)
+    rows = [(1000, " ".join(base))]
+    for i in range(60):
+        at = dice.randrange(200)
+        rows.append((i, " ".join(base[:at] + _words(100 + i, 38) + base[at:])))
+    groups = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "id long, text string"))
+    assert {r.group_id for r in groups.collect()} == {0}
+
+
 def test_vector_links_are_counted_in_full(spark, monkeypatch):
     monkeypatch.setattr(vectors, "SHARD_VECTORS", 40)
     monkeypatch.setattr(vectors, "BLOCK_VECTORS", 16)
