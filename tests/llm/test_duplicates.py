@@ -51,6 +51,14 @@ def test_near_duplicates_share_a_group(spark):
     assert {r.id: r.group_id for r in groups.collect()} == {5: 2, 2: 2, 9: 2, 1: 1, 3: 3, 4: 4, 6: 6, 7: 6, 8: 8}
 
 
+def test_filled_in_templates_are_not_similar():
+    base = _words(7, 200)
+    filled = [f"new{i}" if i % 10 == 5 else word for i, word in enumerate(base)]
+    assert not near_duplicates.similar(base, filled)
+    assert near_duplicates.similar(base, [*base[:50], "new", *base[51:]])
+    assert not near_duplicates.similar(base, base[100:] + base[:100])
+
+
 def test_edited_copies_meet_an_original_that_is_not_the_first(spark):
     base = _words(7, 200)
     dice = random.Random(2)
