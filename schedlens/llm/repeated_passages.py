@@ -124,7 +124,8 @@ def search_shards(regions: DataFrame) -> DataFrame:
     """Repeated ``ranges`` of ``regions`` (``anchor``, ``region``, ``shards``, ``data``).
 
     Where an anchor's regions are dealt to several shards, the windows that are
-    not repeated in their own are returned as ``open`` by position and hash.
+    not repeated in their own are returned as ``open`` by position and hash, and
+    the hashes of the repeated ones as ``settled``, each once.
     """
     pairs = pa.list_(pa.struct([("at", pa.int64()), ("to", pa.int64())]))
 
@@ -133,14 +134,20 @@ def search_shards(regions: DataFrame) -> DataFrame:
         size = 0
 
         def results() -> pa.RecordBatch:
-            found, unsettled = [], []
+            found, unsettled, settled = [], [], []
+            known: set[tuple[int, int]] = set()
             for row, marked in zip(rows, repeated_windows([row["data"] for row in rows]), strict=True):
                 found.append([{"at": a, "to": b} for a, b in ranges(marked)])
-                at = np.flatnonzero(~marked) if row["shards"] > 1 else np.zeros(0, np.int64)
+                at = np.arange(len(marked) if row["shards"] > 1 else 0)
                 hashes = RollingHash(row["data"])(at, at + PASSAGE_BYTES).view(np.int64) if len(at) else at
-                unsettled.append([{"at": a, "to": b} for a, b in zip(at.tolist(), hashes.tolist(), strict=True)])
+                marked = marked[: len(at)]
+                unsettled.append([{"at": a, "to": b} for a, b in zip(at[~marked].tolist(), hashes[~marked].tolist(), strict=True)])
+                new = {(row["anchor"], h) for h in hashes[marked].tolist()} - known
+                known |= new
+                settled.append([h for _, h in new])
             keys = [pa.array([row[name] for row in rows], pa.int64()) for name in ("anchor", "region")]
-            return pa.RecordBatch.from_arrays([*keys, pa.array(found, pairs), pa.array(unsettled, pairs)], ["anchor", "region", "ranges", "open"])
+            arrays = [*keys, pa.array(found, pairs), pa.array(unsettled, pairs), pa.array(settled, pa.list_(pa.int64()))]
+            return pa.RecordBatch.from_arrays(arrays, ["anchor", "region", "ranges", "open", "settled"])
 
         last = None
         for batch in batches:
@@ -155,7 +162,7 @@ def search_shards(regions: DataFrame) -> DataFrame:
             yield results()
 
     shard = F.pmod(F.col("region"), F.col("shards"))
-    schema = "anchor long, region long, ranges array<struct<at:long,to:long>>, open array<struct<at:long,to:long>>"
+    schema = "anchor long, region long, ranges array<struct<at:long,to:long>>, open array<struct<at:long,to:long>>, settled array<long>"
     return regions.withColumn("shard", shard).repartition("anchor", "shard").sortWithinPartitions("anchor", "shard").mapInArrow(search, schema)
 
 
@@ -184,7 +191,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     )
     searched = keep(search_shards(cut_regions(texts, contested)), "searched-regions")
     unsettled = searched.select("anchor", "region", F.explode("open").alias("window")).select("anchor", "region", "window.at", F.col("window.to").alias("hash"))
-    again = unsettled.groupBy("anchor", "hash").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "hash")
+    # An open window is repeated if another shard has it, be it once or more often.
+    settled = searched.select("anchor", F.explode("settled").alias("hash"))
+    again = unsettled.select("anchor", "hash").union(settled).groupBy("anchor", "hash").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "hash")
     parts = searched.select("anchor", "region", F.explode("ranges").alias("range")).select("anchor", "region", "range.*").union(
         unsettled.join(again, ["anchor", "hash"]).select("anchor", "region", "at", F.col("at") + PASSAGE_BYTES)
     )

@@ -51,6 +51,15 @@ def test_near_duplicates_share_a_group(spark):
     assert {r.id: r.group_id for r in groups.collect()} == {5: 2, 2: 2, 9: 2, 1: 1, 3: 3, 4: 4, 6: 6, 7: 6, 8: 8}
 
 
+def test_passages_repeated_in_one_shard_go_from_the_others(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_REGIONS", 3)
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 1)  # every shard is searched by itself
+    shared = "".join(_words(0, 100))[:260]
+    texts = [f"{' '.join(_words(i, 30))} {shared} {' '.join(_words(-i, 30))}" for i in range(1, 8)]
+    rows = repeated_passages.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).collect()
+    assert all(shared[:200].encode() not in bytes(r.kept) and len(r.kept) <= r.n_bytes - len(shared) for r in rows)
+
+
 def test_filled_in_templates_are_not_similar():
     base = _words(7, 200)
     filled = [f"new{i}" if i % 10 == 5 else word for i, word in enumerate(base)]
