@@ -95,6 +95,18 @@ def test_vector_links_are_counted_in_full(spark, monkeypatch):
     assert {found[i][1] for i in range(60, 63)} == {60}
 
 
+def test_dense_groups_are_joined_by_their_weakest_links(spark):
+    random_numbers = np.random.default_rng(4)
+    points = 0.01 * random_numbers.standard_normal((80, 8))
+    points[:, 0] += np.where(np.arange(80) < 40, 1, np.cos(np.radians(19)))
+    points[40:, 1] += np.sin(np.radians(19))
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    links = unit @ unit.T >= 0.95
+    assert 0 < links[:40, 40:].mean() < 0.5
+    found = {r.id: (r.n_links, r.component_id) for r in vectors.link_vectors(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<double>")).collect()}
+    assert found == {i: (n - 1, 0) for i, n in enumerate(links.sum(axis=1).tolist())}
+
+
 def test_language_evidence_is_combined(spark):
     english, german = "the cat and the dog were here", "der Hund und die Katze sind hier"
     rows = [(i, english if i % 2 else german, "en" if i % 2 else "de", None, None, "e" if i % 2 else "d") for i in range(40)]
