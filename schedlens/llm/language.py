@@ -19,8 +19,10 @@ from schedlens.llm.page_text import extract_main_text
 from schedlens.llm.storage import keep
 
 TRIGRAM_SLOTS = 1 << 16
-#: A language is told apart when at least this share of the declared texts has it.
-LEAST_SHARE = 0.01
+#: A language is told apart when the texts that declare it have this many characters together.
+LEAST_CHARACTERS = 500
+#: Weight of all languages' trigrams in each one's, so that what a rare language has not shown yet is no evidence for it.
+COMMON_WEIGHT = 0.1
 #: Neighbouring trigrams share letters, so a text says less than their sum.
 TEXT_TRUST = 1 / 3
 PRIOR_TEXTS = 10.0
@@ -60,15 +62,17 @@ def count_trigrams(texts: DataFrame, languages: list[str]) -> np.ndarray:
 
     rows = texts.where(F.col("declared").isin(languages)).select("text", "declared").mapInArrow(count, "language long, slot long, n long")
     counts = np.zeros((len(languages), TRIGRAM_SLOTS))
-    for row in rows.groupBy("language", "slot").agg(F.sum("n").alias("n")).collect():
-        counts[row["language"], row["slot"]] = row["n"]
+    found = rows.groupBy("language", "slot").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["language"].to_numpy(), found["slot"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
 def text_likelihoods(texts: DataFrame, counts: np.ndarray) -> DataFrame:
     """Replace ``text`` by ``likelihoods``: its log likelihood per language, null without letters."""
-    seen = counts + 0.5
-    shared = texts.sparkSession.sparkContext.broadcast((TEXT_TRUST * np.log(seen / seen.sum(axis=1, keepdims=True))).astype(np.float32))
+    common = counts.sum(axis=0) + 0.5
+    own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    mixed = (1 - COMMON_WEIGHT) * own + COMMON_WEIGHT * common / common.sum()
+    shared = texts.sparkSession.sparkContext.broadcast((TEXT_TRUST * np.log(mixed)).astype(np.float32))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,9 +106,8 @@ def identify_languages(texts: DataFrame) -> DataFrame:
     language, there is nothing to learn from: ``language`` is null and texts with
     letters are kept.
     """
-    declared = texts.where("declared is not null").groupBy("declared").agg(F.count("*").alias("n"))
-    total = F.lit(declared.agg(F.sum("n")).first()[0] or 0)
-    languages = [row["declared"] for row in declared.where(F.col("n") >= LEAST_SHARE * total).orderBy("declared").collect()]
+    declared = texts.where("declared is not null").groupBy("declared").agg(F.sum(F.length("text")).alias("n"))
+    languages = [row["declared"] for row in declared.where(F.col("n") >= LEAST_CHARACTERS).orderBy("declared").collect()]
     if not languages:
         letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
         return texts.select("id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), letters.alias("kept"))

@@ -118,6 +118,13 @@ def test_language_evidence_is_combined(spark):
     assert identify_languages(table.limit(0)).count() == 0
 
 
+def test_rare_languages_are_told_apart(spark):
+    texts = {"en": "the cat and the dog were here", "de": "der Hund und die Katze sind hier", "fi": "kissa ja koira olivat täällä eilen illalla"}
+    rows = [(i, texts[language], language) for i, language in enumerate(["en"] * 2000 + ["de"] * 2000 + ["fi"] * 15)]
+    table = spark.createDataFrame([(*row, None, None, None) for row in rows], "id long, text string, declared string, suffix string, domain string, host string")
+    assert {r.id: r.language for r in identify_languages(table).collect()} == {i: language for i, _, language in rows}
+
+
 def test_toxicity_learns_from_labels_and_sees_through_disguise(spark):
     # Made-up texts; "grobian" stands for an insult.
     rows = [(i, " ".join(_words(i, 20) + ["grobian"] * (i % 3 == 0))) for i in range(300)]
