@@ -9,12 +9,13 @@ past them.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from math import log2, log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +23,12 @@ from schedlens.llm.context_trees import DEPTH, byte_model
 from schedlens.llm.storage import keep
 
 BLOCK_BYTES = 24 << 20
-ROWS_AT_ONCE = 256
-SPELLED_AT_ONCE = 200_000
-REMEMBERED_WORDS = 1_000_000
+SLICE_BYTES = 1 << 22
+#: Texts that are scored at once; their numbers take 16 bits beside the 48 of a context.
+SLICE_TEXTS = 1 << 12
 FOLDS, HELD_OUT_FOLD = 7, 2
-SPACE, END = b" ", b"\n"
-#: The byte model sees so many bytes of the word before.
-SEEN_BEFORE = 2
-KINDS = WORD, CONTEXT, DOCUMENT = range(3)
+END = b"\n"
+WORD, CONTEXT, DOCUMENT = range(3)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -37,31 +36,46 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD, F.lit(True))
 
 
-def spellings(text: str | None) -> list[bytes]:
-    """Each word of a text, and its end, behind the last bytes of the word before.
-
-    Only A to Z become small letters, and only ASCII white space parts words.
-    """
-    words = (text or "").encode().lower().split()
-    words.append(END)
-    before = [b"", *[word[-SEEN_BEFORE:] for word in words[:-1]]]
-    return [tail + SPACE + word for tail, word in zip(before, words, strict=True)]
+def text_tokens(text: str | None) -> list[bytes]:
+    """The words of a text and its end. Only A to Z become small letters, and only ASCII white space parts words."""
+    return [*(text or "").encode().lower().split(), END]
 
 
-def spelled_word(spelling: bytes) -> bytes:
-    return spelling[spelling.index(SPACE) + 1 :]
+def slices(texts: Iterable[str | None]) -> Iterator[list[list[bytes]]]:
+    """Tokens of ``texts``, a few megabytes at a time."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text_tokens(text))
+        size += len(text or "")
+        if size >= SLICE_BYTES or len(part) == SLICE_TEXTS:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
 
 
-def context_codes(spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of each word and the space behind it, with the context before it, and the number of its spelling."""
+def context_codes(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of ``texts``, whose tokens are parted by single spaces, after those before it; and each text's length."""
     gap = bytes(DEPTH)
-    data = np.frombuffer(gap + b"".join([word + SPACE + gap for word in spelled]), np.uint8)
-    spaces = np.cumsum(data == SPACE[0]) - (data == SPACE[0])
-    at = np.flatnonzero(spaces % 2 == 1)
-    codes = np.zeros(len(at), np.uint64)
+    joined = [gap + b" ".join(tokens) for tokens in texts]
+    lengths = np.array([len(text) for text in joined])
+    data = np.frombuffer(b"".join(joined), np.uint8)
+    codes = np.zeros(len(data) - DEPTH, np.uint64)
     for distance in (*range(1, DEPTH + 1), 0):
-        codes = (codes << np.uint64(8)) | data[at - distance]
-    return codes, spaces[at] // 2
+        codes <<= np.uint64(8)
+        codes |= data[DEPTH - distance : len(data) - distance]
+    inside = np.ones(len(codes), bool)
+    for i in range(DEPTH):
+        inside[np.cumsum(lengths)[:-1] - DEPTH + i] = False
+    return codes[inside], lengths - DEPTH
+
+
+def add_up(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different ``codes`` in order, each with the sum of its ``counts``."""
+    order = np.argsort(codes, kind="stable")
+    codes, counts = codes[order], counts[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[: len(codes)])
+    return codes[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def deal_to_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
@@ -75,81 +89,62 @@ def count_blocks(documents: DataFrame, blocks: int) -> DataFrame:
     """The words and byte contexts of each ``block``; ``n`` counts them in the texts to learn from."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learned: Counter[bytes] = Counter()
+        words: Counter[bytes] = Counter()
         met: set[bytes] = set()
+        found = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         block = 0
         for batch in batches:
             block = batch["block"][0].as_py() if len(batch) else block
-            for held, text in zip(batch["held_out"].to_pylist(), batch["text"], strict=True):
-                (met if held else learned).update(spellings(text.as_py()))
-        met.difference_update(learned)
-        words: Counter[bytes] = Counter()
-        contexts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        spelled = [*learned, *met]
-        for i in range(0, len(spelled), SPELLED_AT_ONCE):
-            part = spelled[i : i + SPELLED_AT_ONCE]
-            counts = np.array([learned.get(word, 0) for word in part], np.int64)
-            for word, n in zip(part, counts.tolist(), strict=True):
-                words[spelled_word(word)] += n
-            codes, owner = context_codes(part)
-            codes, place = np.unique(codes, return_inverse=True)
-            contexts[0].append(codes)
-            contexts[1].append(np.bincount(place, counts[owner], len(codes)).astype(np.int64))
-        del spelled, learned, met
-        codes, place = np.unique(np.concatenate(contexts[0]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate(contexts[1]), len(codes)).astype(np.int64)
+            for held in (False, True):
+                for part in slices(text.as_py() for text in batch.filter(pc.equal(batch["held_out"], held))["text"]):
+                    for tokens in part:
+                        (met if held else words).update(tokens)
+                    codes, counts = np.unique(context_codes(part)[0], return_counts=True)
+                    found[0].append(codes)
+                    found[1].append(counts * (not held))
+        met.difference_update(words)
+        codes, counts = add_up(*map(np.concatenate, found))
         constant = lambda n: pa.array(np.full(n, block, np.int32))
         names = ["block", "word", "code", "n"]
-        yield pa.RecordBatch.from_arrays([constant(len(words)), pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()), pa.array(words.values(), pa.int64())], names)
+        numbers = pa.array(np.concatenate([np.fromiter(words.values(), np.int64, len(words)), np.zeros(len(met), np.int64)]))
+        yield pa.RecordBatch.from_arrays([constant(len(numbers)), pa.array([*words, *met], pa.binary()), pa.nulls(len(numbers), pa.int64()), numbers], names)
         yield pa.RecordBatch.from_arrays([constant(len(codes)), pa.nulls(len(codes), pa.binary()), pa.array(codes.view(np.int64)), pa.array(counts)], names)
 
     return documents.repartitionById(blocks, "block").select("block", held_out().alias("held_out"), "text").mapInArrow(count, "block int, word binary, code long, n long")
 
 
 class Scorer:
-    """Scores texts by a block's word counts and byte probabilities."""
+    """Scores texts by a block's words, each with log10(count + 1), and its byte probabilities."""
 
     def __init__(self) -> None:
-        self.counts: dict[bytes, float] = {}
-        self.codes: list[np.ndarray] = []
-        self.values: list[np.ndarray] = []
-        self.forget()
-
-    def forget(self) -> None:
-        """Start anew with the spellings that are remembered with their count, log probability and length."""
-        self.numbers: dict[bytes, int] = {}
-        self.spelled = np.zeros((3, 0))
+        self.words: dict[bytes, float] = {}
+        self.codes = [np.zeros(0, np.uint64)]
+        self.values = [np.zeros(0)]
 
     def learn(self, kind: int, rows: pa.RecordBatch) -> None:
         if kind == WORD:
-            self.counts.update(zip(rows["text"].to_pylist(), rows["value"].to_pylist(), strict=True))
+            self.words.update(zip(rows["text"].to_pylist(), np.log10(rows["value"].to_numpy() + 1).tolist(), strict=True))
         else:
             self.codes.append(rows["code"].to_numpy().view(np.uint64))
             self.values.append(rows["value"].to_numpy())
 
-    def spell(self, new: list[bytes]) -> np.ndarray:
-        if len(self.codes) != 1:
+    def score(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+        """Per text: tokens, tokens learned from, sum of log10(count + 1), log probability by the byte model, and bytes."""
+        if len(self.codes) > 1:
             codes, values = np.concatenate(self.codes), np.concatenate(self.values)
             order = np.argsort(codes)
             self.codes, self.values = [codes[order]], [values[order]]
-        codes, owner = context_codes(new)
-        likely = np.bincount(owner, self.values[0][np.searchsorted(self.codes[0], codes)], len(new))
-        return np.array([[self.counts[spelled_word(word)] for word in new], likely, np.bincount(owner, minlength=len(new))])
-
-    def score(self, texts: pa.Array) -> list[np.ndarray]:
-        """Per text: words, words learned from, sum of log10(count + 1), log probability by the byte model, and bytes."""
-        if len(self.numbers) >= REMEMBERED_WORDS:
-            self.forget()
-        numbers, known = self.numbers, len(self.numbers)
-        spelled = [spellings(text.as_py()) for text in texts]
-        places = np.array([numbers.setdefault(word, len(numbers)) for words in spelled for word in words])
-        new = list(islice(numbers, known, None))
-        parts = [self.spell(new[i : i + SPELLED_AT_ONCE]) for i in range(0, len(new), SPELLED_AT_ONCE)]
-        self.spelled = np.concatenate([self.spelled, *parts], axis=1)
-        lengths = np.array([len(words) for words in spelled])
-        counts, likely, size = self.spelled[:, places]
-        sums = np.add.reduceat([counts > 0, np.log10(counts + 1), likely, size], np.cumsum(lengths) - lengths, axis=1)
-        return [lengths, sums[0].astype(np.int64), sums[1], sums[2], sums[3].astype(np.int64)]
+        lengths = np.array([len(tokens) for tokens in texts])
+        logs = np.fromiter(map(self.words.__getitem__, chain.from_iterable(texts)), float, lengths.sum())
+        starts = np.cumsum(lengths) - lengths
+        codes, sizes = context_codes(texts)
+        # Sorted, equal contexts are looked up once; the number of the text goes along in the lowest bits.
+        codes = np.sort((codes << np.uint64(16)) | np.repeat(np.arange(len(texts), dtype=np.uint64), sizes))
+        owner = (codes & np.uint64(0xFFFF)).astype(np.int64)
+        codes >>= np.uint64(16)
+        first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+        values = np.repeat(self.values[0][np.searchsorted(self.codes[0], codes[first])], np.diff(np.append(first, len(codes))))
+        return [lengths, np.add.reduceat((logs > 0).astype(np.int64), starts), np.add.reduceat(logs, starts), np.bincount(owner, values, len(texts)), sizes]
 
 
 def score_blocks(documents: DataFrame, known: DataFrame, blocks: int) -> DataFrame:
@@ -159,15 +154,15 @@ def score_blocks(documents: DataFrame, known: DataFrame, blocks: int) -> DataFra
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer()
         for batch in batches:
-            kinds = batch["kind"].to_numpy()
-            for kind in KINDS:
-                start, end = np.searchsorted(kinds, [kind, kind + 1]).tolist()
-                if kind != DOCUMENT and end > start:
-                    scorer.learn(kind, batch.slice(start, end - start))
-                for i in range(start, end if kind == DOCUMENT else start, ROWS_AT_ONCE):
-                    part = batch.slice(i, min(ROWS_AT_ONCE, end - i))
-                    arrays = [part["doc_id"], *map(pa.array, scorer.score(part["text"].cast(pa.string())))]
-                    yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_tokens", "n_known", "log_counts", "score", "n_bytes"])
+            words, contexts, end = np.searchsorted(batch["kind"].to_numpy(), [CONTEXT, DOCUMENT, DOCUMENT + 1]).tolist()
+            for kind, rows in ((WORD, batch.slice(0, words)), (CONTEXT, batch.slice(words, contexts - words))):
+                if len(rows):
+                    scorer.learn(kind, rows)
+            at = contexts
+            for texts in slices(text.as_py() for text in batch["text"].slice(at, end - at).cast(pa.string())):
+                arrays = [batch["doc_id"].slice(at, len(texts)), *map(pa.array, scorer.score(texts))]
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_tokens", "n_known", "log_counts", "score", "n_bytes"])
+                at += len(texts)
 
     texts = documents.select("block", F.lit(DOCUMENT).alias("kind"), "doc_id", F.col("text").cast("binary").alias("text"), F.lit(None).cast("long").alias("code"), F.lit(None).cast("double").alias("value"))
     rows = texts.unionByName(known.withColumn("doc_id", F.lit(None).cast(id_type)))

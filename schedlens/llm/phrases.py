@@ -121,19 +121,26 @@ def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[(hashes >> np.uint64(6)) % np.uint64(len(bits))] >> (hashes & np.uint64(63))) & np.uint64(1) == 1
 
 
+class WordNumbers(dict):
+    """Numbers of words in the order in which they come."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
+
+
 class ChunkWords:
     """The words of many chunks as numbers, to count the phrases that begin in each chunk's own part."""
 
     def __init__(self) -> None:
-        self.numbers = {SEAM: 0, BREAK: 1, END: 2, b"": 3}
+        self.numbers = WordNumbers({SEAM: 0, BREAK: 1, END: 2, b"": 3})
         self.ids: list[np.ndarray] = []
         self.weights: list[np.ndarray] = []
         self.size = 0
 
     def add(self, chunks: list[bytes], weights: np.ndarray) -> None:
         joined = b" \f ".join([*chunks, b""]).replace(SEAM, b" \r ").replace(BREAK, b" \n ").split(SPACE)
-        numbers = self.numbers
-        ids = np.fromiter([numbers.setdefault(word, len(numbers)) for word in joined], np.int64, len(joined))
+        ids = np.fromiter(map(self.numbers.__getitem__, joined), np.int64, len(joined))
         self.ids.append(ids[ids != 3])
         self.weights.append(weights)
         self.size += len(joined)
