@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, tables_dir)`` and works on all documents that the
 one before it kept. All but the last return documents with the columns of the
 ``documents`` table; the last returns the packed pieces.
+
+Documents with a null or empty text are never toxic and have no copies or repeated
+passages; they go with the languages, as theirs cannot be told. Repeated rows with
+one ``doc_id`` share their fate, and rows without one are kept by every stage that
+drops whole documents. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -42,10 +47,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A character whose first or last bytes went with a passage goes too.
     """
-    kept = remove_repeated_passages(docs.select(F.col("doc_id").alias("id"), "text"), whole_characters=True).where("n_spans > 0")
-    cut = docs.join(kept.select(F.col("id").alias("doc_id"), F.col("kept").cast("string").alias("rest")), "doc_id", "left")
-    changed = {"text": F.coalesce("rest", "text"), "n_chars": F.coalesce(F.length("rest").cast("long"), "n_chars")}
-    return cut.withColumns(changed).select(docs.columns)
+    cut = remove_repeated_passages(docs.select(F.col("doc_id").alias("id"), "text"), whole_characters=True).where("n_spans > 0")
+    cut = cut.select("id", F.col("kept").cast("string").alias("text")).dropDuplicates(["id"])
+    joined = docs.alias("docs").join(cut.alias("cut"), F.col("docs.doc_id") == F.col("cut.id"), "left")
+    text = F.coalesce("cut.text", "docs.text")
+    changed = {"text": text, "n_chars": F.coalesce(F.length("cut.text").cast(docs.schema["n_chars"].dataType), F.col("docs.n_chars"))}
+    return joined.select(*(changed.get(name, F.col(f"docs.`{name}`")).alias(name) for name in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
