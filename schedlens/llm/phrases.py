@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from schedlens.llm.filters import build_filter, passes
 from schedlens.llm.storage import keep
 
 LEAST_COUNT = 10
@@ -32,8 +33,6 @@ UNKNOWN_LANGUAGE = "und"
 CHUNK_WORDS = 16
 SLICE_BYTES = 1 << 21
 COUNTED_WORDS = 5_000_000
-#: Size of a filter of frequent phrases in words of 64 bits: 16 MB, whatever the corpus.
-FILTER_WORDS = 1 << 21
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 #: No word has a line feed, and the other two occur in no plain text.
@@ -98,11 +97,7 @@ def phrase_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def frequent_filter(phrases: DataFrame) -> np.ndarray:
-    """Bits of all ``phrases`` (``phrase``) by their hashes, in a filter of fixed size.
-
-    Every phrase given passes it. In a very large corpus many others pass too,
-    which costs time and changes no count.
-    """
+    """A filter that all ``phrases`` (``phrase``) pass. In a very large corpus many others pass too, which changes no count."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,15 +105,7 @@ def frequent_filter(phrases: DataFrame) -> np.ndarray:
             hashes = [phrase_hashes(np.array([xxhash.xxh64_intdigest(word) for word in words], np.uint64), len(words))[0] for words in split]
             yield pa.RecordBatch.from_arrays([pa.array(np.array(hashes, np.uint64).view(np.int64))], ["hash"])
 
-    place = F.pmod(F.shiftrightunsigned("hash", 6), F.lit(FILTER_WORDS)).alias("place")
-    set_bits = phrases.select("phrase").mapInArrow(hashed, "hash long").groupBy(place).agg(F.expr("bit_or(shiftleft(1L, cast(hash & 63 as int)))").alias("bits")).toArrow()
-    bits = np.zeros(FILTER_WORDS, np.uint64)
-    bits[set_bits["place"].to_numpy()] = set_bits["bits"].to_numpy().view(np.uint64)
-    return bits
-
-
-def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return (bits[(hashes >> np.uint64(6)) % np.uint64(len(bits))] >> (hashes & np.uint64(63))) & np.uint64(1) == 1
+    return build_filter(phrases.select("phrase").mapInArrow(hashed, "hash long"))
 
 
 class WordNumbers(dict):
