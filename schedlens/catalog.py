@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schedlens.plans import audits, demand, departments, enrollment, exams, lectures, loads, planning, room_search, students, vacancy
+from schedlens.plans import audits, demand, departments, enrollment, exams, lectures, loads, planning, room_search, room_use, student_courses, students, vacancy
 
 
 @dataclass(frozen=True)
@@ -128,6 +128,12 @@ REPORTS: dict[str, Report] = {
     "exam_hall_moves": Report(room_search.exam_hall_moves, ("hall", "starts_at"), room_search.EXAM_HALL_MOVES_SQL),
     "student_exam_clashes": Report(students.student_exam_clashes, ("student_id", "first_exam_id", "second_exam_id"),
                                    students.STUDENT_EXAM_CLASHES_SQL),
+    "exam_timetable": Report(student_courses.exam_timetable, ("term", "slot", "course")),
+    "courses_taken_together": Report(student_courses.courses_taken_together, ("term", "courses"), student_courses.COURSES_TAKEN_TOGETHER_SQL),
+    "department_headcounts": Report(student_courses.department_headcounts, ("department", "first_term", "last_term"),
+                                    student_courses.DEPARTMENT_HEADCOUNTS_SQL),
+    "room_calendar": Report(room_use.room_calendar, ("room", "date"), room_use.ROOM_CALENDAR_SQL),
+    "classroom_use_cube": Report(room_use.classroom_use_cube, ("building", "department", "semester"), room_use.CLASSROOM_USE_CUBE_SQL),
     "building_enrollment_history": Report(enrollment.building_enrollment_history, ("building", "year"),
                                           enrollment.BUILDING_ENROLLMENT_HISTORY_SQL),
     "overbooked_sections": Report(planning.overbooked_sections, ("semester", "department"),
