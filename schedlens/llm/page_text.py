@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 
 from schedlens.llm.storage import keep
 
+#: A container on so many different pages of a host is part of its template, however large the host is.
 TEMPLATE_PAGES = 10
-TEMPLATE_SHARE = 0.05
-BROADCAST_HOSTS = 10_000
 ROWS_AT_ONCE = 256
 
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.DOTALL
 )
 ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 NAME_PART = re.compile(r"[a-z]+")
@@ -74,7 +73,7 @@ def is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
         or given.get("aria-hidden") == "true"
         or "display:none" in given.get("style", "").replace(" ", "").lower()
         or given.get("role", "").lower() in BOILERPLATE_ROLES
-        or not BOILERPLATE_WORDS.isdisjoint(NAME_PART.findall(named))
+        or (not in_article and not BOILERPLATE_WORDS.isdisjoint(NAME_PART.findall(named)))
     )
 
 
@@ -178,24 +177,16 @@ def read_pages(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "html").mapInArrow(read, columns)
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """Per ``host``, the hashes of containers that many different pages share.
+def page_templates(read: DataFrame) -> DataFrame:
+    """Per ``row`` of ``read`` pages, its containers that many different pages of its ``host`` share.
 
     Copies of one page count once, so an article that a site published several
-    times is no template. A template is on a fixed share of its host's pages, so
-    the list of a host stays short however many pages it has.
+    times is no template.
     """
-    seen = read_pages(pages.where("host is not null").select(F.struct("page_id", "host").alias("page_id"), "html"))
-    parts = seen.select(F.col("page_id.host").alias("host"), "content", F.explode(F.concat("containers", F.array(F.lit(None).cast("long")))).alias("container"))
-    counts = parts.distinct().groupBy("host", "container").agg(F.count("*").alias("n"))
-    sizes = counts.where("container is null").select("host", F.col("n").alias("pages"))
-    return (
-        counts.where(F.col("container").isNotNull() & (F.col("n") >= TEMPLATE_PAGES))
-        .join(sizes, "host")
-        .where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-        .groupBy("host")
-        .agg(F.collect_list("container").alias("templates"))
-    )
+    containers = read.where("host is not null").select("row", "host", "content", F.explode("containers").alias("container"))
+    counts = containers.select("host", "content", "container").distinct().groupBy("host", "container").agg(F.count("*").alias("n"))
+    shared = keep(counts.where(F.col("n") >= TEMPLATE_PAGES).select("host", "container"), "site-templates")
+    return containers.join(shared, ["host", "container"]).groupBy("row").agg(F.collect_list("container").alias("templates"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -205,17 +196,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     when nothing remains; pages without a URL belong to no host's template.
     """
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    pages = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"))
-    templates = keep(site_templates(pages), "site-templates")
-    few = templates.count() <= BROADCAST_HOSTS
-    read = read_pages(pages.select(F.struct("page_id", "url", "host").alias("page_id"), "html"))
+    pages = pages.select(F.struct("page_id", "url", F.when(host != "", host).alias("host")).alias("page_id"), "html")
+    read = read_pages(pages).select("page_id.*", F.monotonically_increasing_id().alias("row"), "content", "has_article", "containers", "blocks")
+    read = keep(read, "read-pages")
     main = F.filter(
         "blocks",
         lambda block: (block["in_article"] | ~F.col("has_article")) & ~F.coalesce(F.arrays_overlap(block["containers"], F.col("templates")), F.lit(False)),
     )
     return (
-        read.select("page_id.*", "has_article", "blocks")
-        .join(F.broadcast(templates) if few else templates, "host", "left")
+        read.select("row", "page_id", "url", "has_article", "blocks")
+        .join(page_templates(read), "row", "left")
         .select("page_id", "url", F.array_join(F.transform(main, lambda block: block["text"]), "\n").alias("text"))
     )
 
