@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schedlens.plans import audits, demand, departments, enrollment, exams, lectures, loads, planning, room_search, room_use, student_courses, students, vacancy
+from schedlens.plans import audits, demand, departments, enrollment, exams, forecast, lectures, loads, planning, room_search, room_use, student_courses, students, vacancy
 
 
 @dataclass(frozen=True)
@@ -134,6 +134,7 @@ REPORTS: dict[str, Report] = {
                                     student_courses.DEPARTMENT_HEADCOUNTS_SQL),
     "room_calendar": Report(room_use.room_calendar, ("room", "date"), room_use.ROOM_CALENDAR_SQL),
     "classroom_use_cube": Report(room_use.classroom_use_cube, ("building", "department", "semester"), room_use.CLASSROOM_USE_CUBE_SQL),
+    "enrollment_forecast": Report(forecast.enrollment_forecast, ("course_code", "semester"), forecast.ENROLLMENT_FORECAST_SQL),
     "building_enrollment_history": Report(enrollment.building_enrollment_history, ("building", "year"),
                                           enrollment.BUILDING_ENROLLMENT_HISTORY_SQL),
     "overbooked_sections": Report(planning.overbooked_sections, ("semester", "department"),

@@ -50,7 +50,7 @@ EXCHANGES = {
 
 # Reports that combine tables, or classes and exams with others at the same time.
 JOINING = {"exam_seat_overflows", "free_rooms_for_event", "overfull_section_moves", "exam_hall_moves", "student_exam_clashes",
-           "exam_timetable", "courses_taken_together", "department_headcounts", "room_calendar"}
+           "exam_timetable", "courses_taken_together", "department_headcounts", "room_calendar", "enrollment_forecast"}
 
 
 @pytest.mark.parametrize("name", sorted(EXCHANGES))
