@@ -17,6 +17,7 @@ def test_hosts_are_judged_by_shrunk_rates(spark):
     rows = []
     for host, (failed, n) in hosts.items():
         rows += [(len(rows) + i, "too short" if i < failed else good(), host, "a clashing column") for i in range(n)]
+    judged = host_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, host string, kept string")).collect()
     failed, n = np.array(list(hosts.values()), float).T
     rate = failed.sum() / n.sum()
     between = (n * (failed / n - rate) ** 2).sum() - (len(n) - 1) * rate * (1 - rate)
