@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schedlens.llm.storage import keep
@@ -178,15 +178,21 @@ def read_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_templates(read: DataFrame) -> DataFrame:
-    """Per ``row`` of ``read`` pages, its containers that many different pages of its ``host`` share.
+    """Per ``row`` of ``read`` pages, the containers around its main text that many different pages of its ``host`` share.
 
     Copies of one page count once, so an article that a site published several
     times is no template.
     """
-    containers = read.where("host is not null").select("row", "host", "content", F.explode("containers").alias("container"))
-    counts = containers.select("host", "content", "container").distinct().groupBy("host", "container").agg(F.count("*").alias("n"))
-    shared = keep(counts.where(F.col("n") >= TEMPLATE_PAGES).select("host", "container"), "site-templates")
-    return containers.join(shared, ["host", "container"]).groupBy("row").agg(F.collect_list("container").alias("templates"))
+    read = read.where("host is not null")
+    seen = read.select("host", "content", F.explode("containers").alias("container")).distinct()
+    shared = keep(seen.groupBy("host", "container").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES).select("host", "container"), "site-templates")
+    around = F.array_distinct(F.flatten(F.transform(main_blocks(), lambda block: block["containers"])))
+    return read.select("row", "host", F.explode(around).alias("container")).join(shared, ["host", "container"]).groupBy("row").agg(F.collect_list("container").alias("templates"))
+
+
+def main_blocks() -> Column:
+    """The blocks of the article, or all where a page declares none."""
+    return F.filter("blocks", lambda block: block["in_article"] | ~F.col("has_article"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -199,13 +205,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages = pages.select(F.struct("page_id", "url", F.when(host != "", host).alias("host")).alias("page_id"), "html")
     read = read_pages(pages).select("page_id.*", F.monotonically_increasing_id().alias("row"), "content", "has_article", "containers", "blocks")
     read = keep(read, "read-pages")
-    main = F.filter(
-        "blocks",
-        lambda block: (block["in_article"] | ~F.col("has_article")) & ~F.coalesce(F.arrays_overlap(block["containers"], F.col("templates")), F.lit(False)),
-    )
+    main = F.filter(main_blocks(), lambda block: ~F.coalesce(F.arrays_overlap(block["containers"], F.col("templates")), F.lit(False)))
+    # Most pages have no template around their main text, so this table is mostly small enough to go to every task.
+    templates = keep(page_templates(read), "page-templates")
     return (
         read.select("row", "page_id", "url", "has_article", "blocks")
-        .join(page_templates(read), "row", "left")
+        .join(templates, "row", "left")
         .select("page_id", "url", F.array_join(F.transform(main, lambda block: block["text"]), "\n").alias("text"))
     )
 
