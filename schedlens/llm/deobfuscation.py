@@ -19,15 +19,23 @@ IMITATIONS = {
     "@": ("a",), "$": ("s",), "!": ("i", "l"), "|": ("i", "l"), "+": ("t",), "(": ("c",), "€": ("e",), "£": ("l",), "%": ("",), "#": ("",), "&": ("",),
     "*": ("a", "e", "i", "o", "u", ""), ".": ("",), "-": ("",), "_": ("",), "'": ("",), ",": ("",), "/": ("",), "~": ("",), "^": ("",), ":": ("",), ";": ("",),
 }
-READING_COST = {"": 0.5, "letter": 0.0, "imitation": 1.0, "repetition": 1.0}
+#: Plain words have double letters and gaps between them, so a second letter or a gap is dropped less readily than a third letter.
+READING_COST = {"": 0.5, "letter": 0.0, "imitation": 1.0, "repetition": 1.0, "twice": 5.0, "joint": 3.0}
 MODEL_LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ")
+#: Log probability of a letter after two that were never seen together.
+UNSEEN = -log(len(MODEL_LETTERS) + 1)
 BOUNDARY = " "
+#: Stands in a reading where a gap was read as nothing.
+JOINT = "\n"
 ALPHABET = BOUNDARY + "".join(sorted(MODEL_LETTERS))
 #: The code of characters that are neither model letters nor white space.
 FOREIGN = len(ALPHABET)
 LETTER_CODES = bytes(0 if chr(b).isspace() else ALPHABET.find(chr(b)) % (FOREIGN + 1) for b in range(256))
-SPACED = re.compile(r"(?<!\S)\S(?:[ .\-_]\S){2,}(?!\S)")
-REPEATED = re.compile(r"(.)\1\1")
+#: Two or more short pieces in a row, each with a space after it, which may be one word.
+PIECES = re.compile(r"(?<![^ ])[^ ]{1,4} (?:[^ ]{1,4} )+")
+#: Characters that a reading can only keep out of a word.
+DROPPED = str.maketrans("", "", "".join(c for c, letters in IMITATIONS.items() if letters == ("",)))
+REPEATED = re.compile(r"(.)\1+")
 EDGES = re.compile(r"^[^\w@$]+|[\W_]+$")
 
 
@@ -62,29 +70,34 @@ def letter_model(trigrams: dict[str, int]) -> dict[str, float]:
     return model
 
 
-def restore(word: str, model: dict[str, float]) -> str:
-    """The likeliest plain reading of a lower-case ``word``."""
-    unseen = -log(len(MODEL_LETTERS) + 1)
+def likeliest_reading(characters: str, model: dict[str, float]) -> str:
+    """The likeliest plain reading of lower-case ``characters``.
+
+    A gap is read as the end of a word, or as nothing, which leaves a ``JOINT``.
+    """
     paths: dict[str, tuple[float, tuple]] = {BOUNDARY * 2: (0.0, ())}
-    before = ""
-    for character in word:
+    before, times = "", 0
+    for character in characters:
         readings = [(letter, READING_COST["imitation" if letter else ""]) for letter in IMITATIONS.get(character, ())]
-        if character.isalpha() or not readings:
+        if character == BOUNDARY:
+            readings = [(BOUNDARY, 0.0), (JOINT, READING_COST["joint"])]
+        elif character.isalpha() or not readings:
             readings.append((character, READING_COST["letter"]))
-        if character == before:
-            readings.append(("", READING_COST["repetition"]))
+        times = times + 1 if character == before else 1
+        if times > 1 and character != BOUNDARY:
+            readings.append(("", READING_COST["twice" if times == 2 else "repetition"]))
         before = character
         following: dict[str, tuple[float, tuple]] = {}
         for last, (score, read) in paths.items():
             for letter, cost in readings:
                 state, reached = last, score - cost
-                if letter:
-                    reached += model.get(last + letter, model.get(last, unseen))
-                    state = last[1] + letter
+                if letter and letter != JOINT:
+                    reached += model.get(last + letter, model.get(last, UNSEEN))
+                    state = BOUNDARY * 2 if letter == BOUNDARY else last[1] + letter
                 if state not in following or following[state][0] < reached:
                     following[state] = (reached, (read, letter) if letter else read)
         paths = following
-    read = max(paths.items(), key=lambda path: path[1][0] + model.get(path[0] + BOUNDARY, model.get(path[0], unseen)))[1][1]
+    read = max(paths.items(), key=lambda path: path[1][0] + model.get(path[0] + BOUNDARY, model.get(path[0], UNSEEN)))[1][1]
     letters = []
     while read:
         read, letter = read
@@ -92,14 +105,25 @@ def restore(word: str, model: dict[str, float]) -> str:
     return "".join(reversed(letters))
 
 
+def is_stretched(word: str, model: dict[str, float]) -> bool:
+    """Whether dropping a repeated letter of ``word`` can make it likelier."""
+    padded = f"{BOUNDARY}{word}{BOUNDARY}"
+    for repeated in REPEATED.finditer(word):
+        start, end = repeated.span()
+        around = (padded[start : start + 3], padded[start + 1 : start + 4])
+        if end - start > 2 or sum(model.get(t, model.get(t[:2], UNSEEN)) for t in around) < -READING_COST["twice"]:
+            return True
+    return False
+
+
 def plain_word(token: str, model: dict[str, float]) -> str:
     """The word that a lower-case ``token`` holds, restored if it is disguised."""
     word = EDGES.sub("", token)
     if word.isalpha():
-        return restore(word, model) if REPEATED.search(word) else word
-    return restore(word, model) if any(map(str.isalpha, word)) else ""
+        return likeliest_reading(word, model) if is_stretched(word, model) else word
+    return likeliest_reading(word, model) if any(map(str.isalpha, word)) else ""
 
 
-def spaced_words(text: str) -> list[str]:
-    """Words whose letters stand apart, joined again."""
-    return [re.sub(r"[ .\-_]", "", run) for run in SPACED.findall(text)]
+def spaced_words(pieces: str, model: dict[str, float]) -> list[str]:
+    """Words that are spread over several of the lower-case ``pieces`` between spaces."""
+    return [word.replace(JOINT, "") for word in likeliest_reading(pieces.strip(), model).split(BOUNDARY) if JOINT in word]

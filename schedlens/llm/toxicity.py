@@ -7,8 +7,10 @@ a text's strongest evidence into a probability.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from math import exp, log
 
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schedlens.llm.deobfuscation import letter_model, letter_trigrams, plain_word, spaced_words
+from schedlens.llm.deobfuscation import DROPPED, PIECES, letter_model, letter_trigrams, plain_word, spaced_words
 from schedlens.llm.storage import keep
 
 #: The classifier learns from this many labelled texts at most.
@@ -29,6 +31,10 @@ COUNTED_WORDS = 4
 LEAST_WEIGHT = 1.0
 REMEMBERED_WORDS = 400_000
 ROWS_AT_ONCE = 256
+REPEATS = re.compile(r"(.)\1+")
+START_LETTERS = 5
+#: Labelled texts teach words whose letters stand apart, but none from longer pieces, which are mostly words of their own.
+LETTERS_APART = re.compile(r"(?<!\S)\S \S \S(?!\S)")
 JUDGED = pa.schema([("toxic", pa.int32()), ("best", pa.float64()), ("others", pa.float64())])
 
 
@@ -44,27 +50,38 @@ def counted_features(features: Iterable[str]) -> list[str]:
 
 
 class TellingStarts(dict):
-    """Whether a token with these first three characters can have one of some features.
+    """Whether a token that starts like this can have one of some features.
 
-    Letters stand for themselves unless they are repeated. So the first three
-    letters of a token already rule out most words before they are restored.
+    Letters stand for themselves, once or several times. So a token's first
+    letters already rule out most words before they are restored.
     """
 
     def __init__(self, features: Iterable[str]):
         super().__init__()
-        self.known = {feature.rstrip("$")[:3] for feature in features}
+        once = {REPEATS.sub(r"\1", feature.rstrip("$")) for feature in features}
+        self.known = {feature[:n] for feature in once for n in range(1, START_LETTERS + 1)}
 
     def __missing__(self, start: str) -> bool:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        telling = self[start] = start in self.known or not start.isalpha() or any(a == b for a, b in pairwise(start))
+        letters = start.translate(DROPPED)
+        telling = self[start] = not letters.isalpha() or REPEATS.sub(r"\1", letters) in self.known
         return telling
 
 
-def text_words(text: str) -> set[str]:
-    """Distinct lower-case tokens of ``text``, with spaced words joined."""
-    text = text.lower()
-    return {*text.split(), *spaced_words(text)}
+def tokens_and_pieces(text: str) -> tuple[set[str], set[str]]:
+    """Distinct lower-case tokens of ``text``, and its runs of short ones, which may hold spaced words."""
+    tokens = text.lower().split()
+    return set(tokens), set(PIECES.findall(" ".join([*tokens, ""])))
+
+
+def may_join(pieces: str, telling: Callable[[str], bool]) -> bool:
+    """Whether a word that begins in one of ``pieces`` and ends in a later one can be telling."""
+    parts = pieces.split()
+    for first, second in pairwise(parts):
+        if telling((first + second)[: max(3, len(first) + 1)]):
+            return True
+    return False
 
 
 def count_trigrams(texts: DataFrame) -> dict[str, int]:
@@ -107,8 +124,13 @@ def words_of_texts(labelled: DataFrame, model: dict[str, float]) -> DataFrame:
     """Distinct restored words of each labelled text."""
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plain = lru_cache(REMEMBERED_WORDS)(lambda token: plain_word(token, model))
         for batch in batches:
-            found = [sorted({plain_word(token, model) for token in text_words(text.as_py() or "")}) for text in batch["text"]]
+            found = []
+            for text in batch["text"]:
+                tokens, runs = tokens_and_pieces(text.as_py() or "")
+                letters_apart = [pieces for pieces in runs if LETTERS_APART.search(pieces)]
+                found.append(sorted({*map(plain, tokens), *(word for pieces in letters_apart for word in spaced_words(pieces, model))}))
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.list_(pa.string()))], ["toxic", "words"])
 
     return labelled.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(words, "toxic int, words array<string>")
@@ -172,19 +194,22 @@ def score_texts(texts: DataFrame, model: dict[str, float], weights: dict[str, fl
         telling = TellingStarts(single).__getitem__
         memory: dict[str, tuple[str, ...]] = {}
 
-        def strong(token: str) -> tuple[float, ...]:
-            if len(memory) >= REMEMBERED_WORDS:
-                memory.clear()
-            known = memory[token] = tuple(f for f in word_features(plain_word(token, model)) if f in single)
+        def strong(token: str) -> tuple[str, ...]:
+            """Telling features of a token, or of the words spread over several."""
+            known = memory.get(token)
+            if known is None:
+                if len(memory) >= REMEMBERED_WORDS:
+                    memory.clear()
+                words = spaced_words(token, model) if " " in token else [plain_word(token, model)]
+                known = memory[token] = tuple(f for word in words for f in word_features(word) if f in single)
             return known
 
         for batch in batches:
             scores = []
             for text in batch["text"]:
-                found = []
-                for token in [t for t in text_words(text.as_py() or "") if telling(t[:3])]:
-                    known = memory.get(token)
-                    found += strong(token) if known is None else known
+                tokens, runs = tokens_and_pieces(text.as_py() or "")
+                found = [f for token in tokens if telling(token[:3]) for f in strong(token)]
+                found += [f for pieces in runs if may_join(pieces, telling) for f in strong(pieces)]
                 best, others = evidence([weights[f] for f in counted_features(found) if f in weights])
                 scores.append(1 / (1 + exp(-max(-30.0, min(30.0, level + slope * best + slope_others * others)))))
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(scores, pa.float64())], ["id", "score"])

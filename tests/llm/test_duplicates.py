@@ -128,8 +128,8 @@ def test_rare_languages_are_told_apart(spark):
 def test_toxicity_learns_from_labels_and_sees_through_disguise(spark):
     # Made-up texts; "grobian" stands for an insult.
     rows = [(i, " ".join(_words(i, 20) + ["grobian"] * (i % 3 == 0))) for i in range(300)]
-    documents = spark.createDataFrame([*rows, (900, "you gr0b1an"), (901, None), (902, "you friend")], "doc_id long, text string")
+    documents = spark.createDataFrame([*rows, (900, "you gr0b1an"), (901, None), (902, "you friend"), (903, "you g r o b i a n"), (904, "you grob ian")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
     found = {r.doc_id: r for r in toxicity.score_documents(documents, labels).collect()}
     assert all(found[i].predicted == int(i % 3 == 0) for i in range(300))
-    assert [found[i].predicted for i in (900, 901, 902)] == [1, 0, 0]
+    assert [found[i].predicted for i in (900, 901, 902, 903, 904)] == [1, 0, 0, 1, 1]

@@ -5,12 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 from collections import Counter
+from math import inf
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from schedlens.llm import byte_tokens, host_quality, packing, page_text, tokens, warc
+from schedlens.llm import byte_tokens, deobfuscation, host_quality, packing, page_text, tokens, warc
 from schedlens.llm.deobfuscation import letter_model, letter_trigrams, plain_word, spaced_words
 
 TEXTS = [None, "", " ", "a  b \n c", "Straße, it's 1234! <|endoftext|>", "日本語 \x1c Σας", "x" * 5000, "the cat " * 3000, "the cat"]
@@ -99,7 +100,41 @@ def test_repeated_words_are_counted_once(spark):
 def test_disguised_words_are_restored():
     model = letter_model(letter_trigrams(["garden " * 50, "water " * 40, "tree " * 30 + "the " * 90]))
     assert [plain_word(w, model) for w in ("g4rd3n", "w.a.t.e.r", "gaaaarden", "tree,", "12")] == ["garden", "water", "garden", "tree", ""]
-    assert spaced_words("see w a t e r here") == ["water"]
+    assert [spaced_words(pieces, model) for pieces in ("the w a t e r", "gar den", "the g a r d 3 n the", "the tree")] == [["water"], ["garden"], ["garden"], []]
+
+
+def _readings(characters: str) -> dict[str, float]:
+    """Every reading of ``characters`` with its least cost."""
+    found, cost = {"": 0.0}, deobfuscation.READING_COST
+    for i, character in enumerate(characters):
+        options = {letter: cost["imitation" if letter else ""] for letter in deobfuscation.IMITATIONS.get(character, ())}
+        if character == " ":
+            options = {" ": 0.0, deobfuscation.JOINT: cost["joint"]}
+        elif character.isalpha():
+            options[character] = cost["letter"]
+            if characters[:i].endswith(character):
+                options[""] = cost["repetition" if characters[:i].endswith(character * 2) else "twice"]
+        longer: dict[str, float] = {}
+        for read, spent in found.items():
+            for letter, more in options.items():
+                longer[read + letter] = min(longer.get(read + letter, inf), spent + more)
+        found = longer
+    return found
+
+
+def test_the_chosen_reading_is_the_likeliest_of_all():
+    model = letter_model(letter_trigrams(["stupid man " * 9, "a mad tutor sat " * 5, "utter mess " * 3]))
+
+    def likelihood(reading: str) -> float:
+        words = [f"  {word} " for word in reading.replace(deobfuscation.JOINT, "").split(" ")]
+        trigrams = [word[i : i + 3] for word in words for i in range(len(word) - 2)]
+        return sum(model.get(t, model.get(t[:2], deobfuscation.UNSEEN)) for t in trigrams)
+
+    for characters in ("a s t u p", "stu pid", "stuupid", "sstuppp", "5 tu p1d", "m@ddd m4n", "u t t e", "m*d tu", "a.s at"):
+        scores = {reading: likelihood(reading) - cost for reading, cost in _readings(characters).items()}
+        assert scores[deobfuscation.likeliest_reading(characters, model)] == pytest.approx(max(scores.values())), characters
+    assert spaced_words("a s t u p i d man", model) == ["stupid"]
+    assert [plain_word(word, model) for word in ("stuupid", "sstupid", "utter", "mess")] == ["stupid", "stupid", "utter", "mess"]
 
 
 def test_letter_trigrams_leave_out_words_with_other_characters():
