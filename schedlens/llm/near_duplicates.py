@@ -5,15 +5,16 @@ occurred before, a sketch takes the smallest few by a random order and keeps the
 in the order of the text. Texts that differ by few edits share most sketches;
 texts with the same words in another order do not. Texts that share a sketch first
 meet the one among them that has most in common with the others, which links most
-families of copies at once. Those that are still apart meet where they share longer
-runs of sketches. Each pair is compared by its shingles and a banded alignment.
+families of copies at once. Those that are still apart meet wherever they share one
+of their rarest shingles, as all copies do, however many texts share a sketch. Each
+pair is compared by its shingles and a banded alignment.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +35,8 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, np.uint64) | np.uint64(1)
 SEQUENCE_BYTES = 64 << 20
 ROWS_AT_ONCE = 256
-#: In a bucket of so many texts or fewer, all that are not linked yet are compared with each other.
-SMALL_BUCKET = 16
-#: Texts that a larger bucket leaves apart are told apart by runs of up to so many sketches.
-LONGEST_RUN = 4
+#: Shingles are counted in so many slots to tell rare from frequent ones.
+SLOTS = 1 << 20
 #: Words between two shared shingles that are aligned one by one.
 BAND_WORDS = 64
 
@@ -215,19 +214,15 @@ def sketch_texts(texts: DataFrame) -> DataFrame:
 
 
 def shared_sketches(classes: DataFrame) -> DataFrame:
-    """``classes`` (``id``, ``n_words``, ``sketches``) by each sketch that others have too.
+    """``classes`` (``id``, ``n_words``, ``sketches``) by each sketch (``key``) that others have too.
 
-    A row has the ``runs`` of sketches that begin with this one, the ``size`` of
-    its bucket and the text's ``weight``: how many texts it shares a sketch with.
+    A text's ``weight`` says how many texts it shares a sketch with.
     """
-    run = lambda length: lambda place: F.xxhash64(*(F.element_at("sketches", (place + i) % SKETCHES + 1) for i in range(length)))
-    places = F.sequence(F.lit(0), F.lit(SKETCHES - 1))
-    runs = F.transform(places, lambda place: F.array(*(run(length)(place) for length in range(1, LONGEST_RUN + 1))))
-    members = keep(classes.select("id", "n_words", F.explode(runs).alias("runs")).withColumn("key", F.col("runs")[0]), "sketch-members")
+    members = keep(classes.select("id", "n_words", F.explode("sketches").alias("key")), "sketch-members")
     sizes = keep(members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
     shared = keep(members.join(sizes, "key"), "shared-sketches")
     weights = keep(shared.groupBy("id").agg(F.sum("size").alias("weight")), "weights")
-    return keep(shared.join(weights, "id"), "weighted-sketches")
+    return keep(shared.drop("size").join(weights, "id"), "weighted-sketches")
 
 
 def heaviest(*columns: str) -> Column:
@@ -247,23 +242,78 @@ def pairs_with_heaviest(buckets: DataFrame, *columns: str) -> DataFrame:
     return buckets.join(centres, "key").select(F.struct(*columns).alias("one"), F.col("heaviest").alias("other"))
 
 
-def pairs_between_groups(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of texts that share sketches and that nothing links yet.
+def distinct_shingles(texts: pa.Array, number: Callable[[str], int]) -> Iterator[np.ndarray]:
+    """The different shingles of each text, which has words."""
+    for text in texts:
+        words = text.as_py().lower().split()
+        yield np.unique(shingle_hashes(np.fromiter(map(number, words), np.uint64, len(words))))
 
-    Where the texts of a bucket belong to several groups, small buckets give all
-    pairs between these. In larger ones each text meets the heaviest again, now
-    among those with which it shares longer and longer runs of sketches.
+
+def slot_counts(texts: DataFrame) -> np.ndarray:
+    """In how many ``texts`` the shingles of each slot occur, of which there is a fixed number."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, counts = WordNumbers().__getitem__, np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for shingles in distinct_shingles(batch["text"], number):
+                np.add.at(counts, shingles % np.uint64(SLOTS), 1)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
+
+    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest_shingles(texts: DataFrame) -> DataFrame:
+    """``id``, ``n_shingles`` and the rarest shingles (``key``) of ``texts``, with how many are ``left`` from each on.
+
+    All texts order their shingles alike, by the count of the slot. Two that share
+    four fifths of them then have one in common before either has passed a fifth.
+    A shingle that is alone in its slot is in no other text.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(slot_counts(texts))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = WordNumbers().__getitem__
+        for batch in batches:
+            for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, len(batch), ROWS_AT_ONCE)):
+                ids, sizes, keys, left = [], [], [], []
+                for row, shingles in enumerate(distinct_shingles(part["text"], number)):
+                    counts = shared.value[shingles % np.uint64(SLOTS)]
+                    order = np.argsort(counts, kind="stable")[: int((1 - SIMILARITY) * len(shingles) + 1e-6) + 1]
+                    places = np.flatnonzero(counts[order] > 1)
+                    ids.append(np.full(len(places), row))
+                    sizes.append(np.full(len(places), len(shingles)))
+                    keys.append(shingles[order[places]].view(np.int64))
+                    left.append(len(shingles) - places)
+                if ids:
+                    arrays = [part["id"].take(pa.array(np.concatenate(ids))), *(pa.array(np.concatenate(column)) for column in (sizes, keys, left))]
+                    yield pa.RecordBatch.from_arrays(arrays, ["id", "n_shingles", "key", "left"])
+
+    return texts.select("id", "text").mapInArrow(choose, "id long, n_shingles long, key long, left long")
+
+
+def pairs_between_groups(shared: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of texts that share sketches, may be similar and are not linked yet.
+
+    Only buckets whose texts belong to several groups still matter. Their texts
+    meet by their rarest shingles, so a passage that many texts share brings no
+    unlike ones together. The members of a shingle's largest group do not meet each other.
     """
-    columns = ("id", "n_words", "root")
-    members = keep(with_roots(shared.select("key", "id", "n_words", "weight", "runs"), roots), "rooted-members")
-    divided = lambda rows: keep(rows.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("key", "size"), "divided-buckets")
-    open_members = members.join(divided(members), "key").select("id", "n_words", "root", "weight", F.explode("runs").alias("key"))
-    open_members = keep(open_members, "open-members")
-    buckets = keep(open_members.join(divided(open_members), "key"), "open-buckets")
-    few = buckets.where(F.col("size") <= SMALL_BUCKET).groupBy("key").agg(F.collect_list(F.struct(*columns)).alias("texts"))
-    within = few.select(F.explode("texts").alias("one"), "texts").select("one", F.explode("texts").alias("other")).where("one.id > other.id")
-    pairs = within.union(pairs_with_heaviest(buckets.where(F.col("size") > SMALL_BUCKET), *columns))
-    return ordered_pairs(pairs.where("one.root != other.root"))
+    members = keep(with_roots(shared.select("key", "id"), roots), "rooted-members")
+    divided = members.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    apart = keep(members.join(divided.select("key"), "key").select("id", "root").distinct(), "texts-apart")
+    rare = keep(rarest_shingles(keep(texts.join(apart.select("id"), "id"), "open-texts")).join(apart, "id"), "rare-shingles")
+    groups = rare.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("n"))
+    rare = keep(rare.join(groups.where("n > 1").select("key", "largest"), "key"), "rare-shingles-apart")
+    both = F.least("one.left", "other.left")
+    may_be_similar = (1 + SIMILARITY) * both >= SIMILARITY * (F.col("one.n_shingles") + F.col("other.n_shingles")) - 1e-6
+    once = (F.col("other.root") == F.col("other.largest")) | (F.col("one.id") > F.col("other.id"))
+    meet = (F.col("one.key") == F.col("other.key")) & (F.col("one.root") != F.col("other.root")) & once & may_be_similar
+    pairs = rare.where("root != largest").alias("one").join(rare.alias("other"), meet)
+    return pairs.select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b")).distinct()
 
 
 def aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -292,7 +342,7 @@ def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
     # Few texts share a sketch with another, so the two comparisons start from those alone.
     texts = keep(rows_of(texts.select("id", "text"), keep(shared.select("id").distinct(), "sharing-ids")).dropDuplicates(["id"]), "sharing-texts")
     links = keep(aligned(first, texts), "near-links")
-    apart = keep(pairs_between_groups(shared, connected_components(links)).join(first, ["a", "b"], "left_anti"), "further-pairs")
+    apart = keep(pairs_between_groups(shared, connected_components(links), texts).join(first, ["a", "b"], "left_anti"), "further-pairs")
     return connected_components(links.union(keep(aligned(apart, texts), "near-links")))
 
 

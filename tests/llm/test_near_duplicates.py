@@ -87,3 +87,14 @@ def test_null_ids_no_rows_and_other_columns(spark):
     groups = sorted(((r.id, r.group_id) for r in nd.group_near_duplicates(table).collect()), key=str)
     assert groups == [(1, 1), (1, 1), (2, 2), (None, 1)]
     assert nd.group_near_duplicates(table.limit(0)).count() == 0
+
+
+def test_copies_are_linked_however_many_texts_share_all_sketches(spark):
+    """Twenty pairs of copies in one bucket, which nothing but their words tells apart."""
+    dice = random.Random(3)
+    passage = _words(dice, 60)
+    originals = [_words(dice, 60) + passage for _ in range(20)]
+    texts = [text for original in originals for text in (original, _edited(dice, original, 2))]
+    classes = spark.createDataFrame([(i, len(text), list(range(nd.SKETCHES))) for i, text in enumerate(texts)], "id long, n_words long, sketches array<long>")
+    found = nd.link_classes(classes, spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "id long, text string"))
+    assert sorted((r.id, r.root) for r in found.collect()) == [(i + 1, i) for i in range(0, 40, 2)]
