@@ -23,7 +23,7 @@ UNKNOWN_DEPARTMENT = "Unknown"
 
 
 def class_bookings(sections: DataFrame, section_dates: DataFrame) -> DataFrame:
-    """Each meeting of a class: ``room``, ``date`` and its ``start`` and ``end`` in microseconds of the day.
+    """Weekly meetings of classes: ``room``, the ``first`` and ``last`` day, and ``start`` and ``end`` in microseconds of the day.
 
     An hour band such as ``7:00PM - 7:59PM`` lasts until the full hour.
     """
@@ -35,8 +35,7 @@ def class_bookings(sections: DataFrame, section_dates: DataFrame) -> DataFrame:
     # The first such weekday on or after the first day; Sunday is 1, so Monday is 2.
     weekday = F.instr(F.lit("-" + "".join(WEEKDAY_LETTERS)), F.col("letter"))
     first = F.date_add("first_day", F.pmod(weekday - F.dayofweek("first_day"), F.lit(7)))
-    dates = F.expr("explode(sequence(first, last_day, interval 7 days))")
-    return dated.withColumn("first", first).where("first <= last_day").select("room", dates.alias("date"), "start", "end", F.lit(1).alias("n_classes"), F.lit(0).alias("n_exams"))
+    return dated.withColumn("first", first).where("first <= last_day").select("room", "first", F.col("last_day").alias("last"), "start", "end", F.lit(1).alias("n_classes"), F.lit(0).alias("n_exams"))
 
 
 def exam_bookings(exams: DataFrame) -> DataFrame:
@@ -46,28 +45,49 @@ def exam_bookings(exams: DataFrame) -> DataFrame:
     day = lambda time: F.floor(time / F.lit(DAY)).cast("int")
     dated = times.withColumn("day", F.explode(F.sequence(day(F.col("from")), day(F.col("to") - 1))))
     midnight = F.col("day").cast("long") * F.lit(DAY)
+    date = F.date_from_unix_date("day")
     return dated.select(
-        "room", F.date_from_unix_date("day").alias("date"),
+        "room", date.alias("first"), date.alias("last"),
         F.greatest(F.col("from") - midnight, F.lit(0).cast("long")).alias("start"), F.least(F.col("to") - midnight, F.lit(DAY)).alias("end"),
         F.lit(0).alias("n_classes"), F.lit(1).alias("n_exams"))
 
 
+def with_spans(bookings: DataFrame) -> DataFrame:
+    """Weekly ``bookings`` by ``weekday`` and by each span of weeks (``week`` to before ``until``) in which their room's bookings stay the same.
+
+    A room has at most as many spans on a weekday as the calendar has weeks.
+    """
+    day = F.unix_date("first")
+    weeks = F.floor(day / F.lit(7)).cast("int")
+    weekly = bookings.withColumns({"weekday": F.pmod(day, F.lit(7)), "week": weeks, "until": weeks + F.floor(F.date_diff("last", "first") / F.lit(7)).cast("int") + 1})
+    of_room = Window.partitionBy("room", "weekday")
+    changes = F.array_sort(F.array_union(F.collect_set("week").over(of_room), F.collect_set("until").over(of_room)))
+    spans = F.transform(F.slice("changes", 1, F.size("changes") - 1), lambda change, i: F.struct(change.alias("week"), F.get("changes", i + 1).alias("until")))
+    own = F.filter("spans", lambda span: (span["week"] >= F.col("week")) & (span["week"] < F.col("until")))
+    spread = weekly.withColumn("changes", changes).withColumn("spans", spans).withColumn("span", F.explode(own))
+    return spread.select("room", "weekday", "span.week", "span.until", "start", "end", "n_classes", "n_exams")
+
+
 def build_room_calendar(sections: DataFrame, section_dates: DataFrame, exams: DataFrame) -> DataFrame:
     """Bookings of every room and date, with the minutes in which it has one or more, and two or more.
 
     Each booking adds one when it starts and takes one off when it ends. In the
-    order of time, the sum says how many bookings run until the next change.
+    order of time, the sum says how many bookings run until the next change. That
+    is worked out once for all weeks in which a room's bookings are the same.
     """
-    bookings = class_bookings(sections, section_dates).unionByName(exam_bookings(exams))
+    bookings = with_spans(class_bookings(sections, section_dates).unionByName(exam_bookings(exams)))
+    span = ["room", "weekday", "week", "until"]
     edge = lambda time, step, *counts: F.struct(F.col(time).alias("time"), F.lit(step).alias("step"), *counts)
     none = [F.lit(0).alias(name) for name in ("n_classes", "n_exams")]
-    edges = bookings.select("room", "date", F.explode(F.array(edge("start", 1, F.col("n_classes"), F.col("n_exams")), edge("end", -1, *none))).alias("edge"))
-    steps = edges.groupBy("room", "date", "edge.time").agg(*(F.sum(f"edge.{name}").alias(name) for name in ("step", "n_classes", "n_exams")))
-    in_time = Window.partitionBy("room", "date").orderBy("time")
+    edges = bookings.select(*span, F.explode(F.array(edge("start", 1, F.col("n_classes"), F.col("n_exams")), edge("end", -1, *none))).alias("edge"))
+    steps = edges.groupBy(*span, "edge.time").agg(*(F.sum(f"edge.{name}").alias(name) for name in ("step", "n_classes", "n_exams")))
+    in_time = Window.partitionBy(*span).orderBy("time")
     running = steps.withColumns({"running": F.sum("step").over(in_time), "lasts": F.lead("time").over(in_time) - F.col("time")})
     minutes = lambda least: F.floor(F.sum(F.when(F.col("running") >= least, F.col("lasts")).otherwise(0)) / F.lit(MINUTE))
-    return running.groupBy("room", "date").agg(
+    spans = running.groupBy(*span).agg(
         F.sum("n_classes").alias("n_classes"), F.sum("n_exams").alias("n_exams"), minutes(1).alias("booked_minutes"), minutes(2).alias("clash_minutes"))
+    dated = spans.withColumn("week", F.explode(F.sequence("week", F.col("until") - 1)))
+    return dated.select("room", F.date_from_unix_date(F.col("week") * 7 + F.col("weekday")).alias("date"), "n_classes", "n_exams", "booked_minutes", "clash_minutes")
 
 
 def room_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:

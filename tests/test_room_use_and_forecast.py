@@ -28,6 +28,16 @@ def test_overlapping_bookings_are_counted_once_and_as_a_clash(spark):
     assert found == {("Oak 1", 4): (1, 0, 60, 0), ("Oak 1", 6): (1, 1, 90, 30), ("Oak 1", 11): (2, 0, 60, 60), ("Elm 2", 6): (0, 1, 60, 0), ("Elm 2", 7): (0, 1, 60, 0)}
 
 
+def test_weeks_with_the_same_bookings_are_worked_out_once(spark):
+    """A class of twenty weeks that another one joins for five is three spans, before and after 1970."""
+    columns = "room string, first date, last date, start long, end long, n_classes int, n_exams int"
+    for monday in (dt.date(1969, 9, 1), dt.date(2030, 3, 4)):
+        days = lambda n, monday=monday: monday + dt.timedelta(n)
+        bookings = spark.createDataFrame([("Oak 1", monday, days(139), 0, 1, 1, 0), ("Oak 1", days(35), days(63), 0, 1, 1, 0)], columns)
+        spans = [(r.until - r.week, r.n_classes) for r in room_use.with_spans(bookings).orderBy("week").collect()]
+        assert spans == [(5, 1), (5, 1), (5, 1), (10, 1)]
+
+
 def test_subtotals_add_up(spark):
     rows = [(1, "Oak 1", "MW", None, "fall  2030", "BIO", 12, 10, "A"), (2, "Oak 1", "M-F", None, "Fall 2030", None, 3, 10, "A"), (3, "Elm 1", "F", None, "Fall 2030", " ", 0, 5, "A"), (4, "Elm 1", "F", None, "?", "BIO", 1, 5, "A")]
     found = {tuple(r)[:3]: tuple(r)[3:] for r in room_use.build_classroom_use_cube(spark.createDataFrame(rows, SECTIONS)).collect()}
