@@ -31,13 +31,13 @@ def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[(hashes >> np.uint64(6)) % np.uint64(len(bits))] >> (hashes & np.uint64(63))) & np.uint64(1) == 1
 
 
-def rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``id`` is in ``ids`` (``id``); the others mostly stay where they are read."""
-    bits = rows.sparkSession.sparkContext.broadcast(build_filter(ids.select(F.xxhash64("id").alias("hash"))))
+def rows_of(rows: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
+    """The ``rows`` whose ``column`` is in that of ``ids``; the others mostly stay where they are read."""
+    bits = rows.sparkSession.sparkContext.broadcast(build_filter(ids.select(F.xxhash64(column).alias("hash"))))
 
     def keep_likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             likely = passes(bits.value, batch["hash"].to_numpy().view(np.uint64))
             yield batch.filter(pa.array(likely)).drop_columns(["hash"])
 
-    return rows.withColumn("hash", F.xxhash64("id")).mapInArrow(keep_likely, rows.schema).join(ids.select("id"), "id", "left_semi")
+    return rows.withColumn("hash", F.xxhash64(column)).mapInArrow(keep_likely, rows.schema).join(ids.select(column), column, "left_semi")

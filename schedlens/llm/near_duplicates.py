@@ -5,8 +5,8 @@ occurred before, a sketch takes the smallest few by a random order and keeps the
 in the order of the text. Texts that differ by few edits share most sketches;
 texts with the same words in another order do not. Texts that share a sketch first
 meet the one among them that has most in common with the others, which links most
-families of copies at once. Those that are still apart meet wherever they share one
-of their rarest shingles, as all copies do, however many texts share a sketch. Each
+families of copies at once. Texts that are still apart, with or without a common
+sketch, meet wherever they share one of their rarest shingles, as all copies do. Each
 pair is compared by its shingles and a banded alignment.
 """
 
@@ -36,7 +36,9 @@ SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, np.uint64) | np.
 SEQUENCE_BYTES = 64 << 20
 ROWS_AT_ONCE = 256
 #: Shingles are counted in so many slots to tell rare from frequent ones.
-SLOTS = 1 << 20
+SLOTS = 1 << 18
+#: Counts of so many slots travel in one row.
+BLOCK_SLOTS = 1 << 10
 #: Words between two shared shingles that are aligned one by one.
 BAND_WORDS = 64
 
@@ -185,8 +187,11 @@ def similar(a: Sequence[str], b: Sequence[str], numbers: WordNumbers | None = No
     """Whether two texts share four fifths of their shingles, and as much of the longer one's words is aligned.
 
     Shingles tell copies from texts that fill in one template, the alignment
-    from texts with the same passages in another order.
+    from texts with the same passages in another order. A text without words is
+    similar to none.
     """
+    if not a or not b:
+        return False
     number = (WordNumbers() if numbers is None else numbers).__getitem__
     a, b = (np.fromiter(map(number, words), np.uint64, len(words)) for words in (a, b))
     one, other = np.unique(shingle_hashes(a)), np.unique(shingle_hashes(b))
@@ -243,10 +248,10 @@ def pairs_with_heaviest(buckets: DataFrame, *columns: str) -> DataFrame:
 
 
 def distinct_shingles(texts: pa.Array, number: Callable[[str], int]) -> Iterator[np.ndarray]:
-    """The different shingles of each text, which has words."""
+    """The different shingles of each text; none without words."""
     for text in texts:
-        words = text.as_py().lower().split()
-        yield np.unique(shingle_hashes(np.fromiter(map(number, words), np.uint64, len(words))))
+        words = (text.as_py() or "").lower().split()
+        yield np.unique(shingle_hashes(np.fromiter(map(number, words), np.uint64, len(words)))) if words else np.empty(0, np.uint64)
 
 
 def slot_counts(texts: DataFrame) -> np.ndarray:
@@ -257,21 +262,21 @@ def slot_counts(texts: DataFrame) -> np.ndarray:
         for batch in batches:
             for shingles in distinct_shingles(batch["text"], number):
                 np.add.at(counts, shingles % np.uint64(SLOTS), 1)
-        slots = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
+        blocks = np.arange(SLOTS // BLOCK_SLOTS)
+        yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(list(counts.reshape(-1, BLOCK_SLOTS)))], ["block", "counts"])
 
-    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    blocks = texts.select("text").mapInArrow(count, "block long, counts array<long>").repartition("block")
+    found = blocks.select("block", F.posexplode("counts").alias("place", "n")).groupBy("block", "place").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(SLOTS, np.int64)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    counts[found["block"].to_numpy() * BLOCK_SLOTS + found["place"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
 def rarest_shingles(texts: DataFrame) -> DataFrame:
-    """``id``, ``n_shingles`` and the rarest shingles (``key``) of ``texts``, with how many are ``left`` from each on.
+    """``id``, ``n_shingles`` and the rarest shingles (``keys``, rarest first) of ``texts``.
 
     All texts order their shingles alike, by the count of the slot. Two that share
     four fifths of them then have one in common before either has passed a fifth.
-    A shingle that is alone in its slot is in no other text.
     """
     shared = texts.sparkSession.sparkContext.broadcast(slot_counts(texts))
 
@@ -279,35 +284,29 @@ def rarest_shingles(texts: DataFrame) -> DataFrame:
         number = WordNumbers().__getitem__
         for batch in batches:
             for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, len(batch), ROWS_AT_ONCE)):
-                ids, sizes, keys, left = [], [], [], []
-                for row, shingles in enumerate(distinct_shingles(part["text"], number)):
-                    counts = shared.value[shingles % np.uint64(SLOTS)]
-                    order = np.argsort(counts, kind="stable")[: int((1 - SIMILARITY) * len(shingles) + 1e-6) + 1]
-                    places = np.flatnonzero(counts[order] > 1)
-                    ids.append(np.full(len(places), row))
-                    sizes.append(np.full(len(places), len(shingles)))
-                    keys.append(shingles[order[places]].view(np.int64))
-                    left.append(len(shingles) - places)
-                if ids:
-                    arrays = [part["id"].take(pa.array(np.concatenate(ids))), *(pa.array(np.concatenate(column)) for column in (sizes, keys, left))]
-                    yield pa.RecordBatch.from_arrays(arrays, ["id", "n_shingles", "key", "left"])
-
-    return texts.select("id", "text").mapInArrow(choose, "id long, n_shingles long, key long, left long")
-
-
-def pairs_between_groups(shared: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs of texts that share sketches, may be similar and are not linked yet.
-
-    Only buckets whose texts belong to several groups still matter. Their texts
-    meet by their rarest shingles, so a passage that many texts share brings no
-    unlike ones together. The members of a shingle's largest group do not meet each other.
+                sizes, keys = [], []
+                for shingles in distinct_shingles(part["text"], number):
+                    order = np.argsort(shared.value[shingles % np.uint64(SLOTS)], kind="stable")
+                    sizes.append(len(shingles))
+                    keys.append(shingles[order[: int((1 - SIMILARITY) * len(shingles) + 1e-6) + 1]].view(np.int64))
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["id", "n_shingles", "keys"])
+
+    return texts.select("id", "text").mapInArrow(choose, "id long, n_shingles long, keys array<long>")
+
+
+def pairs_between_groups(classes: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of ``classes`` whose ``texts`` may be similar and are not linked yet.
+
+    They meet by their rarest shingles, so a passage that many texts share brings
+    no unlike ones together. Only shingles of several groups matter, and the
+    members of a shingle's largest group do not meet each other.
     """
-    members = keep(with_roots(shared.select("key", "id"), roots), "rooted-members")
-    divided = members.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
-    apart = keep(members.join(divided.select("key"), "key").select("id", "root").distinct(), "texts-apart")
-    rare = keep(rarest_shingles(keep(texts.join(apart.select("id"), "id"), "open-texts")).join(apart, "id"), "rare-shingles")
-    groups = rare.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("n"))
-    rare = keep(rare.join(groups.where("n > 1").select("key", "largest"), "key"), "rare-shingles-apart")
+    chosen = keep(rarest_shingles(texts).join(classes.select("id"), "id", "left_semi"), "rarest-shingles")
+    rare = with_roots(chosen, roots).select("id", "root", "n_shingles", F.posexplode("keys").alias("place", "key"))
+    divided = rare.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    rare = keep(rows_of(rare, keep(divided.select("key"), "divided-shingles"), "key"), "rare-shingles")
+    largest = rare.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
+    rare = keep(rare.join(largest, "key").withColumn("left", F.col("n_shingles") - F.col("place")), "rare-shingles-apart")
     both = F.least("one.left", "other.left")
     may_be_similar = (1 + SIMILARITY) * both >= SIMILARITY * (F.col("one.n_shingles") + F.col("other.n_shingles")) - 1e-6
     once = (F.col("other.root") == F.col("other.largest")) | (F.col("one.id") > F.col("other.id"))
@@ -317,7 +316,7 @@ def pairs_between_groups(shared: DataFrame, roots: DataFrame, texts: DataFrame)
 
 
 def aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` whose ``texts`` (``id``, ``text``, each id once) are similar."""
+    """Those of ``pairs`` whose ``texts`` (``id``, ``text``) are similar, for ids with several texts any of them."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
@@ -335,15 +334,19 @@ def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
 
 
+def texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The different ``texts`` (``id``, ``text``) of all ids in ``pairs``, few of which have a partner."""
+    ids = keep(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired-ids")
+    return keep(rows_of(texts, ids).distinct(), "paired-texts")
+
+
 def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
     """``id`` and ``root`` of all ``classes`` that are linked to a smaller id."""
-    shared = shared_sketches(classes)
-    first = keep(ordered_pairs(pairs_with_heaviest(shared, "id", "n_words")), "first-pairs")
-    # Few texts share a sketch with another, so the two comparisons start from those alone.
-    texts = keep(rows_of(texts.select("id", "text"), keep(shared.select("id").distinct(), "sharing-ids")).dropDuplicates(["id"]), "sharing-texts")
-    links = keep(aligned(first, texts), "near-links")
-    apart = keep(pairs_between_groups(shared, connected_components(links), texts).join(first, ["a", "b"], "left_anti"), "further-pairs")
-    return connected_components(links.union(keep(aligned(apart, texts), "near-links")))
+    texts = texts.select("id", "text")
+    first = keep(ordered_pairs(pairs_with_heaviest(shared_sketches(classes), "id", "n_words")), "first-pairs")
+    links = keep(aligned(first, texts_of(first, texts)), "near-links")
+    apart = keep(pairs_between_groups(classes, connected_components(links), texts).join(first, ["a", "b"], "left_anti"), "further-pairs")
+    return connected_components(links.union(keep(aligned(apart, texts_of(apart, texts)), "near-links")))
 
 
 def group_near_duplicates(texts: DataFrame) -> DataFrame:

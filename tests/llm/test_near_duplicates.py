@@ -98,3 +98,28 @@ def test_copies_are_linked_however_many_texts_share_all_sketches(spark):
     classes = spark.createDataFrame([(i, len(text), list(range(nd.SKETCHES))) for i, text in enumerate(texts)], "id long, n_words long, sketches array<long>")
     found = nd.link_classes(classes, spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "id long, text string"))
     assert sorted((r.id, r.root) for r in found.collect()) == [(i + 1, i) for i in range(0, 40, 2)]
+
+
+def test_copies_without_a_common_sketch_are_linked(spark):
+    """Songs, made up for the test, whose long refrains differ in every fifth syllable."""
+    dice = random.Random(6)
+    rows = []
+    for i in range(0, 8, 2):
+        la, hey = f"la{i}", f"hey{i}"
+        verses = [_words(dice, 20) for _ in range(10)]
+        plain = [word for verse in verses for word in verse + [la] * 59]
+        changed = [word for verse in verses for word in verse + [la, la, la, la, hey] * 11 + [la] * 4]
+        number = nd.WordNumbers().__getitem__
+        one, other = (set(nd.sketch(np.fromiter(map(number, song), np.uint64, len(song))).tolist()) for song in (plain, changed))
+        assert nd.similar(plain, changed) and not one & other
+        rows += [(i, " ".join(plain)), (i + 1, " ".join(changed))]
+    found = nd.group_near_duplicates(spark.createDataFrame(rows, "id long, text string"))
+    assert {r.id: r.group_id for r in found.collect()} == {i: i - i % 2 for i in range(8)}
+
+
+def test_all_texts_of_a_repeated_id_are_compared(spark):
+    dice = random.Random(8)
+    one, other = _words(dice, 100), _words(dice, 100)
+    rows = [(1, one), (1, other), (1, []), (2, [*one, "more"]), (3, [*other, "more"])]
+    found = nd.group_near_duplicates(spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "id long, text string"))
+    assert {(r.id, r.group_id) for r in found.collect()} == {(1, 1), (2, 1), (3, 1)}
