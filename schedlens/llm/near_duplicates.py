@@ -312,7 +312,22 @@ def pairs_between_groups(classes: DataFrame, roots: DataFrame, texts: DataFrame)
     once = (F.col("other.root") == F.col("other.largest")) | (F.col("one.id") > F.col("other.id"))
     meet = (F.col("one.key") == F.col("other.key")) & (F.col("one.root") != F.col("other.root")) & once & may_be_similar
     pairs = rare.where("root != largest").alias("one").join(rare.alias("other"), meet)
-    return pairs.select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b")).distinct()
+    pairs = pairs.select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b")).distinct()
+    return sharing_enough(keep(pairs, "meeting-pairs"), chosen)
+
+
+def sharing_enough(pairs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Those of ``pairs`` that are similar if they share all shingles but the rarest, of which ``chosen`` tells.
+
+    Two bytes of each shingle are compared. Different ones that look alike let more pairs pass, never fewer.
+    """
+    short = chosen.select("id", "n_shingles", F.transform("keys", lambda key: F.shiftright(key, 48).cast("short")).alias("keys"))
+    rows = texts_of(pairs, short)
+    side = lambda name: rows.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("keys").alias(f"keys_{name}"))
+    shared = F.size("keys_a") - F.size(F.array_except("keys_a", "keys_b"))
+    others = F.greatest(F.col("n_a") - F.size("keys_a"), F.col("n_b") - F.size("keys_b"))
+    enough = (1 + SIMILARITY) * (shared + others) >= SIMILARITY * (F.col("n_a") + F.col("n_b")) - 1e-6
+    return pairs.join(side("b"), "b").join(side("a"), "a").where(enough).select("a", "b").distinct()
 
 
 def aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:

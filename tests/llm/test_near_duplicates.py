@@ -123,3 +123,19 @@ def test_all_texts_of_a_repeated_id_are_compared(spark):
     rows = [(1, one), (1, other), (1, []), (2, [*one, "more"]), (3, [*other, "more"])]
     found = nd.group_near_duplicates(spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "id long, text string"))
     assert {(r.id, r.group_id) for r in found.collect()} == {(1, 1), (2, 1), (3, 1)}
+
+
+def test_texts_that_share_too_few_rare_shingles_do_not_meet(spark):
+    """Letters, made up for the test, of common paragraphs; two with other paragraphs share a rare sentence."""
+    dice = random.Random(9)
+    paragraphs = [_words(dice, 30) for _ in range(10)]
+    letters = []
+    for _ in range(20):
+        order, sentence = dice.sample(paragraphs, 10), _words(dice, 10)
+        one, other = (sum(half, []) + sentence for half in (order[:5], order[5:]))
+        letters += [one, other, [*one[:80], "new", *one[81:]]]
+    texts = spark.createDataFrame([(i, " ".join(letter)) for i, letter in enumerate(letters)], "id long, text string")
+    met = {(r.a, r.b) for r in nd.pairs_between_groups(texts.select("id"), spark.createDataFrame([], "id long, root long"), texts).collect()}
+    similar = {(j, i) for (i, a), (j, b) in combinations(enumerate(letters), 2) if _jaccard(a, b) >= 0.8}
+    assert len(similar) >= 20 and similar <= met
+    assert not met & {(i + 1, i) for i in range(0, 60, 3)}
