@@ -12,9 +12,10 @@ pair is compared by its shingles and a banded alignment.
 
 from __future__ import annotations
 
+import sys
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,12 @@ SLOTS = 1 << 18
 BLOCK_SLOTS = 1 << 10
 #: Words between two shared shingles that are aligned one by one.
 BAND_WORDS = 64
+#: Marks each byte that is white space by itself.
+SPACE_BYTES = bytes(byte < 128 and chr(byte).isspace() for byte in range(256))
+#: White space that takes several bytes.
+WIDE_SPACES = [chr(code) for code in range(128, sys.maxunicode + 1) if chr(code).isspace()]
+#: Texts of about so many bytes are hashed together.
+BYTES_AT_ONCE = 1 << 18
 
 
 class WordNumbers(dict):
@@ -59,22 +66,66 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """Hashes of the words of each text in lower case."""
+    joined, size = [], 0
+    for text in texts:
+        text = (text or "").lower()
+        if not text.isascii():
+            for space in WIDE_SPACES:
+                text = text.replace(space, " ")
+        joined.append(text.encode())
+        size += len(joined[-1])
+        if size >= BYTES_AT_ONCE:
+            yield from hash_words(joined)
+            joined, size = [], 0
+    if joined:
+        yield from hash_words(joined)
+
+
+def hash_words(texts: list[bytes]) -> list[np.ndarray]:
+    """Hashes of the words of each text.
+
+    Up to 16 bytes, the first and the last eight and the length tell a word from all others.
+    """
+    data = b" ".join([b" " * 7, *texts, b" " * 7])
+    spaces = np.frombuffer(data.translate(SPACE_BYTES), bool)
+    edges = np.flatnonzero(spaces[1:] != spaces[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    lengths = (ends - starts).astype(np.uint64)
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # from each place on
+    others = np.uint64(64) - np.uint64(8) * np.minimum(lengths, np.uint64(8))
+    hashes = mix(mix((eight_bytes[starts] << others) + lengths) + (eight_bytes[ends - 8] >> others))
+    for word in np.flatnonzero(lengths > 16).tolist():
+        hashes[word] = xxhash.xxh64_intdigest(data[starts[word] : ends[word]])
+    following = np.cumsum([len(text) + 1 for text in texts]) + 8
+    return np.split(hashes, np.searchsorted(starts, following[:-1]))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different ``values`` in ascending order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
     """Hash of each shingle of a text's word hashes; a text with fewer words is one shingle."""
     size = min(SHINGLE_WORDS, len(words))
-    shingles = np.zeros(len(words) - size + 1, np.uint64)
-    for i in range(size):
-        shingles = mix(shingles + words[i : i + len(shingles)])
-    return shingles
+    shingles = words[: len(words) - size + 1].copy()
+    for i in range(1, size):
+        shingles *= MULTIPLIER
+        shingles += words[i : i + len(shingles)]
+    return mix(shingles)
 
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
     """Hash of each shingle together with the number of equal ones before it."""
     shingles = shingle_hashes(words)
-    order = np.argsort(shingles, kind="stable")
-    ranked = shingles[order]
-    new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
-    if not new.all():
+    ranked = np.sort(shingles)
+    if (ranked[1:] == ranked[:-1]).any():
+        order = np.argsort(shingles, kind="stable")
+        ranked = shingles[order]
+        new = np.append(True, ranked[1:] != ranked[:-1])
         place = np.arange(len(shingles))
         earlier = place - np.maximum.accumulate(np.where(new, place, 0))
         shingles[order] = mix(ranked + earlier.astype(np.uint64))
@@ -88,7 +139,7 @@ def sketch(words: np.ndarray) -> np.ndarray:
     sketches = np.empty(SKETCHES, np.uint64)
     step = max(1, SEQUENCE_BYTES // (8 * len(shingles)))
     for start in range(0, SKETCHES, step):
-        ranks = mix(shingles[None, :] * SEEDS[start : start + step, None])
+        ranks = shingles[None, :] * SEEDS[start : start + step, None]
         rows = np.arange(len(ranks))
         places = np.empty((len(ranks), taken), np.int64)
         for i in range(taken):
@@ -97,8 +148,8 @@ def sketch(words: np.ndarray) -> np.ndarray:
         places.sort(axis=1)
         key = SEEDS[start : start + step].copy()
         for i in range(taken):
-            key = mix(key + shingles[places[:, i]])
-        sketches[start : start + step] = key
+            key = key * MULTIPLIER + shingles[places[:, i]]
+        sketches[start : start + step] = mix(key)
     return sketches
 
 
@@ -194,7 +245,7 @@ def similar(a: Sequence[str], b: Sequence[str], numbers: WordNumbers | None = No
         return False
     number = (WordNumbers() if numbers is None else numbers).__getitem__
     a, b = (np.fromiter(map(number, words), np.uint64, len(words)) for words in (a, b))
-    one, other = np.unique(shingle_hashes(a)), np.unique(shingle_hashes(b))
+    one, other = distinct(shingle_hashes(a)), distinct(shingle_hashes(b))
     both = len(np.intersect1d(one, other, assume_unique=True))
     return both >= SIMILARITY * (len(one) + len(other) - both) and aligned_distance(a, b) <= (1 - SIMILARITY) * max(len(a), len(b)) + 1e-9
 
@@ -203,15 +254,13 @@ def sketch_texts(texts: DataFrame) -> DataFrame:
     """``id``, ``content`` (a digest of the words), ``n_words`` and ``sketches`` of ``texts``; null without words."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = WordNumbers().__getitem__
         for batch in batches:
             for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, len(batch), ROWS_AT_ONCE)):
                 contents, lengths, sketches = [], [], []
-                for text in part["text"]:
-                    words = (text.as_py() or "").lower().split()
-                    contents.append(xxhash.xxh3_128_digest(" ".join(words)) if words else None)
+                for words in word_hashes(text.as_py() for text in part["text"]):
+                    contents.append(xxhash.xxh3_128_digest(words) if len(words) else None)
                     lengths.append(len(words) or None)
-                    sketches.append(sketch(np.fromiter(map(number, words), np.uint64, len(words))).view(np.int64) if words else None)
+                    sketches.append(sketch(words).view(np.int64) if len(words) else None)
                 arrays = [part["id"], pa.array(contents, pa.binary()), pa.array(lengths, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(arrays, ["id", "content", "n_words", "sketches"])
 
@@ -247,21 +296,25 @@ def pairs_with_heaviest(buckets: DataFrame, *columns: str) -> DataFrame:
     return buckets.join(centres, "key").select(F.struct(*columns).alias("one"), F.col("heaviest").alias("other"))
 
 
-def distinct_shingles(texts: pa.Array, number: Callable[[str], int]) -> Iterator[np.ndarray]:
+def distinct_shingles(texts: pa.Array) -> Iterator[np.ndarray]:
     """The different shingles of each text; none without words."""
-    for text in texts:
-        words = (text.as_py() or "").lower().split()
-        yield np.unique(shingle_hashes(np.fromiter(map(number, words), np.uint64, len(words)))) if words else np.empty(0, np.uint64)
+    for words in word_hashes(text.as_py() for text in texts):
+        yield distinct(shingle_hashes(words)) if len(words) else words
+
+
+def slots(shingles: np.ndarray) -> np.ndarray:
+    """The slot in which each shingle is counted."""
+    return (shingles % np.uint64(SLOTS)).view(np.int64)
 
 
 def slot_counts(texts: DataFrame) -> np.ndarray:
     """In how many ``texts`` the shingles of each slot occur, of which there is a fixed number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, counts = WordNumbers().__getitem__, np.zeros(SLOTS, np.int64)
+        counts = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            for shingles in distinct_shingles(batch["text"], number):
-                np.add.at(counts, shingles % np.uint64(SLOTS), 1)
+            for shingles in distinct_shingles(batch["text"]):
+                np.add.at(counts, slots(shingles), 1)
         blocks = np.arange(SLOTS // BLOCK_SLOTS)
         yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(list(counts.reshape(-1, BLOCK_SLOTS)))], ["block", "counts"])
 
@@ -281,12 +334,11 @@ def rarest_shingles(texts: DataFrame) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(slot_counts(texts))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = WordNumbers().__getitem__
         for batch in batches:
             for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, len(batch), ROWS_AT_ONCE)):
                 sizes, keys = [], []
-                for shingles in distinct_shingles(part["text"], number):
-                    order = np.argsort(shared.value[shingles % np.uint64(SLOTS)], kind="stable")
+                for shingles in distinct_shingles(part["text"]):
+                    order = np.argsort(shared.value[slots(shingles)], kind="stable")
                     sizes.append(len(shingles))
                     keys.append(shingles[order[: int((1 - SIMILARITY) * len(shingles) + 1e-6) + 1]].view(np.int64))
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["id", "n_shingles", "keys"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import sys
 from itertools import combinations
 
 import numpy as np
@@ -63,6 +64,20 @@ def test_groups_equal_comparing_all_pairs(spark):
     assert ours <= together and len(ours) >= 0.9 * len(together)
 
 
+def test_words_are_told_apart_by_their_hashes_alone():
+    """Made-up words of all lengths, among them some that share their first and last letters, between all kinds of white space."""
+    dice = random.Random(12)
+    spaces = [chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()]
+    words = ["a" * n for n in range(1, 40)] + [f"{'é' * 8}{i}{'Ü' * 8}" for i in range(20)] + ["\0", "a\0", "\0a", "İ", "ß", "ΟΔΟΣ"] + _words(dice, 500)
+    texts = ["".join(dice.choice(spaces) * dice.randint(1, 3) + word for word in dice.choices(words, k=dice.randint(1, 400))) for _ in range(300)]
+    texts += [None, "", " \n", "one", " one ", "one\u3000TWO"]
+    hashes = [text.tolist() for text in nd.word_hashes(texts)]
+    expected = [(text or "").lower().split() for text in texts]
+    assert [len(text) for text in hashes] == [len(text) for text in expected]
+    pairs = {pair for one, other in zip(expected, hashes, strict=True) for pair in zip(one, other, strict=True)}
+    assert len(pairs) == len({word for word, _ in pairs}) == len({number for _, number in pairs}) > 500
+
+
 def test_alignment_equals_the_edit_distance_of_copies():
     dice = random.Random(4)
     number = nd.WordNumbers().__getitem__
